@@ -8,21 +8,29 @@ read a table back, and a lost executor does not take written results with it.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; raises when the session has none."""
+    """The session's shared checkpoint folder.
+
+    In local mode (driver and executors on one machine) a session without one
+    gets a fresh temporary folder; on a cluster a missing setting is an error,
+    since a machine-local folder would not be visible to other executors.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
     if not root:
-        checkpoint = spark.sparkContext._jsc.sc().getCheckpointDir()
+        checkpoint = sc._jsc.sc().getCheckpointDir()
         root = checkpoint.get() if checkpoint.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="run-cartwheel-")
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
