@@ -108,14 +108,22 @@ def cardinalities(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
-def approx_cardinalities(df: DataFrame, columns: list[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct count of non-null values per column.
-
-    Each sketch is a fixed-size register array merged map-side, so the cost
-    does not grow with the number of distinct values. With rsd=0.01 the
-    standard error is 1%; the estimate is deterministic for a given input.
+def approx_cardinalities(df: DataFrame, columns: list[str], lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct count of non-null values per column.
+
+    Each column keeps one DataSketches HLL sketch of 2^lg_config_k registers,
+    merged map-side; its size does not grow with the data, and sketches of
+    different partitions or days can be unioned later. lg_config_k=14 gives a
+    relative standard error near 0.8%. The estimate is deterministic for a
+    given input.
     """
-    one = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_a{i}") for i, c in enumerate(columns)])
+    # The sketch ignores empty strings; a prefix keeps empty text a counted value (null stays null).
+    one = df.agg(
+        *[
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), F.col(c).cast("string")), lg_config_k)).alias(f"_a{i}")
+            for i, c in enumerate(columns)
+        ]
+    )
     return one.select(
         F.inline(
             F.array(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.columns import residual
 from cartwheel.operators import charts as ops
 from cartwheel.plans.common import clean_log, price_predictions
+from cartwheel.plans.sql_text import unit_hash_sql
 
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +56,71 @@ def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable 30% sample of scored prices, with the identity line's axis end."""
     return ops.actual_vs_predicted(price_predictions(spark, data_dir), "pred_id", 0.3)
+
+
+# Reference SQL (DuckDB) stating what each query above returns.
+
+
+def _histogram_sql(values: str, bins: int) -> str:
+    return f"""
+WITH v AS ({values}),
+r AS (SELECT min(v) AS lo0, max(v) AS hi0 FROM v),
+w AS (
+    SELECT lo, (hi - lo) / {bins} AS w FROM (
+        SELECT CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+               CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi
+        FROM r WHERE lo0 IS NOT NULL
+    )
+),
+b AS (SELECT CAST(least({bins}, floor((v - lo) / w) + 1) AS INTEGER) AS bin, count(*) AS n FROM v, w GROUP BY 1),
+g AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, {bins + 1}))
+SELECT g.bin, lo + (g.bin - 1) * w AS bin_start, lo + g.bin * w AS bin_end, CAST(coalesce(b.n, 0) AS BIGINT) AS rows
+FROM g CROSS JOIN w LEFT JOIN b ON b.bin = g.bin"""
+
+
+PRICE_HISTOGRAM_SQL = _histogram_sql(
+    "SELECT price AS v FROM clean_event_log WHERE price IS NOT NULL AND NOT isnan(price)", 10
+)
+
+CATEGORY_COUNTS_SQL = (
+    "SELECT category, count(*) AS rows FROM clean_event_log WHERE category IS NOT NULL GROUP BY category"
+)
+
+PRICE_BOX_STATS_SQL = """
+WITH v AS (
+    SELECT category, price FROM clean_event_log
+    WHERE category IS NOT NULL AND price IS NOT NULL AND NOT isnan(price)
+),
+q AS (
+    SELECT category, count(*) AS rows, quantile_cont(price, 0.25) AS q1, quantile_cont(price, 0.5) AS median,
+           quantile_cont(price, 0.75) AS q3
+    FROM v GROUP BY category
+),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS hf FROM q)
+SELECT f.category, f.rows, f.q1, f.median, f.q3,
+       min(v.price) FILTER (WHERE v.price >= f.lf) AS whisker_low,
+       max(v.price) FILTER (WHERE v.price <= f.hf) AS whisker_high,
+       count(*) FILTER (WHERE v.price < f.lf OR v.price > f.hf) AS outliers
+FROM f JOIN v ON v.category = f.category
+GROUP BY f.category, f.rows, f.q1, f.median, f.q3"""
+
+
+def _top_non_null_sql(column: str, k: int) -> str:
+    return f"""
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, {column}) AS INTEGER) AS rank, {column}, count(*) AS rows
+    FROM clean_event_log WHERE {column} IS NOT NULL GROUP BY {column}
+) WHERE rank <= {k}"""
+
+
+TOP_BRANDS_SQL = _top_non_null_sql("brand", 5)
+
+TOP_PRODUCTS_SQL = _top_non_null_sql("product_name", 5)
+
+RESIDUALS_SQL = "SELECT pred_id, label, prediction, label - prediction AS residual FROM price_predictions"
+
+RESIDUAL_HISTOGRAM_SQL = _histogram_sql("SELECT label - prediction AS v FROM price_predictions", 60)
+
+SAMPLED_PREDICTIONS_SQL = f"""
+WITH s AS (SELECT pred_id, label, prediction FROM price_predictions WHERE {unit_hash_sql('chart', ['pred_id'])} < 0.3)
+SELECT pred_id, label, prediction, (SELECT max(greatest(label, prediction)) FROM s) AS axis_max FROM s"""

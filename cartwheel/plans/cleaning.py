@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.operators import cleaning as ops
 from cartwheel.operators.profiling import null_profile
 from cartwheel.plans.common import raw_log
+from cartwheel.plans.sql_text import CLEAN_FROM_RAW_SQL, RAW_COLUMNS_SQL, RAW_COMPLETE_SQL, RAW_KEEP_SQL
 from cartwheel.schemas import RAW_COLUMNS
 from cartwheel.sources.events import read_clean_events, write_events
 from cartwheel.sources.workspace import run_folder
@@ -61,3 +62,35 @@ def view_downsampling_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per event type before and after view thinning, on distinct complete raw rows."""
     distinct_complete = ops.deduplicate(ops.drop_incomplete(raw_log(spark, data_dir), RAW_COLUMNS))
     return ops.thinning_mix(distinct_complete)
+
+
+# Reference SQL (DuckDB) stating what each query above returns.
+
+CLEAN_EVENTS_SQL = CLEAN_FROM_RAW_SQL
+
+DISTINCT_RAW_EVENTS_SQL = "SELECT DISTINCT * FROM shop_events"
+
+COMPLETE_RAW_EVENTS_SQL = f"SELECT * FROM shop_events WHERE {RAW_COMPLETE_SQL}"
+
+THINNED_RAW_EVENTS_SQL = f"SELECT * FROM shop_events WHERE {RAW_KEEP_SQL}"
+
+RAW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS row_count "
+    f"FROM shop_events"
+    for c in RAW_COLUMNS
+)
+
+CLEANING_AUDIT_SQL = f"""
+WITH g AS (SELECT {RAW_COLUMNS_SQL}, count(*) AS copies FROM shop_events GROUP BY ALL)
+SELECT CAST(sum(copies) AS BIGINT) AS raw_rows,
+       count(*) AS distinct_rows,
+       CAST(sum(copies) - count(*) AS BIGINT) AS duplicates_removed,
+       count(*) FILTER (WHERE {RAW_COMPLETE_SQL}) AS complete_rows,
+       count(*) - count(*) FILTER (WHERE {RAW_COMPLETE_SQL}) AS incomplete_removed,
+       count(*) FILTER (WHERE {RAW_COMPLETE_SQL} AND {RAW_KEEP_SQL}) AS clean_rows
+FROM g"""
+
+VIEW_THINNING_MIX_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM shop_events WHERE {RAW_COMPLETE_SQL})
+SELECT event_type, count(*) AS rows_before, count(*) FILTER (WHERE {RAW_KEEP_SQL}) AS rows_after
+FROM d GROUP BY event_type"""

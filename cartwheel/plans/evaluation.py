@@ -113,3 +113,103 @@ def export_model_metrics_job(
             [("Accuracy", "accuracy"), ("Precision", "precision"), ("Recall", "recall"), ("F1", "f1"), ("AUC-ROC", "auc")],
         )
     )
+
+
+# Reference SQL (DuckDB) stating what each query above returns.
+
+REGRESSION_METRICS_SQL = """
+SELECT count(*) AS rows,
+       sqrt(avg((label - prediction) * (label - prediction))) AS rmse,
+       avg(abs(label - prediction)) AS mae,
+       CASE WHEN var_pop(label) > 0
+            THEN 1 - sum((label - prediction) * (label - prediction)) / (var_pop(label) * count(label)) END AS r2
+FROM price_predictions"""
+
+_CLASS_METRICS_CTES_SQL = """
+per_class AS (
+    SELECT 0.0 AS cls, count(*) FILTER (WHERE label = 0.0) AS actual, count(*) FILTER (WHERE prediction = 0.0) AS pred,
+           count(*) FILTER (WHERE label = 0.0 AND prediction = 0.0) AS tp
+    FROM purchase_scores
+    UNION ALL
+    SELECT 1.0, count(*) FILTER (WHERE label = 1.0), count(*) FILTER (WHERE prediction = 1.0),
+           count(*) FILTER (WHERE label = 1.0 AND prediction = 1.0)
+    FROM purchase_scores
+),
+rates AS (
+    SELECT cls, actual, tp,
+           CASE WHEN pred > 0 THEN CAST(tp AS DOUBLE) / pred ELSE 0.0 END AS p,
+           CASE WHEN actual > 0 THEN CAST(tp AS DOUBLE) / actual ELSE 0.0 END AS r
+    FROM per_class
+),
+total AS (SELECT count(*) AS n FROM purchase_scores),
+class_metrics AS (
+    SELECT CAST(sum(tp) AS DOUBLE) / n AS accuracy,
+           sum(CAST(actual AS DOUBLE) / n * p) AS precision,
+           sum(CAST(actual AS DOUBLE) / n * r) AS recall,
+           sum(CAST(actual AS DOUBLE) / n * CASE WHEN p + r > 0 THEN 2 * p * r / (p + r) ELSE 0.0 END) AS f1
+    FROM rates, total GROUP BY n
+),
+scores AS (
+    SELECT probability[2] AS s, count(*) FILTER (WHERE label = 1.0) AS pos, count(*) FILTER (WHERE label <> 1.0) AS neg
+    FROM purchase_scores GROUP BY 1
+),
+below AS (
+    SELECT s, pos, neg,
+           coalesce(sum(neg) OVER (ORDER BY s ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+    FROM scores
+),
+area AS (
+    SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+                THEN (sum(pos * neg_below) + 0.5 * sum(pos * neg)) / (CAST(sum(pos) AS DOUBLE) * sum(neg)) END AS auc
+    FROM below
+)"""
+
+CLASSIFICATION_METRICS_SQL = f"WITH {_CLASS_METRICS_CTES_SQL}\nSELECT accuracy, precision, recall, f1 FROM class_metrics"
+
+ROC_AREA_SQL = f"WITH {_CLASS_METRICS_CTES_SQL}\nSELECT auc FROM area"
+
+ROC_POINTS_SQL = """
+WITH scores AS (
+    SELECT probability[2] AS s, count(*) FILTER (WHERE label = 1.0) AS pos, count(*) FILTER (WHERE label <> 1.0) AS neg
+    FROM purchase_scores GROUP BY 1
+),
+totals AS (SELECT sum(pos) AS p, sum(neg) AS n FROM scores),
+cum AS (
+    SELECT s, CAST(row_number() OVER (ORDER BY s DESC) AS INTEGER) AS point,
+           sum(pos) OVER (ORDER BY s DESC ROWS UNBOUNDED PRECEDING) AS tp,
+           sum(neg) OVER (ORDER BY s DESC ROWS UNBOUNDED PRECEDING) AS fp
+    FROM scores
+)
+SELECT 0 AS point, CAST(NULL AS DOUBLE) AS threshold,
+       CASE WHEN n > 0 THEN 0.0 END AS fpr, CASE WHEN p > 0 THEN 0.0 END AS tpr
+FROM totals
+UNION ALL
+SELECT point, s, CASE WHEN n > 0 THEN fp / n END, CASE WHEN p > 0 THEN tp / p END FROM cum, totals"""
+
+CONFUSION_COUNTS_SQL = "SELECT label, prediction, count(*) AS rows FROM purchase_scores GROUP BY label, prediction"
+
+CONFUSION_MATRIX_SQL = "\nUNION ALL\n".join(
+    f"SELECT {a} AS actual, count(*) FILTER (WHERE label = {a}.0 AND prediction = 0.0) AS predicted_0, "
+    f"count(*) FILTER (WHERE label = {a}.0 AND prediction = 1.0) AS predicted_1 FROM purchase_scores"
+    for a in (0, 1)
+)
+
+METRIC_SCORES_SQL = f"""
+WITH {_CLASS_METRICS_CTES_SQL}
+SELECT 'Accuracy' AS metric, accuracy AS score FROM class_metrics
+UNION ALL SELECT 'Precision', precision FROM class_metrics
+UNION ALL SELECT 'Recall', recall FROM class_metrics
+UNION ALL SELECT 'F1', f1 FROM class_metrics
+UNION ALL SELECT 'AUC-ROC', auc FROM area"""
+
+MODEL_METRICS_SQL = f"""
+WITH {_CLASS_METRICS_CTES_SQL},
+reg AS ({REGRESSION_METRICS_SQL})
+SELECT 'Linear Regression' AS model, 'RMSE' AS metric, rmse AS value FROM reg
+UNION ALL SELECT 'Linear Regression', 'MAE', mae FROM reg
+UNION ALL SELECT 'Linear Regression', 'R2', r2 FROM reg
+UNION ALL SELECT 'Logistic Regression', 'Accuracy', accuracy FROM class_metrics
+UNION ALL SELECT 'Logistic Regression', 'Precision', precision FROM class_metrics
+UNION ALL SELECT 'Logistic Regression', 'Recall', recall FROM class_metrics
+UNION ALL SELECT 'Logistic Regression', 'F1', f1 FROM class_metrics
+UNION ALL SELECT 'Logistic Regression', 'AUC-ROC', auc FROM area"""

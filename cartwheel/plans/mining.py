@@ -16,6 +16,7 @@ from cartwheel.operators import baskets as basket_ops
 from cartwheel.operators import mining as mining_ops
 from cartwheel.plans.cleaning import clean_raw_events
 from cartwheel.plans.common import clean_log
+from cartwheel.plans.sql_text import CLEAN_FROM_RAW_SQL, baskets_sql, itemsets_sql, mining_ctes_sql, rules_sql, top_rules_sql
 from cartwheel.sources.exports import export_itemsets, export_rules
 from cartwheel.sources.workspace import run_folder
 
@@ -181,3 +182,108 @@ def raw_events_top_rules(spark: SparkSession, data_dir: str, out_dir: str | None
     return mining_ops.top_rules(rules, "lift", 20).select(
         "rank", "antecedent", "consequent", "support", "confidence", "lift"
     )
+
+
+# Reference SQL (DuckDB) stating what each query above returns.
+
+PRODUCT_BASKETS_SQL = baskets_sql("clean_event_log", "product_name", "purchase")
+
+CATEGORY_BASKETS_SQL = baskets_sql("clean_event_log", "category", "purchase", ("product_name",))
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+SELECT CAST(len(items) AS INTEGER) AS basket_size, count(*) AS baskets
+FROM ({PRODUCT_BASKETS_SQL}) GROUP BY 1"""
+
+BASKET_SIZE_STATS_SQL = f"""
+WITH sizes AS (SELECT len(items) AS s FROM ({PRODUCT_BASKETS_SQL})),
+dist AS (SELECT s, count(*) AS c FROM sizes GROUP BY s),
+cum AS (SELECT s, c, sum(c) OVER (ORDER BY s) AS at_most, sum(c) OVER () AS total FROM dist)
+SELECT (SELECT count(*) FROM sizes) AS baskets,
+       (SELECT CAST(min(s) AS INTEGER) FROM sizes) AS min_size,
+       (SELECT CAST(max(s) AS INTEGER) FROM sizes) AS max_size,
+       (SELECT avg(s) FROM sizes) AS mean_size,
+       (SELECT CAST(min(s) AS INTEGER) FROM cum WHERE at_most * 2 >= total) AS median_size"""
+
+PRODUCT_ITEMSETS_SQL = itemsets_sql(PRODUCT_BASKETS_SQL, PRODUCT_SUPPORT)
+
+PRODUCT_RULES_SQL = rules_sql(PRODUCT_BASKETS_SQL, PRODUCT_SUPPORT, PRODUCT_CONFIDENCE)
+
+ITEMSET_SIZE_DISTRIBUTION_SQL = f"""
+SELECT itemset_size, count(*) AS itemsets FROM ({PRODUCT_ITEMSETS_SQL}) GROUP BY itemset_size"""
+
+TOP_PRODUCT_ITEMSETS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS ranking, rank, items, freq, support FROM (
+    SELECT CAST(row_number() OVER (ORDER BY freq DESC, array_to_string(items, ' | ')) AS INTEGER) AS rank,
+           items, freq, support
+    FROM ({PRODUCT_ITEMSETS_SQL}) {'' if size is None else f'WHERE itemset_size = {size}'}
+) WHERE rank <= {k}"""
+    for name, size, k in [("all", None, 20), ("size1", 1, 15), ("size2", 2, 15), ("size3", 3, 10)]
+)
+
+_RULE_LABEL_SQL = ",\n           array_to_string(antecedent, ' + ') || '  →  ' || array_to_string(consequent, ' + ') AS rule_label"
+
+TOP_RULES_BY_LIFT_SQL = top_rules_sql(
+    mining_ctes_sql(PRODUCT_BASKETS_SQL, PRODUCT_SUPPORT, PRODUCT_CONFIDENCE), "lift", 20, _RULE_LABEL_SQL
+)
+
+TOP_RULES_BY_CONFIDENCE_SQL = top_rules_sql(
+    mining_ctes_sql(PRODUCT_BASKETS_SQL, PRODUCT_SUPPORT, PRODUCT_CONFIDENCE), "confidence", 20, _RULE_LABEL_SQL
+)
+
+RULE_SUMMARY_SQL = f"""
+SELECT count(*) AS rules,
+       min(confidence) AS conf_min, max(confidence) AS conf_max, avg(confidence) AS conf_avg,
+       min(lift) AS lift_min, max(lift) AS lift_max, avg(lift) AS lift_avg,
+       min(support) AS supp_min, max(support) AS supp_max
+FROM ({PRODUCT_RULES_SQL})"""
+
+STRONG_RULES_SQL = f"SELECT * FROM ({PRODUCT_RULES_SQL}) WHERE lift > 1.0 AND confidence >= 0.4"
+
+TOP_CATEGORY_ITEMSETS_SQL = f"""
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (ORDER BY freq DESC, array_to_string(items, ' | ')) AS INTEGER) AS rank,
+           items, freq, support
+    FROM ({itemsets_sql(CATEGORY_BASKETS_SQL, CATEGORY_SUPPORT)})
+) WHERE rank <= 20"""
+
+TOP_CATEGORY_RULES_SQL = top_rules_sql(
+    mining_ctes_sql(CATEGORY_BASKETS_SQL, CATEGORY_SUPPORT, CATEGORY_CONFIDENCE), "lift", 20
+)
+
+BRAND_RULES_SQL = rules_sql(
+    baskets_sql("clean_event_log", "brand", "purchase"), PRODUCT_SUPPORT, PRODUCT_CONFIDENCE
+)
+
+CART_RULES_SQL = rules_sql(
+    baskets_sql("clean_event_log", "product_name", "cart"), PRODUCT_SUPPORT, PRODUCT_CONFIDENCE
+)
+
+SESSION_RULES_SQL = rules_sql(
+    baskets_sql("clean_event_log", "product_name", None), PRODUCT_SUPPORT, PRODUCT_CONFIDENCE
+)
+
+
+def _level_counts_sql(level: str, baskets: str, support: float, confidence: float) -> str:
+    return f"""
+SELECT '{level}' AS level, baskets, itemsets, rules, strong_rules FROM (
+    WITH {mining_ctes_sql(baskets, support, confidence)}
+    SELECT (SELECT n FROM n) AS baskets,
+           (SELECT count(*) FROM itemsets) AS itemsets,
+           (SELECT count(*) FROM rules) AS rules,
+           (SELECT count(*) FROM rules WHERE lift > 1.0 AND confidence >= 0.4) AS strong_rules
+)"""
+
+
+MINING_COUNTS_SQL = (
+    _level_counts_sql("product", PRODUCT_BASKETS_SQL, PRODUCT_SUPPORT, PRODUCT_CONFIDENCE)
+    + "\nUNION ALL\n"
+    + _level_counts_sql("category", CATEGORY_BASKETS_SQL, CATEGORY_SUPPORT, CATEGORY_CONFIDENCE)
+)
+
+RAW_TOP_RULES_SQL = top_rules_sql(
+    mining_ctes_sql(
+        baskets_sql(f"({CLEAN_FROM_RAW_SQL})", "product_name", "purchase"), PRODUCT_SUPPORT, PRODUCT_CONFIDENCE
+    ),
+    "lift",
+    20,
+)

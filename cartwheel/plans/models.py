@@ -19,6 +19,7 @@ from cartwheel.operators import evaluation as eval_ops
 from cartwheel.operators import features as feature_ops
 from cartwheel.operators import models as model_ops
 from cartwheel.plans.common import clean_log
+from cartwheel.plans.sql_text import unit_hash_sql
 from cartwheel.sources.events import write_events
 from cartwheel.sources.exports import CLASSIFICATION_HEADER, REGRESSION_HEADER, export_model_metrics
 from cartwheel.sources.workspace import run_folder
@@ -237,3 +238,34 @@ def purchase_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | N
         "auc",
     )
 
+
+
+# Reference SQL (DuckDB) stating what each query above returns.
+
+_MODEL_INPUT_FILTER_SQL = (
+    "event_type IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND brand IS NOT NULL "
+    "AND category IS NOT NULL AND hour IS NOT NULL AND day IS NOT NULL AND month IS NOT NULL"
+)
+
+MODEL_INPUT_ROWS_SQL = (
+    f"SELECT event_type, price, brand, category, hour, day, month FROM clean_event_log WHERE {_MODEL_INPUT_FILTER_SQL}"
+)
+
+BINARY_LABELS_SQL = f"""
+SELECT *, CASE WHEN event_type = 'purchase' THEN 1.0 ELSE 0.0 END AS label
+FROM ({MODEL_INPUT_ROWS_SQL}) WHERE event_type IN ('purchase', 'cart')"""
+
+_TRAIN_ROWS_SQL = (
+    f"SELECT * FROM clean_event_log WHERE {_MODEL_INPUT_FILTER_SQL} "
+    f"AND {unit_hash_sql('split', ['user_session', 'product_id', 'event_type'])} < 0.8"
+)
+
+CATEGORY_INDEXES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, {c} AS value, count(*) AS rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, {c}) - 1 AS INTEGER) AS index
+FROM train GROUP BY {c}
+UNION ALL
+SELECT '{c}', NULL, 0, CAST(count(DISTINCT {c}) AS INTEGER) FROM train"""
+    for c in ["brand", "category", "event_type"]
+)
+CATEGORY_INDEXES_SQL = f"WITH train AS ({_TRAIN_ROWS_SQL})\n" + CATEGORY_INDEXES_SQL

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import profiling as ops
 from cartwheel.operators.sampling import train_test_split as split_rows
 from cartwheel.plans.common import clean_log
+from cartwheel.plans.sql_text import unit_hash_sql
 from cartwheel.schemas import CLEAN_COLUMNS
 
 ENTITY_COLUMNS = ["user_id", "user_session", "product_id", "brand", "category"]
@@ -58,3 +59,44 @@ def non_view_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row with a repeatable 80/20 'train'/'test' label."""
     return split_rows(clean_log(spark, data_dir), SPLIT_KEY, 0.8)
+
+
+# Reference SQL (DuckDB) stating what each query above returns.
+
+NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({c} AS DOUBLE)) AS stddev, CAST(min({c}) AS DOUBLE) AS min, CAST(max({c}) AS DOUBLE) AS max "
+    f"FROM clean_event_log"
+    for c in NUMERIC_COLUMNS
+)
+
+EVENT_TYPE_COUNTS_SQL = "SELECT event_type, count(*) AS rows FROM clean_event_log GROUP BY event_type"
+
+DISTINCT_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) "
+    f"AS distinct_count FROM clean_event_log"
+    for c in ENTITY_COLUMNS
+)
+
+TOP_CATEGORY_AND_BRAND_VALUES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS attribute, rank, value, rows FROM (
+    SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, {c} ASC NULLS FIRST) AS INTEGER) AS rank,
+           {c} AS value, count(*) AS rows
+    FROM clean_event_log GROUP BY {c}
+) WHERE rank <= 10"""
+    for c in ["category", "brand"]
+)
+
+MOST_EXPENSIVE_EVENTS_SQL = f"""
+SELECT * FROM (
+    SELECT CAST(row_number() OVER (
+               ORDER BY price DESC NULLS LAST, {', '.join(f'{c} ASC NULLS FIRST' for c in CLEAN_COLUMNS if c != 'price')}
+           ) AS INTEGER) AS rank, *
+    FROM clean_event_log
+) WHERE rank <= 20"""
+
+NON_VIEW_EVENTS_SQL = "SELECT * FROM clean_event_log WHERE event_type IS NOT NULL AND event_type <> 'view'"
+
+SPLIT_LABEL_SQL = f"CASE WHEN {unit_hash_sql('split', SPLIT_KEY)} < 0.8 THEN 'train' ELSE 'test' END"
+
+TRAIN_TEST_SPLIT_SQL = f"SELECT *, {SPLIT_LABEL_SQL} AS split FROM clean_event_log"
