@@ -63,6 +63,8 @@ class FeatureModel:
     @property
     def labels(self) -> dict[str, list[str]]:
         """Training values of each categorical column, in slot order."""
+        if not self.categorical:
+            return {}
         indexer = self.pipeline.stages[1]
         return {c: [key[len(_KEY_PREFIX):] for key in keys] for c, keys in zip(self.categorical, indexer.labelsArray)}
 
@@ -87,11 +89,15 @@ def fit_features(train: DataFrame, categorical: list[str], numeric: list[str]) -
     keys = [f"{c}_key" for c in categorical]
     idx = [f"{c}_idx" for c in categorical]
     vec = [f"{c}_vec" for c in categorical]
-    keyed = ", ".join(f"concat('{_KEY_PREFIX}', `{c}`) AS `{k}`" for c, k in zip(categorical, keys))
-    stages = [
-        SQLTransformer(statement=f"SELECT *, {keyed} FROM __THIS__"),
-        StringIndexer(inputCols=keys, outputCols=idx, handleInvalid="keep", stringOrderType="frequencyDesc"),
-        OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True),
+    stages = []
+    if categorical:
+        keyed = ", ".join(f"concat('{_KEY_PREFIX}', `{c}`) AS `{k}`" for c, k in zip(categorical, keys))
+        stages += [
+            SQLTransformer(statement=f"SELECT *, {keyed} FROM __THIS__"),
+            StringIndexer(inputCols=keys, outputCols=idx, handleInvalid="keep", stringOrderType="frequencyDesc"),
+            OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True),
+        ]
+    stages += [
         VectorAssembler(inputCols=vec + list(numeric), outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=False, withStd=True),
     ]

@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.schemas import CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 
+# Null marker of CSV event tables (as Hive and MySQL exports write it); empty text stays "".
+CSV_NULL = "\\N"
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table `name` in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -56,8 +60,9 @@ def read_clean_events(spark: SparkSession, path: str, fmt: str = "parquet") -> D
         return (
             spark.read.schema(CLEAN_SCHEMA)
             .option("header", True)
-            .option("nullValue", "")
-            .option("emptyValue", '""')
+            .option("nullValue", CSV_NULL)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     return spark.read.schema(CLEAN_SCHEMA).parquet(path)
@@ -82,11 +87,10 @@ def write_events(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        # Keep empty text distinct from null and keep padding, so text round-trips.
+        # Null is written as \N and padding is kept, so empty text and nulls both round-trip.
         (
             writer.option("header", True)
-            .option("nullValue", "")
-            .option("emptyValue", '""')
+            .option("nullValue", CSV_NULL)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
