@@ -58,7 +58,7 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.actual_vs_predicted(price_predictions(spark, data_dir), "pred_id", 0.3)
 
 
-# Reference SQL (DuckDB) stating what each query above returns.
+# Equivalent DuckDB SQL: what each query above returns, stated as SQL over the same tables.
 
 
 def _histogram_sql(values: str, bins: int) -> str:

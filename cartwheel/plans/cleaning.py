@@ -64,7 +64,7 @@ def view_downsampling_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.thinning_mix(distinct_complete)
 
 
-# Reference SQL (DuckDB) stating what each query above returns.
+# Equivalent DuckDB SQL: what each query above returns, stated as SQL over the same tables.
 
 CLEAN_EVENTS_SQL = CLEAN_FROM_RAW_SQL
 

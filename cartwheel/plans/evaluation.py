@@ -115,7 +115,7 @@ def export_model_metrics_job(
     )
 
 
-# Reference SQL (DuckDB) stating what each query above returns.
+# Equivalent DuckDB SQL: what each query above returns, stated as SQL over the same tables.
 
 REGRESSION_METRICS_SQL = """
 SELECT count(*) AS rows,

@@ -184,7 +184,7 @@ def raw_events_top_rules(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-# Reference SQL (DuckDB) stating what each query above returns.
+# Equivalent DuckDB SQL: what each query above returns, stated as SQL over the same tables.
 
 PRODUCT_BASKETS_SQL = baskets_sql("clean_event_log", "product_name", "purchase")
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import evaluation as eval_ops
 from cartwheel.operators import features as feature_ops
 from cartwheel.operators import models as model_ops
+from cartwheel.operators.partitioning import spread_for_iteration
 from cartwheel.plans.common import clean_log
 from cartwheel.plans.sql_text import unit_hash_sql
 from cartwheel.sources.events import write_events
@@ -39,6 +40,12 @@ class Prepared:
 
     rows: DataFrame
     features: feature_ops.FeatureModel
+    inputs: DataFrame
+
+    def release(self) -> None:
+        """Drop the cached rows once a job has written everything it needs."""
+        self.rows.unpersist()
+        self.inputs.unpersist()
 
     @property
     def train(self) -> DataFrame:
@@ -50,10 +57,10 @@ class Prepared:
 
 
 def _prepare(labelled: DataFrame, numeric: list[str]) -> Prepared:
-    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = spread_for_iteration(labelled).persist(StorageLevel.MEMORY_AND_DISK)
     features = feature_ops.fit_features(labelled.filter(F.col("split") == "train"), CATEGORICAL, numeric)
     rows = features.transform(labelled).persist(StorageLevel.MEMORY_AND_DISK)
-    return Prepared(rows, features)
+    return Prepared(rows, features, labelled)
 
 
 def price_rows(clean: DataFrame) -> DataFrame:
@@ -87,7 +94,7 @@ def binary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-frequency index of brand, category and event_type, with the unseen bucket."""
     train = feature_ops.with_split(clean_log(spark, data_dir)).filter(F.col("split") == "train")
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread_for_iteration(train).persist(StorageLevel.MEMORY_AND_DISK)
     columns = ["brand", "category", "event_type"]
     return feature_ops.category_index(feature_ops.fit_indexer(train, columns), train)
 
@@ -163,6 +170,14 @@ def predict_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ops.predict_purchase(model, prepared.test)
 
 
+def _settled(spark: SparkSession, report: DataFrame, prepared: Prepared) -> DataFrame:
+    """The one-row report as plain values, after which the job's cached rows are released."""
+    rows = report.collect()
+    result = spark.createDataFrame(rows, report.schema)
+    prepared.release()
+    return result
+
+
 def price_regression_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole price job: split, featurize, fit ridge, evaluate on test rows, write results.
 
@@ -185,15 +200,15 @@ def price_regression_job(spark: SparkSession, data_dir: str, out_dir: str | None
         f"{out}/regression_results",
         REGRESSION_HEADER,
     )
-    train_rows = prepared.train.count()
-    return metrics.select(
+    report = metrics.select(
         F.lit("Linear Regression").alias("model"),
-        F.lit(train_rows).cast("bigint").alias("train_rows"),
+        F.lit(prepared.train.count()).cast("bigint").alias("train_rows"),
         F.col("rows").alias("test_rows"),
         "rmse",
         "mae",
         "r2",
     )
+    return _settled(spark, report, prepared)
 
 
 def purchase_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -226,10 +241,9 @@ def purchase_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | N
         f"{out}/classification_results",
         CLASSIFICATION_HEADER,
     )
-    train_rows = prepared.train.count()
-    return report.select(
+    final = report.select(
         F.lit("Logistic Regression").alias("model"),
-        F.lit(train_rows).cast("bigint").alias("train_rows"),
+        F.lit(prepared.train.count()).cast("bigint").alias("train_rows"),
         "test_rows",
         "accuracy",
         "precision",
@@ -237,10 +251,10 @@ def purchase_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | N
         "f1",
         "auc",
     )
+    return _settled(spark, final, prepared)
 
 
-
-# Reference SQL (DuckDB) stating what each query above returns.
+# Equivalent DuckDB SQL: what each query above returns, stated as SQL over the same tables.
 
 _MODEL_INPUT_FILTER_SQL = (
     "event_type IS NOT NULL AND price IS NOT NULL AND NOT isnan(price) AND brand IS NOT NULL "

@@ -61,7 +61,7 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_rows(clean_log(spark, data_dir), SPLIT_KEY, 0.8)
 
 
-# Reference SQL (DuckDB) stating what each query above returns.
+# Equivalent DuckDB SQL: what each query above returns, stated as SQL over the same tables.
 
 NUMERIC_SUMMARY_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count({c}) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "

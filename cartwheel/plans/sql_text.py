@@ -1,4 +1,4 @@
-r"""DuckDB SQL fragments shared by the reference SQL of the plans.
+r"""DuckDB SQL fragments shared by the equivalent SQL of the plans.
 
 Each plan module states, as a top-level constant next to the query's code,
 SQL that computes the same result as the query over the same tables

@@ -1,4 +1,4 @@
-"""Every query that SQL can state equals its reference SQL run in DuckDB.
+"""Every query that SQL can state equals its equivalent SQL run in DuckDB.
 
 Runs on the smallest scale and on the copy of the tables with nulls, repeated
 rows and repeated keys. Floats are compared at six decimals; rows as bags.
@@ -68,7 +68,7 @@ CASES = {
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_equals_reference_sql(spark, scale, name):
+def test_query_equals_equivalent_sql(spark, scale, name):
     folder = data_dir(scale)
     query, sql = CASES[name]
     got_cols, got = spark_bag(query(spark, folder))
