@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.operators.cleaning import complete
+from cartwheel.operators.cleaning import complete, filter_events
 
 
 def build_baskets(
@@ -28,9 +28,7 @@ def build_baskets(
     types). Rows null in the session, the item or any `also_required` column
     are left out. Items compare as exact, case-sensitive text.
     """
-    rows = events
-    if event is not None:
-        rows = rows.filter(F.col("event_type") == F.lit(event))
+    rows = filter_events(events, include=event) if event is not None else events
     rows = rows.filter(complete([session, item, *(also_required or [])]))
     return (
         rows.groupBy(session)

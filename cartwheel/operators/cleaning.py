@@ -22,6 +22,27 @@ from cartwheel.functions.hashing import unit_hash
 from cartwheel.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 
 
+def filter_events(
+    df: DataFrame,
+    include: str | list[str] | None = None,
+    exclude: str | list[str] | None = None,
+    column: str = "event_type",
+) -> DataFrame:
+    """Rows whose event type is (one of) `include` and not (one of) `exclude`.
+
+    Exact, case-sensitive text. With neither argument every row is kept; with
+    either, a null type passes neither test and is dropped.
+    """
+    kind = F.col(column)
+    out = df
+    if include is not None:
+        out = out.filter(kind.isin(*([include] if isinstance(include, str) else include)))
+    if exclude is not None:
+        values = [exclude] if isinstance(exclude, str) else exclude
+        out = out.filter(kind.isNotNull() & ~kind.isin(*values))
+    return out
+
+
 def deduplicate(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One copy of each row that is identical in every column (or in `columns`).
 

@@ -21,7 +21,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.operators.cleaning import complete
+from cartwheel.operators.cleaning import complete, filter_events
 from cartwheel.operators.sampling import split_column
 from cartwheel.schemas import MODEL_COLUMNS
 
@@ -47,7 +47,7 @@ def binary_labels(rows: DataFrame, positive: str = "purchase", negative: str = "
     does not flip when the class balance changes.
     """
     kind = F.col("event_type")
-    return rows.filter(kind.isin(positive, negative)).withColumn(
+    return filter_events(rows, include=[positive, negative]).withColumn(
         "label", F.when(kind == F.lit(positive), F.lit(1.0)).otherwise(F.lit(0.0))
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators import profiling as ops
+from cartwheel.operators.cleaning import filter_events
 from cartwheel.operators.sampling import train_test_split as split_rows
 from cartwheel.plans.common import clean_log
 from cartwheel.plans.sql_text import unit_hash_sql
@@ -52,8 +53,7 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_view_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean events whose type is not exactly 'view' (other letter cases stay)."""
-    clean = clean_log(spark, data_dir)
-    return clean.filter(F.col("event_type").isNotNull() & (F.col("event_type") != F.lit("view")))
+    return filter_events(clean_log(spark, data_dir), exclude="view")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,3 +124,13 @@ def test_raw_reader_rejects_missing_columns(spark, scratch_dir):
         assert "user_session" in str(err)
     else:
         raise AssertionError("a log without user_session must be rejected")
+
+
+def test_filter_events_by_exact_type(spark):
+    df = spark.createDataFrame([("view",), ("VIEW",), ("cart",), (None,), ("purchase",)], "event_type string")
+    def kinds(d):
+        return sorted(r.event_type for r in d.collect())
+
+    assert kinds(cleaning.filter_events(df, exclude="view")) == ["VIEW", "cart", "purchase"]
+    assert kinds(cleaning.filter_events(df, include=["cart", "purchase"])) == ["cart", "purchase"]
+    assert cleaning.filter_events(df).count() == 5
