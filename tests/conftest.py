@@ -76,8 +76,6 @@ def normalize(value, places: int = 6):
         return tuple(normalize(v, places) for v in value)
     if isinstance(value, bool):
         return int(value)
-    if isinstance(value, int):
-        return float(value) if False else value
     return value
 
 

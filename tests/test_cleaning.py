@@ -53,19 +53,18 @@ def test_counts_through_cleaning(spark, scratch_dir):
 def test_clean_values(spark, scratch_dir):
     clean = cleaning.clean_events(dirty_log(spark, scratch_dir), view_fraction=1.0)
     assert clean.columns == CLEAN_COLUMNS
-    rows = {(r.product_id, r.price if r.price is not None else None): r for r in clean.collect()}
-    assert len(clean.collect()) == 6
-    first = rows[("1", 100.5)]
+    rows = clean.collect()
+    assert len(rows) == 6
+    by_key = {(r.event_type, r.product_id, r.price): r for r in rows}
+    first = by_key[("purchase", "1", 100.5)]
     assert (first.hour, first.day, first.month, first.year) == (23, 1, 3, 2024)
-    headphone = rows[("2", 9.99)]
+    headphone = by_key[("purchase", "2", 9.99)]
     assert (headphone.category, headphone.product_name, headphone.brand) == ("electronics", "audio", "Acme")
-    assert rows[("3", 250.0)].product_name is None
-    bad = rows[("6", None)]
-    assert bad.price is None and bad.hour is None and bad.day is None and bad.month is None
-    view = rows[("1", 100.5)] if rows[("1", 100.5)].event_type == "view" else None
-    views = [r for r in clean.collect() if r.event_type == "view"]
-    assert [(v.day, v.month) for v in views] == [(3, 12)]
-    assert view is None or view.event_type == "view"
+    assert by_key[("cart", "3", 250.0)].product_name is None
+    bad = by_key[("cart", "6", None)]
+    assert bad.price is None and (bad.hour, bad.day, bad.month, bad.year) == (None, None, None, None)
+    view = by_key[("view", "1", 100.5)]
+    assert (view.day, view.month) == (3, 12)
 
 
 def test_baskets_of_the_dirty_log(spark, scratch_dir):
