@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.columns import ITEMSET_SEPARATOR, RULE_ITEM_SEPARATOR, format_items, rule_label
 from cartwheel.operators.ranking import top_k
+from cartwheel.sources.workspace import work_root
 
 ITEMSET_SCHEMA = T.StructType(
     [
@@ -59,8 +60,10 @@ def frequent_itemsets(
 ) -> tuple[int, DataFrame]:
     """(N, itemsets): every frequent itemset with items, freq, itemset_size, support.
 
-    The basket table is persisted for FP-Growth's passes and the itemsets for
-    their reuse by rule derivation and reports.
+    The basket table is persisted for FP-Growth's passes. The itemsets are
+    checkpointed to the session's checkpoint folder: they are small, reused by
+    rule derivation and reports, and a lost executor then re-reads them
+    instead of mining again.
     """
     items = baskets.select("items").persist(StorageLevel.MEMORY_AND_DISK)
     n = items.count()
@@ -76,8 +79,9 @@ def frequent_itemsets(
         F.col("freq").cast("bigint").alias("freq"),
         F.size("items").cast("int").alias("itemset_size"),
         (F.col("freq") / F.lit(n)).cast("double").alias("support"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    return n, itemsets
+    )
+    work_root(spark)
+    return n, itemsets.checkpoint(eager=True)
 
 
 def rules_from_itemsets(itemsets: DataFrame, n: int, min_confidence: float = 0.3) -> DataFrame:
