@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.operators import baskets as basket_ops
 from cartwheel.operators import mining as mining_ops
@@ -287,3 +288,37 @@ RAW_TOP_RULES_SQL = top_rules_sql(
     "lift",
     20,
 )
+
+
+def monthly_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product association rules mined separately for each calendar month.
+
+    Each month's purchase baskets are mined on their own (support 0.01,
+    confidence 0.3, N = that month's baskets), so a rule that holds in every
+    month can be told from one carried by a single month. Rows with an unknown
+    month are left out. Each month is one distributed mining run; the months
+    themselves are at most twelve values read from the data.
+    """
+    clean = clean_log(spark, data_dir)
+    months = sorted(r.month for r in clean.select("month").where(F.col("month").isNotNull()).distinct().collect())
+    parts = []
+    for month in months:
+        monthly = clean.filter(F.col("month") == F.lit(month))
+        rules = mining_ops.mine(product_baskets(monthly), PRODUCT_SUPPORT, PRODUCT_CONFIDENCE).rules
+        parts.append(rules.select(F.lit(month).cast("int").alias("month"), *rules.columns))
+    if not parts:
+        schema = T.StructType([T.StructField("month", T.IntegerType(), True), *mining_ops.RULE_SCHEMA.fields])
+        return spark.createDataFrame([], schema)
+    return reduce(DataFrame.unionByName, parts)
+
+
+MONTHLY_PRODUCT_RULES_SQL = "\nUNION ALL\n".join(
+    f"SELECT {month} AS month, * FROM ("
+    + rules_sql(
+        baskets_sql(f"(SELECT * FROM clean_event_log WHERE month = {month})", "product_name", "purchase"),
+        PRODUCT_SUPPORT,
+        PRODUCT_CONFIDENCE,
+    )
+    + ")"
+    for month in range(1, 13)
+)

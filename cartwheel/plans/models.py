@@ -283,3 +283,31 @@ SELECT '{c}', NULL, 0, CAST(count(DISTINCT {c}) AS INTEGER) FROM train"""
     for c in ["brand", "category", "event_type"]
 )
 CATEGORY_INDEXES_SQL = f"WITH train AS ({_TRAIN_ROWS_SQL})\n" + CATEGORY_INDEXES_SQL
+
+
+def training_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC points of the purchase model on its own training rows.
+
+    The curve a model's training summary draws, beside the held-out area of
+    the whole job; comparing the two shows over-fitting.
+    """
+    prepared, model = _purchase_fit(spark, data_dir, CONVERGED_MAX_ITER, CONVERGED_TOL)
+    scored = model_ops.predict_purchase(model, prepared.train)
+    return eval_ops.roc_curve(scored, F.col("probability")[1])
+
+
+def price_error_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test rows, RMSE, MAE and mean residual of the price model per category.
+
+    Shows where the ridge model is weak; one aggregation over the scored test
+    rows, grouped by category (partial sums are combined before the shuffle).
+    """
+    prepared, model = _price_fit(spark, data_dir)
+    scored = model.transform(prepared.test)
+    err = F.col("label") - F.col("prediction")
+    return scored.groupBy("category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("test_rows"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(err).alias("mean_residual"),
+    )

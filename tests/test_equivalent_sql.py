@@ -63,6 +63,7 @@ CASES = {
     "model_input_rows": (models.model_input_rows, models.MODEL_INPUT_ROWS_SQL),
     "binary_labels": (models.binary_labels, models.BINARY_LABELS_SQL),
     "category_indexes": (models.category_indexes, models.CATEGORY_INDEXES_SQL),
+    "monthly_product_rules": (mining.monthly_product_rules, mining.MONTHLY_PRODUCT_RULES_SQL),
 }
 
 

@@ -134,3 +134,18 @@ def test_split_is_disjoint_and_stable(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     share = a.filter(F.col("split") == "train").count() / a.count()
     assert 0.75 < share < 0.85
+
+
+def test_added_model_reports_agree_with_the_job_metrics(spark):
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.001")
+    per_category = plans.price_error_by_category(spark, folder).collect()
+    prepared, model = plans._price_fit(spark, folder)
+    overall = evaluation.regression_metrics(model_ops.predict_price(model, prepared.test)).first()
+    assert sum(r.test_rows for r in per_category) == overall.rows
+    sse = sum(r.rmse ** 2 * r.test_rows for r in per_category)
+    assert np.sqrt(sse / overall.rows) == pytest.approx(overall.rmse, rel=1e-9)
+    curve = sorted(plans.training_roc_curve(spark, folder).collect(), key=lambda r: r.point)
+    area = sum((b.fpr - a.fpr) * (a.tpr + b.tpr) / 2 for a, b in zip(curve, curve[1:]))
+    assert area == pytest.approx(plans.purchase_model_summary(spark, folder).first().train_auc, rel=1e-9)
