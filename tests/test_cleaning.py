@@ -133,3 +133,17 @@ def test_filter_events_by_exact_type(spark):
     assert kinds(cleaning.filter_events(df, exclude="view")) == ["VIEW", "cart", "purchase"]
     assert kinds(cleaning.filter_events(df, include=["cart", "purchase"])) == ["cart", "purchase"]
     assert cleaning.filter_events(df).count() == 5
+
+
+def test_calendar_parts_ignore_the_session_time_zone(spark, scratch_dir):
+    raw = dirty_log(spark, scratch_dir)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Los_Angeles", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            rows = cleaning.clean_events(raw, view_fraction=1.0).select("product_id", "hour", "day", "month", "year")
+            results.append(sorted(rows.collect(), key=repr))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1] == results[2]
