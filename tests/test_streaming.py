@@ -43,3 +43,32 @@ def test_restarts_give_the_batch_result(spark, scratch_dir):
 
     again = run_clean_stream(spark, source, sink, checkpoint)
     assert again.count() == expected.count()
+
+
+def test_stop_while_running_then_resume(spark, scratch_dir):
+    import time
+
+    from cartwheel.streaming.clean_stream import start_clean_stream
+
+    raw_path = os.path.join(data_dir("sf0.001"), "shop_events.parquet")
+    table = pq.read_table(raw_path)
+    n = table.num_rows
+    source = os.path.join(scratch_dir, "incoming")
+    os.makedirs(source)
+    cuts = [round(i * n / 8) for i in range(9)]
+    write_chunks(table, source, list(zip(cuts, cuts[1:])), 0)
+    sink, checkpoint = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "checkpoint")
+
+    query = start_clean_stream(
+        spark, source, sink, checkpoint, max_files_per_trigger=1, available_now=False, processing_time="0 seconds"
+    )
+    deadline = time.time() + 120
+    while (query.lastProgress is None or query.lastProgress["batchId"] < 2) and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    assert query.lastProgress is not None
+
+    result = run_clean_stream(spark, source, sink, checkpoint, max_files_per_trigger=3)
+    expected = clean_events(read_raw_events(spark, raw_path))
+    assert result.count() == expected.count()
+    assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
