@@ -66,7 +66,7 @@ CLEAN_FROM_RAW_SQL = clean_select_sql(
 
 def baskets_sql(source: str, item: str, event: str | None, also_required: tuple[str, ...] = ()) -> str:
     """user_session, items: sorted distinct items per session, two or more."""
-    conditions = [f"user_session IS NOT NULL", f"{item} IS NOT NULL"]
+    conditions = ["user_session IS NOT NULL", f"{item} IS NOT NULL"]
     conditions += [f"{c} IS NOT NULL" for c in also_required]
     if event is not None:
         conditions.insert(0, f"event_type = '{event}'")
