@@ -5,6 +5,8 @@ sampling    repeatable hash sampling and train/test splits
 profiling   counts, null profiles, summary statistics, distinct counts
 ranking     top-k with a total order and explicit ranks
 running     running totals over an ordered key without a single-partition window
+joins       size-checked broadcast of small aggregate tables
+partitioning  spreading small inputs of iterative fits over the cluster's cores
 baskets     per-session item sets
 mining      frequent itemsets and association rules (FP-Growth)
 features    index, one-hot, assemble and scale model features
