@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 
 
 def spread_for_iteration(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """`df` round-robin repartitioned when it has fewer than min_partitions partitions."""
+    """`df` round-robin repartitioned when it has fewer than min_partitions partitions.
+
+    Meant for scan-side inputs (scan, filter, project), whose partition count
+    is known from planning alone; on an input that ends in a shuffle, reading
+    the partition count makes adaptive execution run that shuffle first.
+    Round-robin (not hashing on the row) keeps a large group of identical
+    rows from landing in one partition.
+    """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
