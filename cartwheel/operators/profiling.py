@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,13 +138,23 @@ def approx_cardinalities(df: DataFrame, columns: list[str], lg_config_k: int = 1
 
 
 def top_values(df: DataFrame, columns: list[str], k: int = 10) -> DataFrame:
-    """Per column, the k most frequent values (null is a group), ties by value with null first."""
-    parts = []
-    for c in columns:
-        counts = value_counts(df, c).select(F.col(c).cast("string").alias("value"), "rows")
-        ranked = top_k(counts, [F.col("rows").desc(), F.col("value").asc_nulls_first()], k)
-        parts.append(ranked.select(F.lit(c).alias("attribute"), "rank", "value", "rows"))
-    return reduce(DataFrame.unionByName, parts)
+    """Per column, the k most frequent values (null is a group), ties by value with null first.
+
+    One scan counts every column: each row becomes one (attribute, value)
+    pair per column, and a single aggregation counts the pairs. The counts
+    (one row per distinct value) are persisted and each attribute's top k
+    reads them, so the table is read once however many columns are ranked.
+    """
+    pairs = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("value")) for c in columns])).alias("p")
+    ).select("p.attribute", "p.value")
+    counts = pairs.groupBy("attribute", "value").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    parts = [
+        top_k(counts.filter(F.col("attribute") == F.lit(c)), [F.col("rows").desc(), F.col("value").asc_nulls_first()], k)
+        for c in columns
+    ]
+    return reduce(DataFrame.unionByName, parts).select("attribute", "rank", "value", "rows")
 
 
 def preview(df: DataFrame, order: list[Column], n: int = 20) -> DataFrame:
