@@ -6,12 +6,15 @@ as a bag, the batch cleaning of everything that arrived:
 
 * The null drop and view thinning are per-row functions of the raw text, so
   they run before repeat removal and keep thinned views out of the state.
-* Repeats are dropped with streaming `dropDuplicates` on the nine raw columns
-  and no watermark: a copy that arrives days later is still recognized, and
-  no row is discarded for being late. The state grows with the number of
-  distinct kept rows; on a cluster use the RocksDB state store provider
+* Repeats are dropped with streaming `dropDuplicates` and no watermark: a
+  copy that arrives days later is still recognized, and no row is discarded
+  for being late. The state grows with the number of distinct kept rows; on
+  a cluster use the RocksDB state store provider
   (`spark.sql.streaming.stateStore.providerClass`) so it lives on local disk
-  with checkpointed changelogs instead of in executor memory.
+  with checkpointed changelogs instead of in executor memory. By default the
+  state is keyed on the nine raw texts themselves; repeat_key="digest" keys it
+  on the 32-byte SHA-256 digest of the row's JSON encoding instead, several
+  times smaller than the text, and exact unless SHA-256 collides.
 * Progress (source offsets), the repeat-detection state and the sink's commit
   log live under the checkpoint folder, so a stopped job restarts where it
   left off with neither lost nor doubled rows (the file sink is exactly-once).
@@ -20,6 +23,7 @@ as a bag, the batch cleaning of everything that arrived:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators.cleaning import complete, derive_clean_columns, keep_after_thinning
@@ -41,6 +45,7 @@ def clean_stream(
     max_files_per_trigger: int | None = None,
     view_fraction: float = 0.2,
     seed: int = 42,
+    repeat_key: str = "columns",
 ) -> DataFrame:
     """The streaming clean table over raw Parquet files arriving under `source`.
 
@@ -56,7 +61,14 @@ def clean_stream(
         reader = reader.option("pathGlobFilter", name)
     raw = reader.parquet(folder).select(*RAW_COLUMNS)
     kept = raw.filter(complete(RAW_COLUMNS) & keep_after_thinning(view_fraction, RAW_COLUMNS, seed=seed))
-    return derive_clean_columns(kept.dropDuplicates(RAW_COLUMNS))
+    if repeat_key == "digest":
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256))
+        distinct = kept.withColumn("_row_digest", digest).dropDuplicates(["_row_digest"]).drop("_row_digest")
+    elif repeat_key == "columns":
+        distinct = kept.dropDuplicates(RAW_COLUMNS)
+    else:
+        raise ValueError(f"repeat_key must be 'columns' or 'digest', not {repeat_key!r}")
+    return derive_clean_columns(distinct)
 
 
 def start_clean_stream(
@@ -67,6 +79,7 @@ def start_clean_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    repeat_key: str = "columns",
 ) -> StreamingQuery:
     """Start appending clean rows to the Parquet table `sink`.
 
@@ -74,7 +87,7 @@ def start_clean_stream(
     batch); otherwise the query keeps running on `processing_time` triggers.
     """
     writer = (
-        clean_stream(spark, source, max_files_per_trigger)
+        clean_stream(spark, source, max_files_per_trigger, repeat_key=repeat_key)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -87,10 +100,17 @@ def start_clean_stream(
 
 
 def run_clean_stream(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    sink: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    repeat_key: str = "columns",
 ) -> DataFrame:
     """Process every raw file present (resuming from the checkpoint) and return the clean table."""
-    query = start_clean_stream(spark, source, sink, checkpoint, max_files_per_trigger, available_now=True)
+    query = start_clean_stream(
+        spark, source, sink, checkpoint, max_files_per_trigger, available_now=True, repeat_key=repeat_key
+    )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from cartwheel.operators.cleaning import clean_events
 from cartwheel.sources.events import read_raw_events
@@ -17,7 +18,8 @@ def write_chunks(table, folder, bounds, start_index):
         pq.write_table(table.slice(lo, hi - lo), os.path.join(folder, f"part-{start_index + i:04d}.parquet"))
 
 
-def test_restarts_give_the_batch_result(spark, scratch_dir):
+@pytest.mark.parametrize("repeat_key", ["columns", "digest"])
+def test_restarts_give_the_batch_result(spark, scratch_dir, repeat_key):
     raw_path = os.path.join(data_dir("sf0.001"), "shop_events.parquet")
     table = pq.read_table(raw_path)
     n = table.num_rows
@@ -28,20 +30,20 @@ def test_restarts_give_the_batch_result(spark, scratch_dir):
     chunks = list(zip(cuts, cuts[1:]))
 
     write_chunks(table, source, chunks[:2], 0)
-    run_clean_stream(spark, source, sink, checkpoint, max_files_per_trigger=1)
+    run_clean_stream(spark, source, sink, checkpoint, max_files_per_trigger=1, repeat_key=repeat_key)
     write_chunks(table, source, chunks[2:4], 2)
-    run_clean_stream(spark, source, sink, checkpoint, max_files_per_trigger=1)
+    run_clean_stream(spark, source, sink, checkpoint, max_files_per_trigger=1, repeat_key=repeat_key)
     write_chunks(table, source, chunks[4:], 4)
     # A late second copy of the first rows: repeats must be recognized across batches.
     write_chunks(table, source, [(0, n // 5)], 9)
-    result = run_clean_stream(spark, source, sink, checkpoint, max_files_per_trigger=2)
+    result = run_clean_stream(spark, source, sink, checkpoint, max_files_per_trigger=2, repeat_key=repeat_key)
 
     expected = clean_events(read_raw_events(spark, raw_path))
     assert result.count() == expected.count()
     assert result.exceptAll(expected).count() == 0
     assert expected.exceptAll(result).count() == 0
 
-    again = run_clean_stream(spark, source, sink, checkpoint)
+    again = run_clean_stream(spark, source, sink, checkpoint, repeat_key=repeat_key)
     assert again.count() == expected.count()
 
 
