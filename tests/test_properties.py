@@ -78,3 +78,27 @@ def test_chart_jobs_hold_the_single_chart_numbers(spark):
     assert bars["auc"] == scores["AUC-ROC"] and bars["accuracy"] == scores["Accuracy"]
     charts_present = {r.chart for r in report.select("chart").distinct().collect()}
     assert {"confusion_matrix", "roc_curve", "residual_histogram", "rules_scatter", "itemset_sizes"} <= charts_present
+
+
+def test_approx_quartiles_on_the_tables(spark):
+    import math
+
+    import pandas as pd
+
+    for scale in ("sf0.01", "odd"):
+        folder = data_dir(scale)
+        clean = pd.read_parquet(f"{folder}/clean_event_log.parquet", columns=["category", "price"])
+        clean = clean[clean["category"].notna() & clean["price"].notna()]
+        clean = clean[~clean["price"].map(math.isnan)]
+        got = {r.category: r for r in chart_plans.approx_price_quartiles(spark, folder).collect()}
+        assert set(got) == set(clean["category"])
+        for category, prices in clean.groupby("category")["price"]:
+            values = sorted(prices)
+            n = len(values)
+            row = got[category]
+            assert row.rows == n and row.q1 <= row.median <= row.q3
+            for p, q in [(0.25, row.q1), (0.5, row.median), (0.75, row.q3)]:
+                below = sum(1 for v in values if v < q)
+                at_most = sum(1 for v in values if v <= q)
+                assert q in values
+                assert below - 0.01 * n <= p * n <= at_most + 0.01 * n
