@@ -322,3 +322,28 @@ MONTHLY_PRODUCT_RULES_SQL = "\nUNION ALL\n".join(
     + ")"
     for month in range(1, 13)
 )
+
+
+def rule_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product rule found in any month: the months it holds in and how its lift varies.
+
+    One row per (antecedent, consequent): months (sorted), month_count, and the
+    minimum, maximum and mean lift and mean confidence over those months. A
+    rule holding in every month with a steady lift is a lasting association.
+    """
+    monthly = monthly_product_rules(spark, data_dir)
+    return monthly.groupBy("antecedent", "consequent").agg(
+        F.sort_array(F.collect_list("month")).alias("months"),
+        F.count(F.lit(1)).cast("bigint").alias("month_count"),
+        F.min("lift").alias("lift_min"),
+        F.max("lift").alias("lift_max"),
+        F.avg("lift").alias("lift_avg"),
+        F.avg("confidence").alias("confidence_avg"),
+    )
+
+
+RULE_STABILITY_SQL = f"""
+SELECT antecedent, consequent, list_sort(list(month)) AS months, count(*) AS month_count,
+       min(lift) AS lift_min, max(lift) AS lift_max, avg(lift) AS lift_avg, avg(confidence) AS confidence_avg
+FROM ({MONTHLY_PRODUCT_RULES_SQL})
+GROUP BY antecedent, consequent"""

@@ -64,6 +64,7 @@ CASES = {
     "binary_labels": (models.binary_labels, models.BINARY_LABELS_SQL),
     "category_indexes": (models.category_indexes, models.CATEGORY_INDEXES_SQL),
     "monthly_product_rules": (mining.monthly_product_rules, mining.MONTHLY_PRODUCT_RULES_SQL),
+    "rule_stability": (mining.rule_stability, mining.RULE_STABILITY_SQL),
 }
 
 
