@@ -31,3 +31,17 @@ def test_baskets_combine_before_the_shuffle(spark):
 def test_box_statistics_broadcast_the_small_side(spark):
     plan = plan_text(charts.price_box_stats(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
+
+
+def test_roc_windows_run_per_score_range(spark):
+    from pyspark.sql import functions as F
+
+    from cartwheel.operators import evaluation
+    from cartwheel.plans.common import purchase_scores
+
+    for df in (
+        evaluation.roc_auc(purchase_scores(spark, data_dir("sf0.001")), F.col("probability")[1]),
+        evaluation.roc_curve(purchase_scores(spark, data_dir("sf0.001")), F.col("probability")[1]),
+    ):
+        windows = [line for line in plan_text(df).splitlines() if "Window [" in line]
+        assert windows and all("_range" in line for line in windows)
