@@ -9,10 +9,12 @@ from __future__ import annotations
 import pytest
 
 from cartwheel.plans import charts, cleaning, evaluation, mining, models, profiling
+from cartwheel.streaming import clean_stream
 from tests.conftest import data_dir, duck, spark_bag, sql_bag
 
 CASES = {
     "clean_raw_events": (cleaning.clean_raw_events, cleaning.CLEAN_EVENTS_SQL),
+    "streaming_clean_events": (clean_stream.streaming_clean_events, cleaning.CLEAN_EVENTS_SQL),
     "deduplicate_events": (cleaning.deduplicate_events, cleaning.DISTINCT_RAW_EVENTS_SQL),
     "drop_incomplete_rows": (cleaning.drop_incomplete_rows, cleaning.COMPLETE_RAW_EVENTS_SQL),
     "downsample_views": (cleaning.downsample_views, cleaning.THINNED_RAW_EVENTS_SQL),
