@@ -102,6 +102,9 @@ JOBS = {
         reports.product_rule_points,
     ]
 }
+# Two plans are named apart from their operators of the same name.
+JOBS["export_model_metrics"] = JOBS.pop("export_model_metrics_job")
+JOBS["rule_points"] = JOBS.pop("product_rule_points")
 
 
 def main(argv: list[str] | None = None) -> int:

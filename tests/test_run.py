@@ -21,5 +21,5 @@ def test_runner_writes_and_protects_output(spark, scratch_dir):
 
 
 def test_runner_knows_every_plan():
-    assert {"raw_events_top_rules", "streaming_clean_events", "model_report_tables", "rule_stability"} <= set(run.JOBS)
+    assert {"raw_events_top_rules", "streaming_clean_events", "export_model_metrics", "rule_points"} <= set(run.JOBS)
     assert len(run.JOBS) == 71
