@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.schemas import CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from cartwheel.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 
 # Null marker of CSV event tables (as Hive and MySQL exports write it); empty text stays "".
@@ -55,7 +55,11 @@ def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
 
 
 def read_clean_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The clean 12-column event table with its declared types."""
+    """The clean 12-column event table with its declared types, in declared column order.
+
+    A table written partitioned by year and month returns its partition columns
+    last; the final projection restores the declared order (and costs nothing).
+    """
     if fmt == "csv":
         return (
             spark.read.schema(CLEAN_SCHEMA)
@@ -65,7 +69,7 @@ def read_clean_events(spark: SparkSession, path: str, fmt: str = "parquet") -> D
             .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def write_events(

@@ -147,3 +147,14 @@ def test_calendar_parts_ignore_the_session_time_zone(spark, scratch_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results[0] == results[1] == results[2]
+
+
+def test_partitioned_clean_table_round_trips(spark, scratch_dir):
+    clean = cleaning.clean_events(dirty_log(spark, scratch_dir), view_fraction=1.0)
+    target = os.path.join(scratch_dir, "clean_by_month")
+    write_events(clean, target, partition_by=["year", "month"])
+    back = read_clean_events(spark, target)
+    assert back.columns == CLEAN_COLUMNS
+    assert sorted(back.collect(), key=repr) == sorted(clean.collect(), key=repr)
+    march = back.filter("year = 2024 AND month = 3")
+    assert "PartitionFilters: [isnotnull(year" in march._jdf.queryExecution().executedPlan().toString()
