@@ -46,20 +46,23 @@ def clean_stream(
     view_fraction: float = 0.2,
     seed: int = 42,
     repeat_key: str = "columns",
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """The streaming clean table over raw Parquet files arriving under `source`.
+    """The streaming clean table over raw files (Parquet, or headered CSV) arriving under `source`.
 
-    `source` is a folder that receives new files; a single Parquet file is
-    streamed as the one file of its folder that matches its name.
+    `source` is a folder that receives new files; a single file is streamed as
+    the one file of its folder that matches its name.
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
+    if fmt == "csv":
+        reader = reader.option("header", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder = source.rstrip("/")
     if not _is_directory(spark, folder):
         folder, name = folder.rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
-    raw = reader.parquet(folder).select(*RAW_COLUMNS)
+    raw = (reader.csv(folder) if fmt == "csv" else reader.parquet(folder)).select(*RAW_COLUMNS)
     kept = raw.filter(complete(RAW_COLUMNS) & keep_after_thinning(view_fraction, RAW_COLUMNS, seed=seed))
     if repeat_key == "digest":
         digest = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256))
@@ -80,6 +83,7 @@ def start_clean_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     repeat_key: str = "columns",
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start appending clean rows to the Parquet table `sink`.
 
@@ -87,7 +91,7 @@ def start_clean_stream(
     batch); otherwise the query keeps running on `processing_time` triggers.
     """
     writer = (
-        clean_stream(spark, source, max_files_per_trigger, repeat_key=repeat_key)
+        clean_stream(spark, source, max_files_per_trigger, repeat_key=repeat_key, fmt=fmt)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
@@ -106,10 +110,11 @@ def run_clean_stream(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     repeat_key: str = "columns",
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Process every raw file present (resuming from the checkpoint) and return the clean table."""
     query = start_clean_stream(
-        spark, source, sink, checkpoint, max_files_per_trigger, available_now=True, repeat_key=repeat_key
+        spark, source, sink, checkpoint, max_files_per_trigger, available_now=True, repeat_key=repeat_key, fmt=fmt
     )
     query.awaitTermination()
     if query.exception() is not None:

@@ -74,3 +74,18 @@ def test_stop_while_running_then_resume(spark, scratch_dir):
     expected = clean_events(read_raw_events(spark, raw_path))
     assert result.count() == expected.count()
     assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
+
+
+def test_csv_exports_stream_like_batch(spark, scratch_dir):
+    raw_path = os.path.join(data_dir("sf0.001"), "shop_events.parquet")
+    frame = pq.read_table(raw_path).to_pandas()
+    source = os.path.join(scratch_dir, "incoming_csv")
+    os.makedirs(source)
+    n = len(frame)
+    for i, (lo, hi) in enumerate([(0, n // 3), (n // 3, (2 * n) // 3), ((2 * n) // 3, n), (0, n // 4)]):
+        frame.iloc[lo:hi].to_csv(os.path.join(source, f"export-{i:03d}.csv"), index=False)
+    sink, checkpoint = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "checkpoint")
+    result = run_clean_stream(spark, source, sink, checkpoint, max_files_per_trigger=1, fmt="csv")
+    expected = clean_events(read_raw_events(spark, source, fmt="csv"))
+    assert result.count() == expected.count() > 0
+    assert result.exceptAll(expected).count() == 0 and expected.exceptAll(result).count() == 0
