@@ -36,10 +36,12 @@ def category_baskets(clean: DataFrame) -> DataFrame:
 
 
 def mine_products(clean: DataFrame) -> mining_ops.Mined:
+    """Itemsets and rules of product baskets at support 0.01 and confidence 0.3."""
     return mining_ops.mine(product_baskets(clean), PRODUCT_SUPPORT, PRODUCT_CONFIDENCE)
 
 
 def mine_categories(clean: DataFrame) -> mining_ops.Mined:
+    """Itemsets and rules of category baskets at support 0.005 and confidence 0.2."""
     return mining_ops.mine(category_baskets(clean), CATEGORY_SUPPORT, CATEGORY_CONFIDENCE)
 
 

@@ -74,10 +74,12 @@ def purchase_rows(clean: DataFrame) -> DataFrame:
 
 
 def prepare_price(clean: DataFrame) -> Prepared:
+    """Price-model rows with features learned on their training part."""
     return _prepare(price_rows(clean), PRICE_NUMERIC)
 
 
 def prepare_purchase(clean: DataFrame) -> Prepared:
+    """Purchase-model rows with features learned on their training part."""
     return _prepare(purchase_rows(clean), PURCHASE_NUMERIC)
 
 

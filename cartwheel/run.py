@@ -108,6 +108,7 @@ JOBS["rule_points"] = JOBS.pop("product_rule_points")
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the named job and write or show its result."""
     parser = argparse.ArgumentParser(description="Run a cartwheel job over a folder of Parquet tables.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding shop_events, clean_event_log, ... as Parquet")
