@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.operators import cleaning as ops
 from cartwheel.operators.profiling import null_profile
 from cartwheel.plans.common import raw_log
-from cartwheel.plans.sql_text import CLEAN_FROM_RAW_SQL, RAW_COLUMNS_SQL, RAW_COMPLETE_SQL, RAW_KEEP_SQL
+from cartwheel.plans.sql_text import (
+    CLEAN_FROM_RAW_SQL,
+    RAW_COLUMNS_SQL,
+    RAW_COMPLETE_SQL,
+    RAW_KEEP_SQL,
+    clean_select_sql,
+)
 from cartwheel.schemas import RAW_COLUMNS
 from cartwheel.sources.events import read_clean_events, write_events
 from cartwheel.sources.workspace import run_folder
@@ -94,3 +101,46 @@ VIEW_THINNING_MIX_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM shop_events WHERE {RAW_COMPLETE_SQL})
 SELECT event_type, count(*) AS rows_before, count(*) FILTER (WHERE {RAW_KEEP_SQL}) AS rows_after
 FROM d GROUP BY event_type"""
+
+
+def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views, carts, removals and purchases per category, with cart and purchase rates.
+
+    Counted on the raw log after repeat removal and the null drop but without
+    view thinning: the clean table keeps only a fifth of views, so rates read
+    from it would overstate conversion. cart_rate = carts / views and
+    purchase_rate = purchases / carts (null when the denominator is 0). One
+    repeat-removal shuffle and one small group-by.
+    """
+    clean = ops.clean_events(raw_log(spark, data_dir), view_fraction=1.0)
+    kind = F.col("event_type")
+    counts = clean.filter(F.col("category").isNotNull()).groupBy("category").agg(
+        F.count_if(kind == "view").cast("bigint").alias("views"),
+        F.count_if(kind == "cart").cast("bigint").alias("carts"),
+        F.count_if(kind == "remove_from_cart").cast("bigint").alias("removals"),
+        F.count_if(kind == "purchase").cast("bigint").alias("purchases"),
+    )
+    return counts.select(
+        "category",
+        "views",
+        "carts",
+        "removals",
+        "purchases",
+        F.try_divide(F.col("carts").cast("double"), F.col("views")).alias("cart_rate"),
+        F.try_divide(F.col("purchases").cast("double"), F.col("carts")).alias("purchase_rate"),
+    )
+
+
+CONVERSION_FUNNEL_SQL = f"""
+WITH c AS ({clean_select_sql(f"(SELECT DISTINCT * FROM shop_events WHERE {RAW_COMPLETE_SQL})")}),
+f AS (
+    SELECT category,
+           count(*) FILTER (WHERE event_type = 'view') AS views,
+           count(*) FILTER (WHERE event_type = 'cart') AS carts,
+           count(*) FILTER (WHERE event_type = 'remove_from_cart') AS removals,
+           count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+    FROM c WHERE category IS NOT NULL GROUP BY category
+)
+SELECT *, CASE WHEN views > 0 THEN CAST(carts AS DOUBLE) / views END AS cart_rate,
+       CASE WHEN carts > 0 THEN CAST(purchases AS DOUBLE) / carts END AS purchase_rate
+FROM f"""

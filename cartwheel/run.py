@@ -36,6 +36,7 @@ JOBS = {
         cleaning.raw_log_profile,
         cleaning.cleaning_audit,
         cleaning.view_downsampling_mix,
+        cleaning.conversion_funnel,
         clean_stream.streaming_clean_events,
         profiling.describe_numeric,
         profiling.event_type_mix,

@@ -67,6 +67,7 @@ CASES = {
     "category_indexes": (models.category_indexes, models.CATEGORY_INDEXES_SQL),
     "monthly_product_rules": (mining.monthly_product_rules, mining.MONTHLY_PRODUCT_RULES_SQL),
     "rule_stability": (mining.rule_stability, mining.RULE_STABILITY_SQL),
+    "conversion_funnel": (cleaning.conversion_funnel, cleaning.CONVERSION_FUNNEL_SQL),
 }
 
 

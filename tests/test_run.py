@@ -22,4 +22,4 @@ def test_runner_writes_and_protects_output(spark, scratch_dir):
 
 def test_runner_knows_every_plan():
     assert {"raw_events_top_rules", "streaming_clean_events", "export_model_metrics", "rule_points"} <= set(run.JOBS)
-    assert len(run.JOBS) == 71
+    assert len(run.JOBS) == 72
