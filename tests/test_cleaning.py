@@ -158,3 +158,20 @@ def test_partitioned_clean_table_round_trips(spark, scratch_dir):
     assert sorted(back.collect(), key=repr) == sorted(clean.collect(), key=repr)
     march = back.filter("year = 2024 AND month = 3")
     assert "PartitionFilters: [isnotnull(year" in march._jdf.queryExecution().executedPlan().toString()
+
+
+def test_raw_parquet_reader_checks_columns_and_reads_folders(spark, scratch_dir):
+    raw = dirty_log(spark, scratch_dir)
+    short = os.path.join(scratch_dir, "short_parquet")
+    raw.drop("brand").write.parquet(short)
+    try:
+        read_raw_events(spark, short)
+    except ValueError as err:
+        assert "brand" in str(err)
+    else:
+        raise AssertionError("a log without brand must be rejected")
+    folder = os.path.join(scratch_dir, "raw_parts")
+    raw.repartition(3).write.parquet(folder)
+    back = read_raw_events(spark, folder)
+    assert back.schema == RAW_SCHEMA
+    assert sorted(back.collect(), key=repr) == sorted(raw.collect(), key=repr)
