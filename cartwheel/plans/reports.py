@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import residual
@@ -50,14 +50,16 @@ def descriptive_chart_tables(spark: SparkSession, data_dir: str, out_dir: str |
     """
     clean = clean_log(spark, data_dir)
     hist = chart_ops.equal_width_histogram(clean, F.col("price"), 10)
-    cats = chart_ops.group_counts_non_null(clean, "category")
+    # Bar order: one row per category, so this window runs over the category counts only.
+    by_count = Window.orderBy(F.col("rows").desc(), F.col("category").asc())
+    cats = chart_ops.group_counts_non_null(clean, "category").withColumn("bar", F.row_number().over(by_count))
     box = chart_ops.box_stats(clean, "price", "category")
     brands = chart_ops.top_non_null(clean, "brand", 5)
     products = chart_ops.top_non_null(clean, "product_name", 5)
     no_position = F.lit(None)
     parts = [
         ("price_histogram", hist, tidy("price_histogram", hist, F.col("bin"), F.lit(None), ["bin_start", "bin_end", "rows"])),
-        ("category_counts", cats, tidy("category_counts", cats, no_position, F.col("category"), ["rows"])),
+        ("category_counts", cats, tidy("category_counts", cats, F.col("bar"), F.col("category"), ["rows"])),
         (
             "price_by_category",
             box,

@@ -102,3 +102,16 @@ def test_approx_quartiles_on_the_tables(spark):
                 at_most = sum(1 for v in values if v <= q)
                 assert q in values
                 assert below - 0.01 * n <= p * n <= at_most + 0.01 * n
+
+
+def test_category_bars_are_numbered_by_count(spark):
+    folder = data_dir("sf0.001")
+    bars = (
+        reports.descriptive_chart_tables(spark, folder)
+        .filter("chart = 'category_counts'")
+        .orderBy("position")
+        .collect()
+    )
+    counts = [r.value for r in bars]
+    assert [r.position for r in bars] == list(range(1, len(bars) + 1))
+    assert counts == sorted(counts, reverse=True)
