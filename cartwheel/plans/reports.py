@@ -50,13 +50,13 @@ def descriptive_chart_tables(spark: SparkSession, data_dir: str, out_dir: str |
     """
     clean = clean_log(spark, data_dir)
     hist = chart_ops.equal_width_histogram(clean, F.col("price"), 10)
-    # Bar order: one row per category, so this window runs over the category counts only.
+    # Bar and box order: one row per category, so these windows run over per-category tables only.
     by_count = Window.orderBy(F.col("rows").desc(), F.col("category").asc())
     cats = chart_ops.group_counts_non_null(clean, "category").withColumn("bar", F.row_number().over(by_count))
-    box = chart_ops.box_stats(clean, "price", "category")
+    by_name = Window.orderBy(F.col("category").asc())
+    box = chart_ops.box_stats(clean, "price", "category").withColumn("box", F.row_number().over(by_name))
     brands = chart_ops.top_non_null(clean, "brand", 5)
     products = chart_ops.top_non_null(clean, "product_name", 5)
-    no_position = F.lit(None)
     parts = [
         ("price_histogram", hist, tidy("price_histogram", hist, F.col("bin"), F.lit(None), ["bin_start", "bin_end", "rows"])),
         ("category_counts", cats, tidy("category_counts", cats, F.col("bar"), F.col("category"), ["rows"])),
@@ -66,7 +66,7 @@ def descriptive_chart_tables(spark: SparkSession, data_dir: str, out_dir: str |
             tidy(
                 "price_by_category",
                 box,
-                no_position,
+                F.col("box"),
                 F.col("category"),
                 ["rows", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"],
             ),
