@@ -17,8 +17,10 @@ import pyarrow as pa
 CHUNK_BYTES = 1 << 21
 
 _rng = np.random.default_rng(20240229)
-_BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]
+#: Random values of the bytes; in the second table capital letters have those of the small ones.
+EXACT_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
+_LOWER_VALUES = EXACT_VALUES.copy()
+_LOWER_VALUES[65:91] = EXACT_VALUES[97:123]
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[32, 9, 10, 11, 12, 13]] = False
 _PLACES = _rng.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
@@ -91,13 +93,18 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = EXACT_VALUES) -> np.ndarray:
+    """A 64-bit hash of the bytes data[start:end] of every span."""
+    up, down = _POWER_TABLE.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(values[data] * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and for each document the index of its first word."""
     starts, ends, first = word_spans(data, offsets)
-    up, down = _POWER_TABLE.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts]), first
+    return span_hashes(data, starts, ends, _LOWER_VALUES), first
 
 
 def shingle_sets(column: pa.Array, n: int = 5) -> Iterator[tuple[int, np.ndarray]]:
