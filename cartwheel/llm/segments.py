@@ -111,42 +111,47 @@ class _HashIndex:
             hashes, rows, slot = hashes[~placed], rows[~placed], (slot[~placed] + np.uint64(1)) & self.mask
 
 
-class SegmentEncoder:
-    """Remembers what `encode` made of each distinct stretch.
+class SpanMemory:
+    """Remembers what `encode` made of each distinct span of bytes.
 
-    encode: takes stretches as bytes and returns (lengths, flat values) for
-        each of the `kinds` of arrays that a stretch turns into.
+    encode: takes spans as bytes and returns (lengths, flat values) for each
+        of the `kinds` of arrays that a span turns into.
     """
 
     def __init__(self, encode: Callable[[list[bytes]], list[tuple[np.ndarray, np.ndarray]]], kinds: tuple[type, ...]) -> None:
         self.encode, self.kinds = encode, kinds
-        self._forget()
+        self._forget(REMEMBERED)
 
-    def _forget(self) -> None:
-        self.index, self.known = _HashIndex(REMEMBERED), 0
+    def _forget(self, room: int) -> None:
+        self.index, self.known, self.room = _HashIndex(room), 0, room
         self.columns = [Ragged(kind) for kind in self.kinds]
 
+    def rows(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The row in `columns` of every span data[start:end]. A later call may forget earlier rows."""
+        hashes = span_hashes(data, starts, ends)
+        rows = self.index.find(hashes)
+        missing = np.flatnonzero(rows < 0)
+        if len(missing):
+            new, where = np.unique(hashes[missing], return_index=True)
+            if self.known + len(new) > self.room:
+                missing = np.arange(len(hashes))
+                new, where = np.unique(hashes, return_index=True)
+                self._forget(max(REMEMBERED, len(new)))
+            text, where = data.tobytes(), missing[where]
+            found = self.encode([text[a:b] for a, b in zip(starts[where].tolist(), ends[where].tolist(), strict=True)])
+            for ragged, (lengths, flat) in zip(self.columns, found, strict=True):
+                ragged.extend(lengths, flat)
+            self.index.add(new, np.arange(self.known, self.known + len(new), dtype=np.int32))
+            self.known += len(new)
+            rows[missing] = self.index.find(hashes[missing])
+        return rows
+
+
+class SegmentEncoder(SpanMemory):
+    """A memory of the stretches that texts are cut into."""
+
     def documents(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """(first row, row in `columns` of every stretch, first stretch of every document)."""
         for row, data, offsets in text_chunks(column):
             starts = cut_text(data, offsets)
-            ends = np.append(starts[1:], len(data))[: len(starts)]
-            hashes = span_hashes(data, starts, ends)
-            rows = self.index.find(hashes)
-            missing = np.flatnonzero(rows < 0)
-            if len(missing):
-                new, where = np.unique(hashes[missing], return_index=True)
-                if self.known and self.known + len(new) > REMEMBERED:
-                    self._forget()
-                    new, where = np.unique(hashes, return_index=True)
-                    missing = np.arange(len(hashes))
-                if len(new) > REMEMBERED:
-                    self.index = _HashIndex(len(new))
-                text, where = data.tobytes(), missing[where]
-                found = self.encode([text[a:b] for a, b in zip(starts[where].tolist(), ends[where].tolist(), strict=True)])
-                for ragged, (lengths, flat) in zip(self.columns, found, strict=True):
-                    ragged.extend(lengths, flat)
-                self.index.add(new, np.arange(self.known, self.known + len(new), dtype=np.int32))
-                self.known += len(new)
-                rows[missing] = self.index.find(hashes[missing])
-            yield row, rows, np.searchsorted(starts, offsets)
+            yield row, self.rows(data, starts, np.append(starts[1:], len(data))[: len(starts)]), np.searchsorted(starts, offsets)
