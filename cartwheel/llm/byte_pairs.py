@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.segments import SegmentEncoder, SpanMemory
+from cartwheel.llm.segments import Ragged, SegmentEncoder, SpanMemory
 from cartwheel.llm.token_files import tokenizer_file
 
 #: How the rank files' texts are split before pairs are merged.
@@ -43,17 +43,21 @@ _ENCODE_SQL = """
 WITH RECURSIVE parts(word, place, token, done) AS (
   SELECT word, place, token, false FROM letters
   UNION ALL
-  SELECT p.word, place, CASE WHEN place = best % 4294967296 THEN (best // 4294967296)::INT ELSE token END, best IS NULL
-  FROM (SELECT *, lag(place) OVER (PARTITION BY word ORDER BY place) AS before FROM parts WHERE NOT done) p
-  LEFT JOIN (
-    SELECT word, min(merged::BIGINT * 4294967296 + place) AS best
-    FROM (SELECT *, lead(token) OVER (PARTITION BY word ORDER BY place) AS next FROM parts WHERE NOT done)
-    JOIN merges ON l = token AND r = next
-    GROUP BY word
-  ) USING (word)
-  WHERE before IS NULL OR best IS NULL OR before != best % 4294967296
+  (
+    WITH neighbours AS MATERIALIZED (
+      SELECT word, place, token, lag(place) OVER o AS before, CASE WHEN lead(word) OVER o = word THEN lead(token) OVER o END AS next
+      FROM parts WHERE NOT done WINDOW o AS (ORDER BY place)
+    ),
+    least AS (
+      SELECT word, min(merged::BIGINT * 4294967296 + place) AS best
+      FROM neighbours JOIN merges ON l = token AND r = next GROUP BY word
+    )
+    SELECT word, place, CASE WHEN place = best % 4294967296 THEN (best // 4294967296)::INT ELSE token END, best IS NULL
+    FROM neighbours LEFT JOIN least USING (word)
+    WHERE before IS NULL OR best IS NULL OR before != best % 4294967296
+  )
 )
-SELECT word, place, token FROM parts WHERE done ORDER BY word, place
+SELECT word, place, token FROM parts WHERE done ORDER BY place
 """
 
 #: The same for long words: where the order of merges allows it, all places of the pair of least rank at once.
@@ -94,8 +98,9 @@ _LONG, _AT_ONCE = 64, 100_000
 
 
 def _letters(lengths: np.ndarray, tokens: np.ndarray) -> pa.Table:
-    place = np.arange(len(tokens)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    return pa.table({"word": np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), "place": place.astype(np.int32), "token": tokens.astype(np.int32)})
+    """A row for each token; places count on from word to word."""
+    word, place = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths), np.arange(len(tokens), dtype=np.int32)
+    return pa.table({"word": word, "place": place, "token": tokens.astype(np.int32)})
 
 
 class BytePairs:
@@ -127,7 +132,7 @@ class BytePairs:
     def merge(self, words: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
         """(ids per word, all ids) of words that the pattern has split off."""
         size = np.fromiter(map(len, words), np.int64, len(words))
-        lengths, ids = np.zeros(len(words), np.int64), [np.empty(0, np.int32)] * len(words)
+        lengths, made, order = np.zeros(len(words), np.int64), Ragged(np.int32), []
         for sql, chosen in ((_ENCODE_SQL, np.flatnonzero(size < _LONG)), (_ENCODE_LONG_SQL, np.flatnonzero(size >= _LONG))):
             for k in range(0, len(chosen), _AT_ONCE):
                 part = chosen[k : k + _AT_ONCE]
@@ -135,9 +140,9 @@ class BytePairs:
                 found = self._ask(sql, "letters", _letters(size[part], self.byte_ids[data]))
                 own = np.bincount(found["word"], minlength=len(part))
                 lengths[part] = own
-                for i, x in zip(part.tolist(), np.split(np.asarray(found["token"], np.int32), np.cumsum(own)[:-1]), strict=True):
-                    ids[i] = x
-        return [(lengths, np.concatenate(ids))]
+                made.extend(own, np.asarray(found["token"], np.int32))
+                order.append(part)
+        return [(lengths, made.take(np.argsort(np.concatenate(order)))[0])]
 
     def decode(self, lengths: np.ndarray, ids: np.ndarray) -> list[bytes]:
         """The bytes of lists of ids, given their lengths and all ids in a row."""

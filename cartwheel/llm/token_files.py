@@ -79,9 +79,7 @@ class _LibraryEncoder:
         made = Ragged(np.uint32)
         order = np.concatenate(order)
         made.extend(lengths[order], np.concatenate(ids))
-        back = np.empty(len(order), np.int64)
-        back[order] = np.arange(len(order))
-        return [(lengths, made.take(back)[0])]
+        return [(lengths, made.take(np.argsort(order))[0])]
 
 
 @lru_cache(maxsize=1)
