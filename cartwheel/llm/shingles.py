@@ -19,8 +19,8 @@ CHUNK_BYTES = 1 << 21
 _rng = np.random.default_rng(20240229)
 #: Random values of the bytes; in the second table capital letters have those of the small ones.
 EXACT_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64)
-_LOWER_VALUES = EXACT_VALUES.copy()
-_LOWER_VALUES[65:91] = EXACT_VALUES[97:123]
+LOWER_VALUES = EXACT_VALUES.copy()
+LOWER_VALUES[65:91] = EXACT_VALUES[97:123]
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[32, 9, 10, 11, 12, 13]] = False
 _PLACES = _rng.integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
@@ -104,7 +104,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and for each document the index of its first word."""
     starts, ends, first = word_spans(data, offsets)
-    return span_hashes(data, starts, ends, _LOWER_VALUES), first
+    return span_hashes(data, starts, ends, LOWER_VALUES), first
 
 
 def shingle_sets(column: pa.Array, n: int = 5) -> Iterator[tuple[int, np.ndarray]]:
