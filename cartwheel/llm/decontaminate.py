@@ -32,7 +32,7 @@ class LeakSettings:
         and the least part of the answer.
     """
 
-    dimensions: int = 24
+    dimensions: int = 16
     passage: int = 32
     cosine: float = 0.85
     share: float = 0.75
@@ -40,7 +40,8 @@ class LeakSettings:
     answer: float = 0.9
 
 
-_STEP = 4
+#: Words between the stretches of a document that are compared; words of the shortest item searched for.
+_STEP, _SHORTEST = 8, 4
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[list(b".,;:!?\"'()[]{}*#%&$|-_")] = True
 
@@ -78,12 +79,14 @@ class _Items:
                 hashes[row + i] = words[first[i] : first[i + 1]]
         self.vocabulary = np.unique(np.concatenate([*hashes.values(), np.empty(0, np.uint64)]))
         for i, own in hashes.items():
-            if len(own) >= _STEP:
+            if len(own) >= _SHORTEST:
                 self.ids.append(ids[i])
                 self.words.append(own)
                 sentences = [s for s in texts[i].replace("\n", ".").split(".") if s.strip()]
                 self.answers.append(own[-max(1, len(sentences[-1].split())) :] if sentences else own[-1:])
-        self.width = max(_STEP, min([12, *(len(w) - _STEP + 1 for w in self.words)]))
+        # Every item of _STEP - 1 more words than this has a stretch that lines up with one of the document's.
+        self.width = max(_SHORTEST, min([12, *(len(w) - _STEP + 1 for w in self.words)]))
+        self.step = max(1, min([_STEP, *(len(w) - self.width + 1 for w in self.words)]))
 
     def number(self, words: np.ndarray) -> np.ndarray:
         """Place of each word in the vocabulary, -1 for other words."""
@@ -131,15 +134,14 @@ def _latent_words(texts: DataFrame, items: _Items, settings: LeakSettings) -> np
         per = -(-lengths // settings.passage)
         return np.repeat(np.cumsum(per) - per, lengths) + place // settings.passage
 
-    def count_passages(total: np.ndarray, words: np.ndarray, first: np.ndarray) -> None:
+    def count_words(total: np.ndarray, words: np.ndarray, first: np.ndarray) -> None:
         number = items.number(words)
-        own = passages(first, len(words))
-        total[n, 0] += own[-1] + 1 if len(own) else 0
-        seen = np.unique(own[number >= 0] * n + number[number >= 0])
-        total[:n, 0] += np.bincount(seen % n, minlength=n)
+        total[n, 0] += len(words)
+        total[:n, 0] += np.bincount(number[number >= 0], minlength=n)
 
-    counts = _corpus_sum(texts, n + 1, 1, count_passages)[:, 0]
-    idf = np.log((counts[n] + 1) / (counts[:n] + 1)) + 0.1
+    counts = _corpus_sum(texts, n + 1, 1, count_words)[:, 0]
+    # A word hardly occurs twice in a passage, so its count stands for its passages.
+    idf = np.log1p(counts[n] / settings.passage / (counts[:n] + 1))
     k = min(settings.dimensions, n)
     probe = np.random.default_rng(7).standard_normal((n, k))
     weighted = (probe * idf[:, None]).astype(np.float32)
@@ -191,7 +193,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     width = items.width
     numbers = [items.number(w) for w in items.words]
     stretches = [(i, k) for i, w in enumerate(numbers) for k in range(len(w) - width + 1)]
-    known = docs.sparkSession.sparkContext.broadcast((items, latent, np.array(stretches), _unit(np.stack([latent[numbers[i][k : k + width]].sum(0) for i, k in stretches])).T.copy()))
+    patterns = np.stack([numbers[i][k : k + width] for i, k in stretches])
+    targets = _unit(latent[patterns].sum(1)).T.copy()
+    known = docs.sparkSession.sparkContext.broadcast((items, latent, np.array(stretches), patterns, targets))
 
     def check(words: np.ndarray, places: np.ndarray, found: np.ndarray, items: _Items, stretches: np.ndarray) -> dict[int, tuple[float, float]]:
         """Share of the item and of its answer at the best of the places found for each item."""
@@ -207,12 +211,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
             near = words[start : place - offset + len(own) + len(own) // 4 + _STEP].tolist()
             answer = items.answers[item].tolist()
             score = (_common_length(own.tolist(), near) / len(own), _common_length(answer, near) / len(answer))
-            if score[0] >= settings.share or (score[0] >= settings.paraphrase and score[1] >= settings.answer and len(answer) >= _STEP):
+            if score[0] >= settings.share or (score[0] >= settings.paraphrase and score[1] >= settings.answer and len(answer) >= _SHORTEST):
                 best[item] = max(best.get(item, score), score)
         return best
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, latent, stretches, targets = known.value
+        items, latent, stretches, patterns, targets = known.value
         for batch in batches:
             out = []
             for row, data, offsets in text_chunks(batch.column(1)):
@@ -220,11 +224,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                 number = items.number(words)
                 inside = np.concatenate([[0], np.cumsum(number >= 0)])
                 # A stretch can only match when most of its words occur in the benchmark.
-                start = np.arange(0, max(0, len(words) - width + 1), _STEP)
+                start = np.arange(0, max(0, len(words) - width + 1), items.step)
                 doc = np.searchsorted(first, start, "right") - 1
-                place = first[doc] + (start - first[doc]) // _STEP * _STEP
-                start, doc = place[(place + width <= first[doc + 1])], doc[(place + width <= first[doc + 1])]
-                ready = inside[start + width] - inside[start] >= settings.share * width
+                
+                ready = (start + width <= first[doc + 1]) & (inside[start + width] - inside[start] >= settings.share * width)
                 start, doc = start[ready], doc[ready]
                 for k in range(0, len(start), 4096):
                     at = start[k : k + 4096]
@@ -232,7 +235,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                     for step in range(width):
                         own = number[at + step]
                         vectors += latent[own] * (own >= 0)[:, None]
-                    i, j = np.nonzero(_unit(vectors) @ targets >= settings.cosine)
+                    i, j = np.divmod(np.flatnonzero(_unit(vectors) @ targets >= settings.cosine), targets.shape[1])
+                    same = number[at[i, None] + np.arange(width)] == patterns[j]
+                    i, j = (x[same.sum(1) > width // 3] for x in (i, j))
                     for d in np.unique(doc[k + i]):
                         mine = doc[k + i] == d
                         text = words[first[d] : first[d + 1]]
