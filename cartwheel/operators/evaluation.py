@@ -8,12 +8,12 @@ no step needs the scored rows in one task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.operators.running import running_totals
+from cartwheel.sources.workspace import materialize
 
 
 def regression_metrics(preds: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
@@ -149,7 +149,7 @@ def roc_curve(preds: DataFrame, score: Column, label: str = "label") -> DataFram
     Point 0 has a null threshold; point i is the i-th largest distinct score t,
     with rates of rows scored >= t. Rates are null when a class is absent.
     """
-    ranked = _ranked_scores(preds, score, label).persist(StorageLevel.MEMORY_AND_DISK)
+    ranked = materialize(_ranked_scores(preds, score, label))
     totals = ranked.agg(
         F.coalesce(F.sum("pos"), F.lit(0)).alias("P"),
         F.coalesce(F.sum("neg"), F.lit(0)).alias("N"),

@@ -9,16 +9,16 @@ shuffle join (with AQE's skew handling) takes over.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from cartwheel.sources.workspace import materialize
 
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
 def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """`small` persisted and marked for broadcast when it has at most max_rows rows."""
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    """`small` materialized and marked for broadcast when it has at most max_rows rows."""
+    small = materialize(small)
     if small.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
     return small

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +23,7 @@ from pyspark.sql import types as T
 
 from cartwheel.functions.columns import ITEMSET_SEPARATOR, RULE_ITEM_SEPARATOR, format_items, rule_label
 from cartwheel.operators.ranking import top_k
-from cartwheel.sources.workspace import work_root
+from cartwheel.sources.workspace import materialize, work_root
 
 ITEMSET_SCHEMA = T.StructType(
     [
@@ -60,12 +59,12 @@ def frequent_itemsets(
 ) -> tuple[int, DataFrame]:
     """(N, itemsets): every frequent itemset with items, freq, itemset_size, support.
 
-    The basket table is persisted for FP-Growth's passes. The itemsets are
+    The basket table is materialized for FP-Growth's passes. The itemsets are
     checkpointed to the session's checkpoint folder: they are small, reused by
     rule derivation and reports, and a lost executor then re-reads them
     instead of mining again.
     """
-    items = baskets.select("items").persist(StorageLevel.MEMORY_AND_DISK)
+    items = materialize(baskets.select("items"))
     n = items.count()
     spark = baskets.sparkSession
     if n == 0:
@@ -116,14 +115,19 @@ def rules_from_itemsets(itemsets: DataFrame, n: int, min_confidence: float = 0.3
         "consequent",
         (F.col("freq_union") / F.lit(n)).alias("support"),
         (F.col("freq_union") / F.col("freq_antecedent")).alias("confidence"),
+        "freq_union",
+        "freq_antecedent",
         "freq_consequent",
     )
+    # Written so that a -> b and b -> a have the same lift to the last digit.
+    together = F.col("freq_union").cast("double") * F.lit(n)
+    apart = F.col("freq_antecedent").cast("double") * F.col("freq_consequent")
     return scored.filter(F.col("confidence") >= F.lit(min_confidence)).select(
         "antecedent",
         "consequent",
         F.col("support").cast("double").alias("support"),
         F.col("confidence").cast("double").alias("confidence"),
-        (F.col("confidence") / (F.col("freq_consequent") / F.lit(n))).cast("double").alias("lift"),
+        (together / apart).alias("lift"),
     )
 
 

@@ -41,8 +41,11 @@ def fit_purchase_model(
     tol: float = 1e-6,
     threshold: float = 0.5,
 ) -> LogisticRegressionModel:
-    """L2-penalised binary logistic regression of `label` on `features`, no class weights."""
-    return LogisticRegression(
+    """L2-penalised binary logistic regression of `label` on `features`, no class weights.
+
+    A fit that is still moving after max_iter steps is an error, not a model.
+    """
+    model = LogisticRegression(
         featuresCol="features",
         labelCol="label",
         family="binomial",
@@ -52,6 +55,9 @@ def fit_purchase_model(
         tol=tol,
         threshold=threshold,
     ).fit(train)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the logistic regression did not converge in {max_iter} iterations")
+    return model
 
 
 def coefficient_table(spark: SparkSession, model, slot_names: list[str]) -> DataFrame:

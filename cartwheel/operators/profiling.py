@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.operators.ranking import top_k
+from cartwheel.sources.workspace import materialize
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -142,14 +142,14 @@ def top_values(df: DataFrame, columns: list[str], k: int = 10) -> DataFrame:
 
     One scan counts every column: each row becomes one (attribute, value)
     pair per column, and a single aggregation counts the pairs. The counts
-    (one row per distinct value) are persisted and each attribute's top k
+    (one row per distinct value) are kept and each attribute's top k
     reads them, so the table is read once however many columns are ranked.
     """
     pairs = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("attribute"), F.col(c).cast("string").alias("value")) for c in columns])).alias("p")
     ).select("p.attribute", "p.value")
     counts = pairs.groupBy("attribute", "value").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = materialize(counts)
     parts = [
         top_k(counts.filter(F.col("attribute") == F.lit(c)), [F.col("rows").desc(), F.col("value").asc_nulls_first()], k)
         for c in columns

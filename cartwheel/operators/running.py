@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from cartwheel.sources.workspace import materialize
 
 _RANGE = "_range"
 
@@ -26,10 +26,10 @@ def running_totals(
     """Add `cum_<v>` = sum of v over all rows whose key is <= this row's key.
 
     `df` must hold one row per distinct key (aggregate first). NaN keys sort
-    last, as in Spark's ordering. `df` is persisted: it is read once for the
+    last, as in Spark's ordering. `df` is materialized: it is read once for the
     range boundaries and once for the sums.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = materialize(df)
     probs = [i / ranges for i in range(1, ranges)]
     bounds_row = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10000).alias("b")).first()
     bounds = sorted(

@@ -113,7 +113,7 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     repeat-removal shuffle and one small group-by.
     """
     clean = ops.clean_events(raw_log(spark, data_dir), view_fraction=1.0)
-    kind = F.col("event_type")
+    kind = F.lower(F.trim("event_type"))
     counts = clean.filter(F.col("category").isNotNull()).groupBy("category").agg(
         F.count_if(kind == "view").cast("bigint").alias("views"),
         F.count_if(kind == "cart").cast("bigint").alias("carts"),
@@ -135,10 +135,10 @@ CONVERSION_FUNNEL_SQL = f"""
 WITH c AS ({clean_select_sql(f"(SELECT DISTINCT * FROM shop_events WHERE {RAW_COMPLETE_SQL})")}),
 f AS (
     SELECT category,
-           count(*) FILTER (WHERE event_type = 'view') AS views,
-           count(*) FILTER (WHERE event_type = 'cart') AS carts,
-           count(*) FILTER (WHERE event_type = 'remove_from_cart') AS removals,
-           count(*) FILTER (WHERE event_type = 'purchase') AS purchases
+           count(*) FILTER (WHERE lower(trim(event_type)) = 'view') AS views,
+           count(*) FILTER (WHERE lower(trim(event_type)) = 'cart') AS carts,
+           count(*) FILTER (WHERE lower(trim(event_type)) = 'remove_from_cart') AS removals,
+           count(*) FILTER (WHERE lower(trim(event_type)) = 'purchase') AS purchases
     FROM c WHERE category IS NOT NULL GROUP BY category
 )
 SELECT *, CASE WHEN views > 0 THEN CAST(carts AS DOUBLE) / views END AS cart_rate,

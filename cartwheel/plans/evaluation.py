@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators import evaluation as ops
 from cartwheel.plans.common import price_predictions, purchase_scores
 from cartwheel.sources.exports import CLASSIFICATION_HEADER, REGRESSION_HEADER, export_model_metrics
-from cartwheel.sources.workspace import run_folder
+from cartwheel.sources.workspace import materialize, run_folder
 
 
 def purchase_probability():
@@ -88,8 +88,8 @@ def export_model_metrics_job(
     Regression file: Model,RMSE,MAE,R2. Classification file:
     Model,Accuracy,Precision,Recall,F1,AUC-ROC. One row each.
     """
-    reg = ops.regression_metrics(price_predictions(spark, data_dir)).persist()
-    clf = classifier_scores(purchase_scores(spark, data_dir), purchase_probability()).persist()
+    reg = materialize(ops.regression_metrics(price_predictions(spark, data_dir)))
+    clf = materialize(classifier_scores(purchase_scores(spark, data_dir), purchase_probability()))
     reg_row = reg.select(
         F.lit("Linear Regression").alias("Model"),
         F.col("rmse").alias("RMSE"),

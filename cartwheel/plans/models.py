@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from cartwheel.plans.common import clean_log
 from cartwheel.plans.sql_text import unit_hash_sql
 from cartwheel.sources.events import write_events
 from cartwheel.sources.exports import CLASSIFICATION_HEADER, REGRESSION_HEADER, export_model_metrics
-from cartwheel.sources.workspace import run_folder
+from cartwheel.sources.workspace import materialize, run_folder
 
 CATEGORICAL = ["brand", "category"]
 PRICE_NUMERIC = ["hour", "day", "month"]
@@ -40,12 +39,6 @@ class Prepared:
 
     rows: DataFrame
     features: feature_ops.FeatureModel
-    inputs: DataFrame
-
-    def release(self) -> None:
-        """Drop the cached rows once a job has written everything it needs."""
-        self.rows.unpersist()
-        self.inputs.unpersist()
 
     @property
     def train(self) -> DataFrame:
@@ -57,10 +50,10 @@ class Prepared:
 
 
 def _prepare(labelled: DataFrame, numeric: list[str]) -> Prepared:
-    labelled = spread_for_iteration(labelled).persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = materialize(spread_for_iteration(labelled))
     features = feature_ops.fit_features(labelled.filter(F.col("split") == "train"), CATEGORICAL, numeric)
-    rows = features.transform(labelled).persist(StorageLevel.MEMORY_AND_DISK)
-    return Prepared(rows, features, labelled)
+    rows = materialize(features.transform(labelled))
+    return Prepared(rows, features)
 
 
 def price_rows(clean: DataFrame) -> DataFrame:
@@ -96,7 +89,7 @@ def binary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-frequency index of brand, category and event_type, with the unseen bucket."""
     train = feature_ops.with_split(clean_log(spark, data_dir)).filter(F.col("split") == "train")
-    train = spread_for_iteration(train).persist(StorageLevel.MEMORY_AND_DISK)
+    train = materialize(spread_for_iteration(train))
     columns = ["brand", "category", "event_type"]
     return feature_ops.category_index(feature_ops.fit_indexer(train, columns), train)
 
@@ -156,7 +149,7 @@ def fit_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchase_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows, accuracy and ROC area of the purchase model."""
     prepared, model = _purchase_fit(spark, data_dir, CONVERGED_MAX_ITER, CONVERGED_TOL)
-    scored = model_ops.predict_purchase(model, prepared.train).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = materialize(model_ops.predict_purchase(model, prepared.train))
     auc = eval_ops.roc_auc(scored, F.col("probability")[1]).first()["auc"]
     acc = eval_ops.classification_metrics(scored)
     return acc.select(
@@ -176,7 +169,6 @@ def _settled(spark: SparkSession, report: DataFrame, prepared: Prepared) -> Data
     """The one-row report as plain values, after which the job's cached rows are released."""
     rows = report.collect()
     result = spark.createDataFrame(rows, report.schema)
-    prepared.release()
     return result
 
 
@@ -191,7 +183,7 @@ def price_regression_job(spark: SparkSession, data_dir: str, out_dir: str | None
     preds = model_ops.predict_price(model, prepared.test)
     write_events(preds, f"{out}/test_predictions")
     preds = spark.read.parquet(f"{out}/test_predictions")
-    metrics = eval_ops.regression_metrics(preds).persist()
+    metrics = materialize(eval_ops.regression_metrics(preds))
     export_model_metrics(
         metrics.select(
             F.lit("Linear Regression").alias("Model"),
@@ -225,11 +217,10 @@ def purchase_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | N
     write_events(model_ops.predict_purchase(model, prepared.test), f"{out}/test_predictions")
     preds = spark.read.parquet(f"{out}/test_predictions")
     auc = eval_ops.roc_auc(preds, F.col("probability")[1]).first()["auc"]
-    report = (
+    report = materialize(
         eval_ops.classification_metrics(preds)
         .withColumn("auc", F.lit(auc).cast("double"))
         .withColumn("test_rows", F.lit(preds.count()).cast("bigint"))
-        .persist()
     )
     export_model_metrics(
         report.select(

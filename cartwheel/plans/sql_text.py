@@ -110,7 +110,7 @@ rules AS (
            [c.b] AS consequent,
            CAST(c.freq_union AS DOUBLE) / (SELECT n FROM n) AS support,
            CAST(c.freq_union AS DOUBLE) / a.freq AS confidence,
-           (CAST(c.freq_union AS DOUBLE) / a.freq) / (CAST(s.freq AS DOUBLE) / (SELECT n FROM n)) AS lift
+           (CAST(c.freq_union AS DOUBLE) * (SELECT n FROM n)) / (CAST(a.freq AS DOUBLE) * s.freq) AS lift
     FROM candidates c
     JOIN itemsets a ON a.items = list_filter(c.whole, lambda x: x <> c.b)
     JOIN itemsets s ON s.items = [c.b]

@@ -17,6 +17,10 @@ from cartwheel.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHE
 CSV_NULL = "\\N"
 
 
+#: Quotes within a field are doubled, and white space at its edges belongs to it.
+STANDARD_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table `name` in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -41,14 +45,11 @@ def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     as incomplete rows.
     """
     if fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
+        # Columns go by name; a file whose header differs from the first one's is an error.
+        files = spark.read.options(header=True, enforceSchema=False, multiLine=True, **STANDARD_CSV)
+        header = files.csv(path).columns
         _check_columns(header, RAW_COLUMNS, path)
-        return (
-            spark.read.schema(RAW_SCHEMA)
-            .option("header", True)
-            .option("enforceSchema", False)
-            .csv(path)
-        )
+        return files.schema(", ".join(f"`{c}` string" for c in header)).csv(path).select(*RAW_COLUMNS)
     found = spark.read.parquet(path).columns
     _check_columns(found, RAW_COLUMNS, path)
     return spark.read.schema(RAW_SCHEMA).parquet(path)
@@ -65,8 +66,7 @@ def read_clean_events(spark: SparkSession, path: str, fmt: str = "parquet") -> D
             spark.read.schema(CLEAN_SCHEMA)
             .option("header", True)
             .option("nullValue", CSV_NULL)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
+            .options(**STANDARD_CSV, multiLine=True)
             .csv(path)
         )
     return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
@@ -95,8 +95,7 @@ def write_events(
         (
             writer.option("header", True)
             .option("nullValue", CSV_NULL)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
+            .options(**STANDARD_CSV, multiLine=True)
             .csv(path)
         )
     else:

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import ITEMSET_SEPARATOR, RULE_ITEM_SEPARATOR, format_items
+from cartwheel.sources.events import STANDARD_CSV
 
 REGRESSION_HEADER = ["Model", "RMSE", "MAE", "R2"]
 CLASSIFICATION_HEADER = ["Model", "Accuracy", "Precision", "Recall", "F1", "AUC-ROC"]
 
 
 def _write_csv(df: DataFrame, path: str) -> None:
-    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
+    df.repartition(1).write.mode("overwrite").options(header=True, **STANDARD_CSV).csv(path)
 
 
 def export_model_metrics(metrics: DataFrame, path: str, header: list[str]) -> None:

@@ -11,7 +11,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -46,3 +46,13 @@ def stable_folder(spark: SparkSession, job: str, *identity: str) -> str:
     """
     digest = hashlib.sha256("\x1f".join(identity).encode("utf-8")).hexdigest()[:16]
     return f"{work_root(spark)}/cartwheel/{job}/{digest}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """`df` computed once and kept in the shared checkpoint folder, for steps that read it more than once.
+
+    Unlike a cached table it is known only to its caller: a later query over the
+    same files reads those files, so it sees it when they have changed.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint()

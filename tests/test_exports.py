@@ -57,3 +57,42 @@ def test_model_jobs_write_results_and_predictions(spark, scratch_dir):
     preds = spark.read.parquet(os.path.join(out, "test_predictions"))
     assert "probability" in preds.columns and preds.count() == report.test_rows
     assert report.recall == pytest.approx(report.accuracy, rel=1e-12)
+
+
+def test_result_files_and_clean_table_survive_awkward_names(spark, scratch_dir):
+    import csv
+    from pathlib import Path
+
+    from cartwheel.schemas import CLEAN_SCHEMA
+    from cartwheel.sources.events import read_clean_events, write_events
+    from cartwheel.sources.exports import export_itemsets
+
+    names = ['12" tv\t', ' the "best", ltd', "back\\slash", "two\nlines"]  # made up to need quoting
+    itemsets = spark.createDataFrame([([n], 1, 0.5, 1) for n in names], "items array<string>, freq long, support double, itemset_size int")
+    export_itemsets(itemsets, f"{scratch_dir}/itemsets")
+    with next(Path(scratch_dir, "itemsets").glob("*.csv")).open(newline="") as f:
+        assert sorted(row["items_str"] for row in csv.DictReader(f)) == sorted(names)
+
+    blank = dict.fromkeys(CLEAN_SCHEMA.names)
+    events = spark.createDataFrame([blank | {"brand": n, "product_name": ""} for n in names], CLEAN_SCHEMA)
+    write_events(events, f"{scratch_dir}/clean", fmt="csv", single_file=True)
+    back = read_clean_events(spark, f"{scratch_dir}/clean", fmt="csv")
+    assert sorted(back.collect(), key=str) == sorted(events.collect(), key=str)
+
+
+def test_queries_see_replaced_files(spark, scratch_dir):
+    """A query run again after its files were replaced from outside Spark reads the new ones."""
+    import pandas as pd
+
+    from cartwheel.plans import evaluation
+
+    def write(rows: int) -> None:
+        p = [k / rows for k in range(rows)]
+        table = {"pred_id": range(rows), "label": [float(k % 2) for k in range(rows)], "prediction": [float(x > 0.5) for x in p]}
+        pd.DataFrame(table | {"rawPrediction": [[-x, x] for x in p], "probability": [[1 - x, x] for x in p]}).to_parquet(f"{scratch_dir}/purchase_scores.parquet")
+
+    write(10)
+    first = evaluation.roc_curve(spark, scratch_dir).count()
+    write(50)
+    spark.catalog.refreshByPath(scratch_dir)
+    assert evaluation.roc_curve(spark, scratch_dir).count() > first

@@ -39,9 +39,7 @@ def test_roc_windows_run_per_score_range(spark):
     from cartwheel.operators import evaluation
     from cartwheel.plans.common import purchase_scores
 
-    for df in (
-        evaluation.roc_auc(purchase_scores(spark, data_dir("sf0.001")), F.col("probability")[1]),
-        evaluation.roc_curve(purchase_scores(spark, data_dir("sf0.001")), F.col("probability")[1]),
-    ):
-        windows = [line for line in plan_text(df).splitlines() if "Window [" in line]
-        assert windows and all("_range" in line for line in windows)
+    # The area and the curve both read these ranked scores, after they are written once.
+    ranked = evaluation._ranked_scores(purchase_scores(spark, data_dir("sf0.001")), F.col("probability")[1], "label")
+    windows = [line for line in plan_text(ranked).splitlines() if "Window [" in line]
+    assert windows and all("_range" in line for line in windows)
