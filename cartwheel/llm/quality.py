@@ -65,6 +65,7 @@ def _votes_and_features(column: pa.Array, bits: int) -> Iterator[tuple[int, np.n
 
     Features are the distinct hashes of word beginnings of four to six bytes
     and of word ends, and one for the share of words that repeat the last one.
+    With 0 bits there are none, only votes.
     """
     insults = np.sort(_word_hash(INSULTS))
     for row, data, offsets in text_chunks(column):
@@ -84,14 +85,16 @@ def _votes_and_features(column: pa.Array, bits: int) -> Iterator[tuple[int, np.n
         plain = span_hashes(data, starts, bare, LOWER_VALUES)
         insulting = per_doc(insults[np.searchsorted(insults, plain) % len(insults)] == plain, first)
 
-        parts = [mix(span_hashes(data, starts, np.minimum(starts + n, bare), LOWER_VALUES) + np.uint64(n)) for n in (4, 5, 6)]
-        parts.append(mix(span_hashes(data, np.maximum(starts, ends - 2), ends, EXACT_VALUES)))
-        level = np.minimum((repeats * 10).astype(np.uint64), np.uint64(5))
-        parts.append(mix(level + np.uint64(977)))
-        owner = np.concatenate([*[docs] * 4, np.arange(len(count))])
-        keys = np.unique(owner.astype(np.int64) << bits | (np.concatenate(parts) >> np.uint64(64 - bits)).astype(np.int64))
-        features = (keys & ((1 << bits) - 1)).astype(np.int32)
-        first_feature = np.searchsorted(keys >> bits, np.arange(len(count) + 1))
+        features, first_feature = np.empty(0, np.int32), np.zeros(len(count) + 1, np.int64)
+        if bits:
+            parts = [mix(span_hashes(data, starts, np.minimum(starts + n, bare), LOWER_VALUES) + np.uint64(n)) for n in (4, 5, 6)]
+            parts.append(mix(span_hashes(data, np.maximum(starts, ends - 2), ends, EXACT_VALUES)))
+            level = np.minimum((repeats * 10).astype(np.uint64), np.uint64(5))
+            parts.append(mix(level + np.uint64(977)))
+            owner = np.concatenate([*[docs] * 4, np.arange(len(count))])
+            keys = np.unique(owner.astype(np.int64) << bits | (np.concatenate(parts) >> np.uint64(64 - bits)).astype(np.int64))
+            features = (keys & ((1 << bits) - 1)).astype(np.int32)
+            first_feature = np.searchsorted(keys >> bits, np.arange(len(count) + 1))
 
         distinct = np.bincount(np.unique(docs.astype(np.uint64) << np.uint64(44) | words >> np.uint64(20)) >> np.uint64(44), minlength=len(count)) if len(words) else count
         letters = np.maximum(upper + lower, 1)
@@ -202,7 +205,7 @@ def fit_scorers(docs: DataFrame, reviews: DataFrame, settings: ClassifierSetting
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, own, _, _ in _votes_and_features(batch.column(1), bits):
+            for row, own, _, _ in _votes_and_features(batch.column(1), 0):
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(own)), *(pa.array(own[:, k].astype(np.int32)) for k in range(len(votes)))], ["doc_id", *votes])
 
     every = [*votes, "reviewed_bad", "reviewed_toxic"]
