@@ -5,7 +5,8 @@ over the benchmark's words, are reduced by a randomised SVD whose products
 Spark sums over all documents. Stretches of documents are compared with
 stretches of items by cosine in that space. What comes close is checked word by
 word: the longest common subsequence must hold most of the item, or a good part
-of it together with its answer, the last sentence.
+of it together with its answer, the last sentence. All steps read the documents
+as numbers of benchmark words, written once.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.shingles import LOWER_VALUES, span_hashes, text_chunks, word_spans
+from cartwheel.sources.workspace import run_folder
 
 
 @dataclass(frozen=True)
@@ -42,6 +44,8 @@ class LeakSettings:
 
 #: Words between the stretches of a document that are compared; words of the shortest item searched for.
 _STEP, _SHORTEST = 8, 4
+#: Words handled at a time; a longer document is handled alone.
+_CHUNK_WORDS = 1 << 18
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[list(b".,;:!?\"'()[]{}*#%&$|-_")] = True
 
@@ -81,6 +85,7 @@ class _Items:
         for i, own in hashes.items():
             if len(own) >= _SHORTEST:
                 self.ids.append(ids[i])
+                own = self.number(own)
                 self.words.append(own)
                 sentences = [s for s in texts[i].replace("\n", ".").split(".") if s.strip()]
                 self.answers.append(own[-max(1, len(sentences[-1].split())) :] if sentences else own[-1:])
@@ -95,8 +100,38 @@ class _Items:
         return np.where(self.vocabulary[at] == words, at, -1)
 
 
-def _corpus_sum(texts: DataFrame, rows: int, columns: int, add: Callable[[np.ndarray, np.ndarray, np.ndarray], None]) -> np.ndarray:
-    """The sum over all documents of what `add(total, words, first)` adds to a (rows, columns) array.
+def _write_numbers(docs: DataFrame, items: _Items, path: str) -> DataFrame:
+    """(doc_id, words): each document's words as benchmark word numbers of four bytes, written to `path` and read back."""
+    known = docs.sparkSession.sparkContext.broadcast(items)
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_chunks(batch.column(1)):
+                words, first = _words(data, offsets)
+                own = known.value.number(words).astype(np.int32)
+                column = pa.Array.from_buffers(pa.large_binary(), len(first) - 1, [None, pa.py_buffer(first.astype(np.int64) * 4), pa.py_buffer(own)])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(column)), column.cast(pa.binary())], ["doc_id", "words"])
+
+    docs.mapInArrow(number, "doc_id long, words binary").write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _number_chunks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, word numbers, each document's first word) for runs of rows of about _CHUNK_WORDS."""
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if len(column) else np.zeros(1, np.int64)
+    row = 0
+    while row < len(column):
+        stop = max(row + 1, int(np.searchsorted(offsets, offsets[row] + 4 * _CHUNK_WORDS, "right")) - 1)
+        size = int(offsets[stop] - offsets[row])
+        numbers = np.frombuffer(data, np.int32, size // 4, int(offsets[row])) if size else np.empty(0, np.int32)
+        yield row, numbers, (offsets[row : stop + 1] - offsets[row]) // 4
+        row = stop
+
+
+def _corpus_sum(numbered: DataFrame, rows: int, columns: int, add: Callable[[np.ndarray, np.ndarray, np.ndarray], None]) -> np.ndarray:
+    """The sum over all documents of what `add(total, number, first)` adds to a (rows, columns) array.
 
     Each task adds up its own documents; Spark then sums blocks of rows. Only
     the final array, whose size the benchmark sets, comes to the driver.
@@ -106,8 +141,8 @@ def _corpus_sum(texts: DataFrame, rows: int, columns: int, add: Callable[[np.nda
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((rows, columns))
         for batch in batches:
-            for _, data, offsets in text_chunks(batch.column(0)):
-                add(total, *_words(data, offsets))
+            for _, number, first in _number_chunks(batch.column(0)):
+                add(total, number, first)
         for k in range(0, rows, block):
             yield pa.RecordBatch.from_arrays([pa.array([k], pa.int64()), pa.array([total[k : k + block].astype(np.float32).tobytes()])], ["row", "part"])
 
@@ -117,13 +152,13 @@ def _corpus_sum(texts: DataFrame, rows: int, columns: int, add: Callable[[np.nda
 
     schema = "row long, part binary"
     out = np.zeros((rows, columns))
-    for row in texts.mapInArrow(partial, schema).groupBy("row").applyInArrow(merge, schema).collect():
+    for row in numbered.select("words").mapInArrow(partial, schema).groupBy("row").applyInArrow(merge, schema).collect():
         part = np.frombuffer(row["part"]).reshape(-1, columns)
         out[row["row"] : row["row"] + len(part)] = part
     return out
 
 
-def _latent_words(texts: DataFrame, items: _Items, settings: LeakSettings) -> np.ndarray:
+def _latent_words(numbered: DataFrame, items: _Items, settings: LeakSettings) -> np.ndarray:
     """A latent vector for every benchmark word, weighted by its inverse document frequency."""
     n = len(items.vocabulary)
 
@@ -134,25 +169,23 @@ def _latent_words(texts: DataFrame, items: _Items, settings: LeakSettings) -> np
         per = -(-lengths // settings.passage)
         return np.repeat(np.cumsum(per) - per, lengths) + place // settings.passage
 
-    def count_words(total: np.ndarray, words: np.ndarray, first: np.ndarray) -> None:
-        number = items.number(words)
-        total[n, 0] += len(words)
+    def count_words(total: np.ndarray, number: np.ndarray, first: np.ndarray) -> None:
+        total[n, 0] += len(number)
         total[:n, 0] += np.bincount(number[number >= 0], minlength=n)
 
-    counts = _corpus_sum(texts, n + 1, 1, count_words)[:, 0]
+    counts = _corpus_sum(numbered, n + 1, 1, count_words)[:, 0]
     # A word hardly occurs twice in a passage, so its count stands for its passages.
     idf = np.log1p(counts[n] / settings.passage / (counts[:n] + 1))
     k = min(settings.dimensions, n)
     probe = np.random.default_rng(7).standard_normal((n, k))
     weighted = (probe * idf[:, None]).astype(np.float32)
 
-    def multiply(total: np.ndarray, words: np.ndarray, first: np.ndarray) -> None:
+    def multiply(total: np.ndarray, number: np.ndarray, first: np.ndarray) -> None:
         """total += A'A probe, for the passages-by-words matrix A with rows of length 1."""
-        number = items.number(words)
         known = np.flatnonzero(number >= 0)
         if len(known) == 0:
             return
-        own, number = passages(first, len(words))[known], number[known]
+        own, number = passages(first, len(number))[known], number[known]
         starts = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
         sizes = np.diff(np.append(starts, len(own)))
         scale = 1 / np.add.reduceat(idf[number] ** 2, starts)
@@ -162,7 +195,7 @@ def _latent_words(texts: DataFrame, items: _Items, settings: LeakSettings) -> np
         groups = np.flatnonzero(np.concatenate([[True], number[1:] != number[:-1]]))
         total[number[groups]] += np.add.reduceat(product[order], groups) * idf[number[groups], None]
 
-    sketch = _corpus_sum(texts, n, k, multiply)
+    sketch = _corpus_sum(numbered, n, k, multiply)
     # Randomised SVD from one product with the passages: A'A is near sketch (probe' sketch)^-1 sketch'.
     basis, triangle = np.linalg.qr(sketch)
     inner = triangle @ np.linalg.pinv(probe.T @ sketch, hermitian=False) @ triangle.T
@@ -189,11 +222,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     items = _Items([r[0] for r in rows], [r[1] for r in rows])
     if not items.ids:
         return docs.sparkSession.createDataFrame([], schema)
-    latent = _latent_words(docs.select(F.col(text_col).alias("text")), items, settings)
+    path = run_folder(docs.sparkSession, "benchmark-leaks")
+    numbered = _write_numbers(docs.select(F.col(id_col).cast("long"), text_col), items, path)
+    latent = _latent_words(numbered, items, settings)
     width = items.width
-    numbers = [items.number(w) for w in items.words]
-    stretches = [(i, k) for i, w in enumerate(numbers) for k in range(len(w) - width + 1)]
-    patterns = np.stack([numbers[i][k : k + width] for i, k in stretches])
+    stretches = [(i, k) for i, w in enumerate(items.words) for k in range(len(w) - width + 1)]
+    patterns = np.stack([items.words[i][k : k + width] for i, k in stretches])
     targets = _unit(latent[patterns].sum(1)).T.copy()
     known = docs.sparkSession.sparkContext.broadcast((items, latent, np.array(stretches), patterns, targets))
 
@@ -219,14 +253,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         items, latent, stretches, patterns, targets = known.value
         for batch in batches:
             out = []
-            for row, data, offsets in text_chunks(batch.column(1)):
-                words, first = _words(data, offsets)
-                number = items.number(words)
+            for row, number, first in _number_chunks(batch.column(1)):
                 inside = np.concatenate([[0], np.cumsum(number >= 0)])
                 # A stretch can only match when most of its words occur in the benchmark.
-                start = np.arange(0, max(0, len(words) - width + 1), items.step)
+                start = np.arange(0, max(0, len(number) - width + 1), items.step)
                 doc = np.searchsorted(first, start, "right") - 1
-                
                 ready = (start + width <= first[doc + 1]) & (inside[start + width] - inside[start] >= settings.share * width)
                 start, doc = start[ready], doc[ready]
                 for k in range(0, len(start), 4096):
@@ -240,13 +271,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                     i, j = (x[same.sum(1) > width // 3] for x in (i, j))
                     for d in np.unique(doc[k + i]):
                         mine = doc[k + i] == d
-                        text = words[first[d] : first[d + 1]]
+                        text = number[first[d] : first[d + 1]]
                         for item, score in check(text, at[i[mine]] - first[d], j[mine], items, stretches).items():
                             out.append((row + int(d), items.ids[item], *score))
             at, *columns = zip(*out, strict=True) if out else ((), (), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int64())), *map(pa.array, columns, (pa.int64(), pa.float64(), pa.float64()))], ["doc_id", "item_id", "share", "answer_share"])
 
-    found = docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(search, schema)
+    found = numbered.mapInArrow(search, schema)
     return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.max("answer_share").alias("answer_share"))
 
 
