@@ -1,11 +1,9 @@
 """Ridge regression of price and logistic regression of purchase against cart.
 
-Both are MLlib estimators on the scaled feature vectors. Ridge uses the
-normal-equation solver (one distributed pass builds the Gram matrix, the
-driver solves a features x features system); logistic regression runs L-BFGS,
-one distributed gradient aggregation per iteration. MLlib standardizes
-internally and penalizes standardized coefficients, so with regParam 0.1:
-ridge minimizes (1/2n) sum (y - b - w.x)^2 + (L/2) sum (s_j w_j)^2 with
+Ridge is solved exactly from grouped sums, at every number of brands. Logistic
+regression is MLlib's L-BFGS on the scaled feature vectors, one distributed
+gradient aggregation per iteration. Both penalize standardized coefficients, so
+with a penalty of 0.1: ridge minimizes (1/2n) sum (y - b - w.x)^2 + (L/2) sum (s_j w_j)^2 with
 L = 0.1 / stddev_pop(y), and logistic regression minimizes mean log-loss +
 (0.1/2) sum w_j^2 (the slots already have unit sample deviation). Slots with
 zero deviation get coefficient 0, and intercepts are not penalized.
@@ -15,22 +13,15 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.operators.ridge import RidgeModel, fit_ridge
 
-def fit_price_model(
-    train: DataFrame, reg_param: float = 0.1, elastic_net: float = 0.0, max_iter: int = 20
-) -> LinearRegressionModel:
-    """Ridge regression of `label` on `features`, with intercept."""
-    return LinearRegression(
-        featuresCol="features",
-        labelCol="label",
-        regParam=reg_param,
-        elasticNetParam=elastic_net,
-        maxIter=max_iter,
-    ).fit(train)
+
+def fit_price_model(train: DataFrame, reg_param: float = 0.1) -> RidgeModel:
+    """Ridge regression of `label` on brand, category, hour, day and month, with intercept."""
+    return fit_ridge(train, "brand_idx", "category_idx", ["hour", "day", "month"], reg_param)
 
 
 def fit_purchase_model(
@@ -71,7 +62,7 @@ def coefficient_table(spark: SparkSession, model, slot_names: list[str]) -> Data
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def predict_price(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
+def predict_price(model: RidgeModel, rows: DataFrame) -> DataFrame:
     """label, prediction."""
     return model.transform(rows).select("label", "prediction")
 

@@ -21,17 +21,19 @@ _RANGE = "_range"
 
 
 def running_totals(
-    df: DataFrame, key: str, values: list[str], ranges: int = 64, prefix: str = "cum_"
+    df: DataFrame, key: str, values: list[str], ranges: int | None = None, prefix: str = "cum_"
 ) -> DataFrame:
     """Add `cum_<v>` = sum of v over all rows whose key is <= this row's key.
 
     `df` must hold one row per distinct key (aggregate first). NaN keys sort
-    last, as in Spark's ordering. `df` is materialized: it is read once for the
+    last, as in Spark's ordering. There are as many ranges as shuffle partitions
+    unless `ranges` is given. `df` is materialized: it is read once for the
     range boundaries and once for the sums.
     """
     df = materialize(df)
+    ranges = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probs = [i / ranges for i in range(1, ranges)]
-    bounds_row = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10000).alias("b")).first()
+    bounds_row = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, max(10_000, 10 * ranges)).alias("b")).first()
     bounds = sorted(
         {b for b in (bounds_row["b"] or []) if b is not None and not math.isnan(b) and not math.isinf(b)}
     )

@@ -108,7 +108,7 @@ def purchase_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _price_fit(spark: SparkSession, data_dir: str):
     prepared = prepare_price(clean_log(spark, data_dir))
-    return prepared, model_ops.fit_price_model(prepared.train, REG_PARAM, 0.0, JOB_MAX_ITER)
+    return prepared, model_ops.fit_price_model(prepared.train, REG_PARAM)
 
 
 def _purchase_fit(spark: SparkSession, data_dir: str, max_iter: int, tol: float):
@@ -165,11 +165,9 @@ def predict_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ops.predict_purchase(model, prepared.test)
 
 
-def _settled(spark: SparkSession, report: DataFrame, prepared: Prepared) -> DataFrame:
-    """The one-row report as plain values, after which the job's cached rows are released."""
-    rows = report.collect()
-    result = spark.createDataFrame(rows, report.schema)
-    return result
+def _settled(spark: SparkSession, report: DataFrame) -> DataFrame:
+    """The one-row report as plain values."""
+    return spark.createDataFrame(report.collect(), report.schema)
 
 
 def price_regression_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -202,7 +200,7 @@ def price_regression_job(spark: SparkSession, data_dir: str, out_dir: str | None
         "mae",
         "r2",
     )
-    return _settled(spark, report, prepared)
+    return _settled(spark, report)
 
 
 def purchase_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -244,7 +242,7 @@ def purchase_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | N
         "f1",
         "auc",
     )
-    return _settled(spark, final, prepared)
+    return _settled(spark, final)
 
 
 # Equivalent DuckDB SQL: what each query above returns, stated as SQL over the same tables.

@@ -7,6 +7,7 @@ brand, category and hour; purchase against cart depends on price and brand.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ def train_matrix(prepared):
 
 def test_ridge_matches_normal_equations(spark):
     prepared = plans.prepare_price(planted_events(spark))
-    model = model_ops.fit_price_model(prepared.train, 0.1, 0.0, 20)
+    model = model_ops.fit_price_model(prepared.train, 0.1)
     x, y = train_matrix(prepared)
     n = len(y)
     s = x.std(axis=0)
@@ -90,6 +91,32 @@ def test_ridge_matches_normal_equations(spark):
     assert test_metrics.r2 > 0.9
 
 
+def test_ridge_is_exact_with_thousands_of_brands(spark):
+    """Most rows of a brand fall in one category, which iterative solvers find hard."""
+    rng = np.random.default_rng(5)
+    n, brands = 30_000, 5_000
+    b = np.concatenate([np.arange(brands), rng.integers(0, brands, n - brands)])
+    c = np.where(rng.random(n) < 0.95, b % 6, rng.integers(0, 6, n))
+    z = np.column_stack([rng.integers(0, 24, n), rng.integers(1, 8, n), rng.integers(9, 12, n)]).astype(float)
+    y = 100 + 30 * rng.normal(size=brands)[b] + 20.0 * c + z[:, 0] + rng.normal(0, 5, n)
+    rows = pd.DataFrame({"brand_idx": b.astype(float), "category_idx": c.astype(float), "hour": z[:, 0], "day": z[:, 1], "month": z[:, 2], "label": y})
+    model = model_ops.fit_price_model(spark.createDataFrame(rows))
+    # At the minimum the gradient is zero.
+    slots = [(b == v).astype(float) for v in range(0, brands, 50)] + [(c == v).astype(float) for v in range(6)] + list(z.T)
+    places = [*range(0, brands, 50), *range(brands, brands + 9)]
+    deviation = np.concatenate([indicator_deviation(b), indicator_deviation(c), z.std(axis=0)])
+    w = model.coefficients.toArray() / deviation * np.sqrt((n - 1) / n)
+    error = y - model.intercept - w[b] - w[brands + c] - z @ w[-3:]
+    assert abs(error.mean()) < 1e-9
+    for slot, place in zip(slots, places):
+        assert slot @ error / n == pytest.approx(0.1 / y.std() * deviation[place] ** 2 * w[place], rel=1e-6, abs=1e-9)
+
+
+def indicator_deviation(values):
+    share = np.bincount(values) / len(values)
+    return np.sqrt(share * (1 - share))
+
+
 def newton_logistic(x, y, reg, iters=50):
     live = x.std(axis=0) > 0
     z = np.hstack([np.ones((len(y), 1)), x[:, live]])
