@@ -21,17 +21,19 @@ def build_baskets(
     session: str = "user_session",
     min_size: int = 2,
     also_required: list[str] | None = None,
+    by: list[str] | None = None,
 ) -> DataFrame:
     """One row per session: session, items (sorted distinct items), keeping sets of min_size or more.
 
     `event` keeps rows whose event_type is exactly that text (None keeps all
     types). Rows null in the session, the item or any `also_required` column
-    are left out. Items compare as exact, case-sensitive text.
+    are left out. With `by` (year and month, say) a session has one basket for
+    each value of those columns, which are kept. Items compare as exact, case-sensitive text.
     """
     rows = filter_events(events, include=event) if event is not None else events
-    rows = rows.filter(complete([session, item, *(also_required or [])]))
+    rows = rows.filter(complete([session, item, *(also_required or []), *(by or [])]))
     return (
-        rows.groupBy(session)
+        rows.groupBy(*(by or []), session)
         .agg(F.sort_array(F.collect_set(F.col(item))).alias("items"))
         .filter(F.size("items") >= F.lit(min_size))
     )

@@ -13,7 +13,9 @@ from pyspark.sql import types as T
 
 from cartwheel.operators.joins import broadcast_if_small
 from cartwheel.operators.ranking import top_k
+from cartwheel.operators.running import running_totals
 from cartwheel.operators.sampling import sample_rows
+from cartwheel.sources.workspace import materialize
 
 HISTOGRAM_SCHEMA = T.StructType(
     [
@@ -79,31 +81,42 @@ def box_stats(df: DataFrame, value: str = "price", by: str = "category", whisker
 
     Quartiles sit at positions (n - 1)p of the sorted values. Whiskers are the
     furthest values within `whisker` interquartile ranges of the box; values
-    beyond them are outliers. Two passes: exact quartiles per group (values
-    merge map-side as value -> count maps), then the fences are broadcast
-    back, once their row count is checked, for one conditional aggregation.
+    beyond them are outliers. Rows are counted per group and value first, and
+    the running counts that give the quartiles are taken range by range, so no
+    task holds all values of a group.
     """
     valid = df.select(by, value).filter(F.col(by).isNotNull() & _valid_number(F.col(value)))
-    quart = valid.groupBy(by).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
+    counts = valid.groupBy(by, value).agg(F.count(F.lit(1)).alias("_count"))
+    ranked = materialize(running_totals(counts, value, ["_count"], by=[by]))
+    sizes = broadcast_if_small(ranked.groupBy(by).agg(F.sum("_count").cast("bigint").alias("rows")))
+    v, upto = F.col(value), F.col("cum__count")
+
+    def at(place: Column) -> Column:
+        """The value at a place, from 0, of the group's sorted rows."""
+        return F.max(F.when((upto - F.col("_count") <= place) & (place < upto), v))
+
+    places = {name: (F.col("rows") - 1) * F.lit(p) for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))}
+    ends = ranked.join(sizes, by).groupBy(by, "rows").agg(
+        *[at(F.floor(x)).alias(f"_{name}_low") for name, x in places.items()],
+        *[at(F.ceil(x)).alias(f"_{name}_high") for name, x in places.items()],
     )
-    iqr = F.col("q")[2] - F.col("q")[0]
-    fences = quart.select(
+    quartiles = ends.select(
         by,
         "rows",
-        F.col("q")[0].alias("q1"),
-        F.col("q")[1].alias("median"),
-        F.col("q")[2].alias("q3"),
-        (F.col("q")[0] - F.lit(whisker) * iqr).alias("_low_fence"),
-        (F.col("q")[2] + F.lit(whisker) * iqr).alias("_high_fence"),
+        *[
+            (F.col(f"_{name}_low") + (x - F.floor(x)) * (F.col(f"_{name}_high") - F.col(f"_{name}_low"))).alias(name)
+            for name, x in places.items()
+        ],
+    )
+    reach = F.lit(whisker) * (F.col("q3") - F.col("q1"))
+    fences = broadcast_if_small(
+        quartiles.withColumns({"_low_fence": F.col("q1") - reach, "_high_fence": F.col("q3") + reach})
     )
-    fences = broadcast_if_small(fences)
-    v = F.col(value)
-    inner = valid.join(fences.select(by, "_low_fence", "_high_fence"), by).groupBy(by).agg(
+    outside = (v < F.col("_low_fence")) | (v > F.col("_high_fence"))
+    inner = ranked.join(fences.select(by, "_low_fence", "_high_fence"), by).groupBy(by).agg(
         F.min(F.when(v >= F.col("_low_fence"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("_high_fence"), v)).alias("whisker_high"),
-        F.count_if((v < F.col("_low_fence")) | (v > F.col("_high_fence"))).cast("bigint").alias("outliers"),
+        F.sum(F.when(outside, F.col("_count")).otherwise(F.lit(0))).cast("bigint").alias("outliers"),
     )
     return fences.join(inner, by).select(by, "rows", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 

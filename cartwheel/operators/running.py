@@ -21,11 +21,13 @@ _RANGE = "_range"
 
 
 def running_totals(
-    df: DataFrame, key: str, values: list[str], ranges: int | None = None, prefix: str = "cum_"
+    df: DataFrame, key: str, values: list[str], ranges: int | None = None, prefix: str = "cum_", by: list[str] | None = None
 ) -> DataFrame:
     """Add `cum_<v>` = sum of v over all rows whose key is <= this row's key.
 
-    `df` must hold one row per distinct key (aggregate first). NaN keys sort
+    With `by`, totals run within each group of those columns; a large group is
+    still spread over all ranges. `df` must hold one row per distinct key
+    (and group): aggregate first. NaN keys sort
     last, as in Spark's ordering. There are as many ranges as shuffle partitions
     unless `ranges` is given. `df` is materialized: it is read once for the
     range boundaries and once for the sums.
@@ -44,18 +46,21 @@ def running_totals(
         .transform(keyed)
         .drop("_key_double")
     )
-    # One row per range: at most len(splits) rows, so the offsets table has a fixed size bound.
-    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    by = by or []
+    # One row per range and group.
+    before = Window.partitionBy(*by).orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        bucketed.groupBy(_RANGE)
+        bucketed.groupBy(*by, _RANGE)
         .agg(*[F.sum(v).alias(v) for v in values])
         .select(
+            *by,
             _RANGE,
             *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_offset_{v}") for v in values],
         )
     )
-    within = Window.partitionBy(_RANGE).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
-    joined = bucketed.join(F.broadcast(offsets), _RANGE)
+    within = Window.partitionBy(*by, _RANGE).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+    # Without groups the offsets are at most len(splits) rows; else Spark decides by their size.
+    joined = bucketed.join(offsets if by else F.broadcast(offsets), [*by, _RANGE])
     return joined.select(
         *df.columns,
         *[(F.col(f"_offset_{v}") + F.sum(v).over(within)).alias(f"{prefix}{v}") for v in values],

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import cleaning as ops
 from cartwheel.operators.profiling import null_profile
-from cartwheel.plans.common import raw_log
+from cartwheel.plans.common import clean_log, raw_log
 from cartwheel.plans.sql_text import (
     CLEAN_FROM_RAW_SQL,
     RAW_COLUMNS_SQL,
@@ -16,7 +16,7 @@ from cartwheel.plans.sql_text import (
     clean_select_sql,
 )
 from cartwheel.schemas import RAW_COLUMNS
-from cartwheel.sources.events import read_clean_events, write_events
+from cartwheel.sources.events import read_clean_events, table_path, write_events
 from cartwheel.sources.workspace import run_folder
 
 
@@ -40,6 +40,17 @@ def clean_raw_events(
     return read_clean_events(spark, target, fmt=fmt)
 
 
+def clean_events_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Shop and seller events written as one headered CSV file, and the rows read back from it.
+
+    For exchange with tools that read no Parquet; one file means one writing task.
+    """
+    target = out_dir or run_folder(spark, "clean_events_csv")
+    events = clean_log(spark, data_dir).unionByName(read_clean_events(spark, table_path(data_dir, "seller_events")))
+    write_events(events, target, fmt="csv", single_file=True)
+    return read_clean_events(spark, target, fmt="csv")
+
+
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy of every raw row, comparing all nine text columns exactly."""
     return ops.deduplicate(raw_log(spark, data_dir))

@@ -19,7 +19,7 @@ from cartwheel.plans.cleaning import clean_raw_events
 from cartwheel.plans.common import clean_log
 from cartwheel.plans.sql_text import CLEAN_FROM_RAW_SQL, baskets_sql, itemsets_sql, mining_ctes_sql, rules_sql, top_rules_sql
 from cartwheel.sources.exports import export_itemsets, export_rules
-from cartwheel.sources.workspace import run_folder
+from cartwheel.sources.workspace import materialize, run_folder
 
 PRODUCT_SUPPORT, PRODUCT_CONFIDENCE = 0.01, 0.3
 CATEGORY_SUPPORT, CATEGORY_CONFIDENCE = 0.005, 0.2
@@ -178,6 +178,20 @@ def mining_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def basket_rules(
+    spark: SparkSession,
+    data_dir: str,
+    item: str = "product_name",
+    event: str = "purchase",
+    min_size: int = 2,
+    min_support: float = PRODUCT_SUPPORT,
+    min_confidence: float = PRODUCT_CONFIDENCE,
+) -> DataFrame:
+    """Association rules of any item column, event type, basket size and thresholds."""
+    baskets = basket_ops.build_baskets(clean_log(spark, data_dir), item=item, event=event, min_size=min_size)
+    return mining_ops.mine(baskets, min_support, min_confidence).rules
+
+
 def raw_events_top_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """From the raw log to insight: clean, write the clean table, mine, top 20 rules by lift."""
     clean = clean_raw_events(spark, data_dir, out_dir=out_dir)
@@ -293,49 +307,55 @@ RAW_TOP_RULES_SQL = top_rules_sql(
 
 
 def monthly_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product association rules mined separately for each calendar month.
+    """Product association rules mined separately for each month of each year.
 
     Each month's purchase baskets are mined on their own (support 0.01,
     confidence 0.3, N = that month's baskets), so a rule that holds in every
     month can be told from one carried by a single month. Rows with an unknown
-    month are left out. Each month is one distributed mining run; the months
-    themselves are at most twelve values read from the data.
+    year or month are left out. Baskets are built once; each month is then one
+    distributed mining run.
     """
-    clean = clean_log(spark, data_dir)
-    months = sorted(r.month for r in clean.select("month").where(F.col("month").isNotNull()).distinct().collect())
+    baskets = materialize(
+        basket_ops.build_baskets(clean_log(spark, data_dir), item="product_name", event="purchase", by=["year", "month"])
+    )
     parts = []
-    for month in months:
-        monthly = clean.filter(F.col("month") == F.lit(month))
-        rules = mining_ops.mine(product_baskets(monthly), PRODUCT_SUPPORT, PRODUCT_CONFIDENCE).rules
-        parts.append(rules.select(F.lit(month).cast("int").alias("month"), *rules.columns))
+    for year, month in sorted(tuple(r) for r in baskets.select("year", "month").distinct().collect()):
+        monthly = baskets.filter((F.col("year") == year) & (F.col("month") == month))
+        rules = mining_ops.mine(monthly, PRODUCT_SUPPORT, PRODUCT_CONFIDENCE).rules
+        parts.append(rules.select(F.lit(year).cast("int").alias("year"), F.lit(month).cast("int").alias("month"), *rules.columns))
     if not parts:
-        schema = T.StructType([T.StructField("month", T.IntegerType(), True), *mining_ops.RULE_SCHEMA.fields])
-        return spark.createDataFrame([], schema)
+        months = [T.StructField("year", T.IntegerType(), True), T.StructField("month", T.IntegerType(), True)]
+        return spark.createDataFrame([], T.StructType([*months, *mining_ops.RULE_SCHEMA.fields]))
     return reduce(DataFrame.unionByName, parts)
 
 
-MONTHLY_PRODUCT_RULES_SQL = "\nUNION ALL\n".join(
-    f"SELECT {month} AS month, * FROM ("
-    + rules_sql(
-        baskets_sql(f"(SELECT * FROM clean_event_log WHERE month = {month})", "product_name", "purchase"),
-        PRODUCT_SUPPORT,
-        PRODUCT_CONFIDENCE,
+def monthly_product_rules_sql(year: int) -> str:
+    """The monthly rules of one year."""
+    return "\nUNION ALL\n".join(
+        f"SELECT {year} AS year, {month} AS month, * FROM ("
+        + rules_sql(
+            baskets_sql(f"(SELECT * FROM clean_event_log WHERE year = {year} AND month = {month})", "product_name", "purchase"),
+            PRODUCT_SUPPORT,
+            PRODUCT_CONFIDENCE,
+        )
+        + ")"
+        for month in range(1, 13)
     )
-    + ")"
-    for month in range(1, 13)
-)
+
+
+MONTHLY_PRODUCT_RULES_SQL = monthly_product_rules_sql(2025)
 
 
 def rule_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each product rule found in any month: the months it holds in and how its lift varies.
 
-    One row per (antecedent, consequent): months (sorted), month_count, and the
+    One row per (antecedent, consequent): months (sorted, as 2025-09), month_count, and the
     minimum, maximum and mean lift and mean confidence over those months. A
     rule holding in every month with a steady lift is a lasting association.
     """
     monthly = monthly_product_rules(spark, data_dir)
     return monthly.groupBy("antecedent", "consequent").agg(
-        F.sort_array(F.collect_list("month")).alias("months"),
+        F.sort_array(F.collect_list(F.format_string("%04d-%02d", "year", "month"))).alias("months"),
         F.count(F.lit(1)).cast("bigint").alias("month_count"),
         F.min("lift").alias("lift_min"),
         F.max("lift").alias("lift_max"),
@@ -345,7 +365,7 @@ def rule_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RULE_STABILITY_SQL = f"""
-SELECT antecedent, consequent, list_sort(list(month)) AS months, count(*) AS month_count,
+SELECT antecedent, consequent, list_sort(list(printf('%04d-%02d', year, month))) AS months, count(*) AS month_count,
        min(lift) AS lift_min, max(lift) AS lift_max, avg(lift) AS lift_avg, avg(confidence) AS confidence_avg
 FROM ({MONTHLY_PRODUCT_RULES_SQL})
 GROUP BY antecedent, consequent"""

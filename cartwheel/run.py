@@ -19,6 +19,7 @@ spark.checkpoint.dir, which jobs that write intermediate results need.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -30,6 +31,7 @@ JOBS = {
     fn.__name__: fn
     for fn in [
         cleaning.clean_raw_events,
+        cleaning.clean_events_csv_round_trip,
         cleaning.deduplicate_events,
         cleaning.drop_incomplete_rows,
         cleaning.downsample_views,
@@ -64,6 +66,7 @@ JOBS = {
         mining.session_interest_rules,
         mining.mining_counts,
         mining.raw_events_top_rules,
+        mining.basket_rules,
         mining.monthly_product_rules,
         mining.rule_stability,
         models.model_input_rows,
@@ -117,10 +120,22 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--replace", action="store_true", help="replace an existing --output")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--show", type=int, default=0, help="print this many result rows")
+    options = parser.add_argument_group("job options", "each for the jobs that have it, such as basket_rules")
+    options.add_argument("--item", help="column whose values fill the baskets")
+    options.add_argument("--event", help="event type that counts")
+    options.add_argument("--min-size", type=int, help="fewest items of a basket")
+    options.add_argument("--min-support", type=float)
+    options.add_argument("--min-confidence", type=float)
+    options.add_argument("--out-dir", help="folder for the tables that the job itself writes")
     args = parser.parse_args(argv)
+    names = ["item", "event", "min_size", "min_support", "min_confidence", "out_dir"]
+    chosen = {name: getattr(args, name) for name in names if getattr(args, name) is not None}
+    unknown = set(chosen) - set(inspect.signature(JOBS[args.job]).parameters)
+    if unknown:
+        parser.error(f"{args.job} has no option {', '.join(sorted(unknown))}")
 
     spark = SparkSession.builder.appName(f"cartwheel-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.data_dir)
+    result = JOBS[args.job](spark, args.data_dir, **chosen)
     if args.output:
         writer = result.write.mode("overwrite" if args.replace else "errorifexists")
         if args.format == "csv":

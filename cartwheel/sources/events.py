@@ -8,16 +8,14 @@ the scan); headered CSV is supported for exchange with other tools.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
 
-# Null marker of CSV event tables (as Hive and MySQL exports write it); empty text stays "".
-CSV_NULL = "\\N"
-
-
-#: Quotes within a field are doubled, and white space at its edges belongs to it.
+#: Quotes within a field are doubled, and white space at its edges belongs to it. Null is nothing, empty text is "".
 STANDARD_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
@@ -62,11 +60,12 @@ def read_clean_events(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     last; the final projection restores the declared order (and costs nothing).
     """
     if fmt == "csv":
+        # An absent value reads as this marker, which no text equals, and so stays apart from empty text.
+        absent = uuid.uuid4().hex
         return (
             spark.read.schema(CLEAN_SCHEMA)
-            .option("header", True)
-            .option("nullValue", CSV_NULL)
-            .options(**STANDARD_CSV, multiLine=True)
+            .option("nullValue", absent)
+            .options(header=True, enforceSchema=False, multiLine=True, lineSep="\n", **STANDARD_CSV)
             .csv(path)
         )
     return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
@@ -91,12 +90,6 @@ def write_events(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        # Null is written as \N and padding is kept, so empty text and nulls both round-trip.
-        (
-            writer.option("header", True)
-            .option("nullValue", CSV_NULL)
-            .options(**STANDARD_CSV, multiLine=True)
-            .csv(path)
-        )
+        writer.options(header=True, **STANDARD_CSV).csv(path)
     else:
         writer.parquet(path)

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators.cleaning import complete, derive_clean_columns, keep_after_thinning
 from cartwheel.schemas import RAW_COLUMNS, RAW_SCHEMA
-from cartwheel.sources.events import read_clean_events, table_path
+from cartwheel.sources.events import STANDARD_CSV, read_clean_events, table_path
 from cartwheel.sources.workspace import stable_folder
 
 
@@ -55,7 +55,8 @@ def clean_stream(
     """
     reader = spark.readStream.schema(RAW_SCHEMA)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        # A file whose header is not the nine columns in order stops the stream; by position, values would change columns.
+        reader = reader.options(header=True, enforceSchema=False, multiLine=True, **STANDARD_CSV)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     folder = source.rstrip("/")

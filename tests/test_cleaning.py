@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import cleaning
 from cartwheel.operators.baskets import build_baskets
-from cartwheel.schemas import CLEAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA
+from cartwheel.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
+from cartwheel.plans.cleaning import clean_events_csv_round_trip
 from cartwheel.sources.events import read_clean_events, read_raw_events, write_events
 
 # A made-up tracker export: a repeated row, a price that differs only by a trailing zero,
@@ -175,3 +176,20 @@ def test_raw_parquet_reader_checks_columns_and_reads_folders(spark, scratch_dir)
     back = read_raw_events(spark, folder)
     assert back.schema == RAW_SCHEMA
     assert sorted(back.collect(), key=repr) == sorted(raw.collect(), key=repr)
+
+
+def test_clean_csv_round_trip_keeps_every_value(spark, scratch_dir):
+    """Names and texts are made up to hold what CSV files tend to lose."""
+    texts = [None, "", " ", "null", "NaN", "0012", 'the "best", ltd', "\ttabs\t", "two\nlines", "a\r\nb", "c\rd", "back\\slash\\", '\\"', "\\N", "gr\u00fc\u00df \U0001f600", "#x", '"']
+    rows = [(t, "1", t, p, "u", t, t, t, 1, None, 3, 2025) for t in texts for p in (None, float("nan"), 0.1 + 0.2, -0.0, 1e300)]
+    for name in ("clean_event_log", "seller_events"):
+        spark.createDataFrame(rows, CLEAN_SCHEMA).write.parquet(f"{scratch_dir}/{name}.parquet")
+    back = clean_events_csv_round_trip(spark, scratch_dir, out_dir=f"{scratch_dir}/csv")
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, (spark.createDataFrame(rows + rows, CLEAN_SCHEMA).collect())))
+
+
+def test_monthly_baskets_keep_years_apart(spark):
+    events = [("purchase", "s", item, year, 9) for item in "ab" for year in (2025, 2026)] + [("purchase", "s", "c", None, 9)]
+    events = spark.createDataFrame(events, "event_type string, user_session string, product_name string, year int, month int")
+    baskets = build_baskets(events, by=["year", "month"]).collect()
+    assert sorted((r.year, r.month, r.items) for r in baskets) == [(2025, 9, ["a", "b"]), (2026, 9, ["a", "b"])]
