@@ -1,11 +1,10 @@
-"""Removal of passages of several lines that repeat anywhere in a corpus.
-
-Texts are cut into chunks of lines where the content says so: a chunk ends
-after a line when a rolling hash over its hash and that of the line before has
-a certain remainder. Text that is inserted or removed elsewhere moves no other
-border, so a passage falls into the same chunks wherever it stands. Chunks of
-two lines or more that occur again, by hash and then byte by byte, are removed
-except for their first place in the corpus.
+"""Removal of passages that repeat anywhere in a corpus.
+
+Every two neighbouring lines of a text, and every long line alone, are looked
+up by digest among those of all texts. Lines that stand so at an earlier place
+already are removed. A removed passage thus begins and ends where the
+repetition does, whatever surrounds it, and a whole copy leaves nothing. Every
+removed line is still there once, at its first place in the corpus.
 """
 
 from __future__ import annotations
@@ -14,67 +13,64 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def chunk_ends(hashes: Column, lines_per_chunk: int) -> Column:
-    """Number of the last line of every chunk, given the hashes of all lines."""
-    ends = F.filter(
-        F.sequence(F.lit(1), F.size(hashes)),
-        lambda i: (i == F.size(hashes)) | ((i > 1) & (F.pmod(F.xxhash64(F.get(hashes, i - 2), F.get(hashes, i - 1)), F.lit(lines_per_chunk)) == 0)),
-    )
-    return F.when(F.size(hashes) > 0, ends).otherwise(F.array().cast("array<int>"))
+def _places(docs: DataFrame, long_line: int) -> DataFrame:
+    """(digest, id, line, n_lines) of every two neighbouring lines and every line of `long_line` characters; lines count from 1."""
+    lines = F.col("lines")
 
+    def place(text: Column, i: Column, n_lines: int) -> Column:
+        # SHA-256: equal digests are equal bytes.
+        return F.struct(F.unhex(F.sha2(text, 256)).alias("digest"), (i + 1).cast("int").alias("line"), F.lit(n_lines).alias("n_lines"))
 
-def _chunks(docs: DataFrame, lines_per_chunk: int) -> DataFrame:
-    """`docs` with `chunks`: first line (from 1), number of lines and hash of every chunk."""
-    lines = docs.withColumn("lines", F.split("text", "\n"))
-    hashed = lines.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-    ended = hashed.withColumn("ends", chunk_ends(F.col("hashes"), lines_per_chunk))
+    pairs = F.transform(lines, lambda x, i: F.when(i + 1 < F.size(lines), place(F.concat(x, F.lit("\n"), F.get(lines, i + 1)), i, 2)))
+    alone = F.transform(lines, lambda x, i: F.when(F.char_length(x) >= long_line, place(x, i, 1)))
+    split = docs.select("id", F.split("text", "\n").alias("lines"))
+    return split.select("id", F.explode(F.concat(pairs, alone)).alias("p")).where("p IS NOT NULL").select("id", "p.*")
 
-    def chunk(end: Column, i: Column) -> Column:
-        start = F.coalesce(F.get("ends", i - 1), F.lit(0)) + 1
-        own = F.slice("hashes", start, end - start + 1)
-        return F.struct(start.alias("line"), (end - start + 1).alias("n_lines"), F.xxhash64(own).alias("hash"))
 
-    return ended.withColumn("chunks", F.transform("ends", chunk)).drop("hashes", "ends")
+def _runs(gone: Column) -> Column:
+    """(start, stop) of every run of consecutive numbers in a sorted array."""
+    starts = F.filter(gone, lambda x, i: (i == 0) | (F.get(gone, i - 1) != x - 1))
+    stops = F.filter(gone, lambda x, i: (i == F.size(gone) - 1) | (F.get(gone, i + 1) != x + 1))
+    return F.arrays_zip(starts.alias("start"), stops.alias("stop"))
 
 
-def remove_repeated_chunks(docs: DataFrame, lines_per_chunk: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`docs` with repeated multi-line chunks cut from the text column, and `removed_lines`.
+def remove_repeated_chunks(docs: DataFrame, long_line: int = 200, least_chars: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` with repeated passages cut from the text column, and `removed_lines`.
 
-    The place with the smallest id, then the earliest line, keeps its chunk.
+    A passage is two lines or more, or one line of `long_line` characters. One
+    of fewer than `least_chars` characters besides spaces at the ends of its
+    lines is layout, such as blank lines or closing brackets, and stays. The
+    place with the smallest id, then the earliest line, keeps its lines.
     Ids must be unique; a row with a null id is returned as it is, and so is a
     null or empty text. A text of which nothing is left is empty. All other
     columns stay.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    places = (
-        _chunks(texts.where("id IS NOT NULL AND text IS NOT NULL"), lines_per_chunk)
-        .select("id", F.explode(F.filter("chunks", lambda c: c["n_lines"] > 1)).alias("c"))
-        .select("id", "c.*")
-    )
-    repeated = places.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("id", "line")).alias("first")).where("n > 1").select("hash", "first")
-    marked = places.join(repeated, "hash").withColumn("is_first", F.struct("id", "line") == F.col("first"))
-    by_doc = marked.groupBy("id").agg(F.collect_list(F.struct("line", "n_lines", "hash", "is_first")).alias("marks"))
-
-    # The bytes of marked chunks only, compared with those of the first place.
-    found = (
-        texts.join(by_doc, "id")
-        .select("id", F.split("text", "\n").alias("lines"), "marks")
-        .select("id", F.explode(F.transform("marks", lambda m: m.withField("bytes", F.array_join(F.slice("lines", m["line"], m["n_lines"]), "\n")))).alias("m"))
-        .select("id", "m.*")
-    )
-    first = found.where("is_first").select("hash", F.col("bytes").alias("first_bytes"))
-    equal = found.where("NOT is_first").join(first, "hash").where("bytes = first_bytes")
-    cuts = equal.groupBy("id").agg(F.collect_list(F.struct("line", "n_lines")).alias("cuts")).withColumnRenamed("id", "cut_id")
-
-    gone = F.flatten(F.transform("cuts", lambda c: F.sequence(c["line"], c["line"] + c["n_lines"] - 1)))
-    lines = F.split(docs[text_col], "\n")
-    kept = F.array_join(F.filter(lines, lambda x, i: ~F.array_contains("gone", i + 1)), "\n")
-    cut = docs.join(cuts.select("cut_id", gone.alias("gone")), docs[id_col] == F.col("cut_id"), "left")
-    columns = [F.when(F.col("gone").isNull(), docs[c]).otherwise(kept).alias(c) if c == text_col else docs[c] for c in docs.columns]
-    return cut.select(*columns, F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines"))
+    places = _places(texts.where("id IS NOT NULL AND text IS NOT NULL"), long_line)
+    repeated = places.groupBy("digest").agg(F.count("*").alias("n"), F.min(F.struct("id", "line")).alias("first")).where("n > 1").select("digest", "first")
+    later = places.join(repeated, "digest").where(F.struct("id", "line") != F.col("first"))
+    marks = later.groupBy("id").agg(F.collect_list(F.struct("line", "n_lines")).alias("marks"))
+    gone = F.array_sort(F.array_distinct(F.flatten(F.transform("marks", lambda m: F.sequence(m["line"], m["line"] + m["n_lines"] - 1)))))
+    runs = marks.select(F.col("id").alias("cut_id"), gone.alias("gone")).select("cut_id", _runs(F.col("gone")).alias("runs"))
+
+    def is_passage(run: Column) -> Column:
+        own = F.slice("cut_lines", run["start"], run["stop"] - run["start"] + 1)
+        return F.char_length(F.array_join(F.transform(own, F.trim), "")) >= least_chars
+
+    def before(i: Column) -> Column:
+        """The lines between cut number `i` and the one before it."""
+        start = F.coalesce(F.get("cuts", i - 1)["stop"], F.lit(0)) + 1
+        return F.slice("cut_lines", start, F.coalesce(F.get("cuts", i)["start"], F.size("cut_lines") + 1) - start)
+
+    columns = [docs[c] for c in docs.columns]
+    found = docs.join(runs, docs[id_col] == F.col("cut_id"), "left").select(*columns, "runs", F.when(F.col("runs").isNotNull(), F.split(docs[text_col], "\n")).alias("cut_lines"))
+    cut = found.select(*docs.columns, "cut_lines", F.filter("runs", is_passage).alias("cuts"))
+    kept = F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size("cuts")), before)), "\n")
+    removed = F.aggregate("cuts", F.lit(0), lambda n, c: n + c["stop"] - c["start"] + 1)
+    return cut.select(*[F.when(F.size("cuts") > 0, kept).otherwise(F.col(c)).alias(c) if c == text_col else F.col(c) for c in docs.columns], F.coalesce(removed, F.lit(0)).alias("removed_lines"))
 
 
 def deduplicated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`documents` without the multi-line passages that an earlier document, or the same one, holds already."""
+    """`documents` without the passages that an earlier document, or the same one, holds already."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     return remove_repeated_chunks(docs)

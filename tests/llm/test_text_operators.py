@@ -20,6 +20,21 @@ def test_repeated_passage_stays_once(spark):
         assert f"own start {row.doc_id}" in row.text and f"own end {row.doc_id}" in row.text
 
 
+@pytest.mark.parametrize("n_lines", range(1, 7))
+def test_passage_of_few_lines_goes_whole(spark, n_lines):
+    passage = "\n".join(f"{i} " + f"word{i} " * (300 // n_lines // 6) for i in range(n_lines))
+    around = [(f"before {i}\nnear {i}", f"after {i}") for i in range(6)]
+    texts = [(i, f"{a}\n{passage}\n{b}") for i, (a, b) in enumerate(around)]
+    got = line_dedup.remove_repeated_chunks(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.text, r.removed_lines) for r in got] == [(texts[0][1], 0), *((f"{a}\n{b}", n_lines) for a, b in around[1:])]
+
+
+def test_layout_is_no_passage(spark):
+    texts = [(i, f"call {i}\n    }}\n}}\n\n\nnext {i}") for i in range(3)]
+    got = line_dedup.remove_repeated_chunks(spark.createDataFrame(texts, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text) for r in got] == texts
+
+
 def test_line_dedup_keeps_rows_and_columns(odd_docs):
     got = line_dedup.remove_repeated_chunks(odd_docs)
     assert got.columns == [*odd_docs.columns, "removed_lines"]
