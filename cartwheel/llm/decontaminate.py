@@ -34,7 +34,7 @@ class LeakSettings:
         and the least part of the answer.
     """
 
-    dimensions: int = 16
+    dimensions: int = 24
     passage: int = 32
     cosine: float = 0.85
     share: float = 0.75
@@ -43,9 +43,11 @@ class LeakSettings:
 
 
 #: Words between the stretches of a document that are compared; words of the shortest item searched for.
-_STEP, _SHORTEST = 8, 4
+_STEP, _SHORTEST = 4, 4
 #: Words handled at a time; a longer document is handled alone.
 _CHUNK_WORDS = 1 << 18
+#: Pairs of stretches whose words are compared at a time.
+_PAIRS = 1 << 14
 _PUNCTUATION = np.zeros(256, bool)
 _PUNCTUATION[list(b".,;:!?\"'()[]{}*#%&$|-_")] = True
 
@@ -58,6 +60,14 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return span_hashes(data, starts, ends, LOWER_VALUES), first
 
 
+def _shared_words(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each row, how many words of `b` occur in `a`, in any order."""
+    shared = np.zeros(len(a), np.int64)
+    for k in range(b.shape[1]):
+        shared += (a == b[:, k, None]).any(1)
+    return shared
+
+
 def _common_length(a: list[int], b: list[int]) -> int:
     """Length of the longest common subsequence, a bit per word of `a`."""
     where: dict[int, int] = {}
@@ -227,22 +237,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     latent = _latent_words(numbered, items, settings)
     width = items.width
     stretches = [(i, k) for i, w in enumerate(items.words) for k in range(len(w) - width + 1)]
-    patterns = np.stack([items.words[i][k : k + width] for i, k in stretches])
+    patterns = np.stack([items.words[i][k : k + width] for i, k in stretches]).astype(np.int32)
     targets = _unit(latent[patterns].sum(1)).T.copy()
     known = docs.sparkSession.sparkContext.broadcast((items, latent, np.array(stretches), patterns, targets))
 
     def check(words: np.ndarray, places: np.ndarray, found: np.ndarray, items: _Items, stretches: np.ndarray) -> dict[int, tuple[float, float]]:
         """Share of the item and of its answer at the best of the places found for each item."""
         best: dict[int, tuple[float, float]] = {}
-        tried = set()
-        for place, stretch in zip(places.tolist(), stretches[found].tolist(), strict=True):
-            item, offset = stretch
-            own = items.words[item]
-            start = max(0, place - offset - _STEP)
-            if (item, start // _STEP) in tried or best.get(item, (0.0,))[0] == 1.0:
+        item_of, offsets = stretches[found].T
+        begins = places - offsets
+        # Stretches that put the item at about the same place are one try.
+        tries = np.unique(item_of * (len(words) + 1) + np.maximum(0, begins - _STEP) // _STEP, return_index=True)[1]
+        for item, begin in zip(item_of[tries].tolist(), begins[tries].tolist(), strict=True):
+            if best.get(item, (0.0,))[0] == 1.0:
                 continue
-            tried.add((item, start // _STEP))
-            near = words[start : place - offset + len(own) + len(own) // 4 + _STEP].tolist()
+            own = items.words[item]
+            near = words[max(0, begin - _STEP) : begin + len(own) + len(own) // 4 + _STEP].tolist()
             answer = items.answers[item].tolist()
             score = (_common_length(own.tolist(), near) / len(own), _common_length(answer, near) / len(answer))
             if score[0] >= settings.share or (score[0] >= settings.paraphrase and score[1] >= settings.answer and len(answer) >= _SHORTEST):
@@ -267,8 +277,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                         own = number[at + step]
                         vectors += latent[own] * (own >= 0)[:, None]
                     i, j = np.divmod(np.flatnonzero(_unit(vectors) @ targets >= settings.cosine), targets.shape[1])
-                    same = number[at[i, None] + np.arange(width)] == patterns[j]
-                    i, j = (x[same.sum(1) > width // 3] for x in (i, j))
+                    near = [_shared_words(number[at[i[s : s + _PAIRS], None] + np.arange(width)], patterns[j[s : s + _PAIRS]]) > width // 3 for s in range(0, len(i), _PAIRS)]
+                    i, j = (x[np.concatenate([*near, np.empty(0, bool)])] for x in (i, j))
                     for d in np.unique(doc[k + i]):
                         mine = doc[k + i] == d
                         text = number[first[d] : first[d + 1]]

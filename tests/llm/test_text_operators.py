@@ -54,6 +54,23 @@ def test_leaks_copied_and_paraphrased(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(100, 0), (101, 1)}
 
 
+@pytest.mark.parametrize("change", ["insert", "delete", "replace"])
+def test_leaks_with_changed_words(spark, change):
+    rng = random.Random(5)
+    words = [f"word{i}" for i in range(500)]
+    items = [(i, " ".join(rng.choices(words, k=48))) for i in range(20)]
+
+    def changed(text: str) -> str:
+        own = text.split()
+        if change == "insert":
+            return " ".join(w + " added" * (i % 3 == 2) for i, w in enumerate(own))
+        return " ".join(w if i % 6 != 5 else "other" * (change == "replace") for i, w in enumerate(own))
+
+    docs = [(i, f"{' '.join(rng.choices(words, k=50 + i))} {changed(t)} {' '.join(rng.choices(words, k=50))}") for i, t in items]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i, _ in items]
+
+
 def test_no_benchmark_no_leaks(spark, odd_docs):
     assert decontaminate.find_leaks(odd_docs, spark.createDataFrame([(1, None)], "item_id long, text string")).count() == 0
 
