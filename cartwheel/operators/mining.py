@@ -147,6 +147,17 @@ def itemset_size_distribution(itemsets: DataFrame) -> DataFrame:
     return itemsets.groupBy("itemset_size").agg(F.count(F.lit(1)).cast("bigint").alias("itemsets"))
 
 
+def closed_itemsets(itemsets: DataFrame) -> DataFrame:
+    """The itemsets that no larger one makes redundant by being just as frequent.
+
+    If a larger set is as frequent, so is one with a single item more, and that
+    one is frequent too. So each set only marks the sets that lack one of its items.
+    """
+    larger = itemsets.where("itemset_size > 1").select("freq", "items", F.explode("items").alias("item"))
+    redundant = larger.select(F.array_except("items", F.array("item")).alias("items"), "freq").distinct()
+    return itemsets.join(redundant, ["items", "freq"], "left_anti").select(itemsets.columns)
+
+
 def _itemset_order():
     return [F.col("freq").desc(), format_items(F.col("items"), ITEMSET_SEPARATOR).asc()]
 

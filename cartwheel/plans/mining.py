@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 
 from cartwheel.operators import baskets as basket_ops
 from cartwheel.operators import mining as mining_ops
+from cartwheel.operators import recommend as recommend_ops
+from cartwheel.operators.cleaning import filter_events
 from cartwheel.plans.cleaning import clean_raw_events
 from cartwheel.plans.common import clean_log
 from cartwheel.plans.sql_text import CLEAN_FROM_RAW_SQL, baskets_sql, itemsets_sql, mining_ctes_sql, rules_sql, top_rules_sql
@@ -306,6 +308,46 @@ RAW_TOP_RULES_SQL = top_rules_sql(
 )
 
 
+def closed_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequent product itemsets without the redundant ones.
+
+    A shorter report that loses nothing: the frequency of any frequent set is
+    the highest among the closed sets that hold all its items.
+    """
+    return mining_ops.closed_itemsets(mine_products(clean_log(spark, data_dir)).itemsets)
+
+
+CLOSED_ITEMSETS_SQL = f"""
+WITH found AS ({PRODUCT_ITEMSETS_SQL})
+SELECT * FROM found AS s
+WHERE NOT EXISTS (SELECT 1 FROM found AS t WHERE t.freq = s.freq AND t.itemset_size > s.itemset_size AND list_has_all(t.items, s.items))"""
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every session with a cart or purchase, the products that usually go with what it holds.
+
+    The rules are the product association rules of purchase baskets.
+    """
+    clean = clean_log(spark, data_dir)
+    mined = mine_products(clean)
+    return recommend_ops.recommend(filter_events(clean, include=["cart", "purchase"]), mined.rules, mined.itemsets)
+
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH rules AS ({PRODUCT_RULES_SQL}),
+sessions AS (
+    SELECT user_session, list(DISTINCT product_name) AS items FROM clean_event_log
+    WHERE event_type IN ('cart', 'purchase') AND user_session IS NOT NULL AND product_name IS NOT NULL
+    GROUP BY user_session
+),
+best AS (
+    SELECT user_session, consequent[1] AS product_name, max(confidence) AS confidence
+    FROM sessions JOIN rules ON list_has_all(items, antecedent) AND NOT list_contains(items, consequent[1])
+    GROUP BY ALL
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY user_session ORDER BY confidence DESC, product_name) AS INTEGER) AS rank FROM best"""
+
+
 def monthly_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product association rules mined separately for each month of each year.
 

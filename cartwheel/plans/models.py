@@ -86,6 +86,12 @@ def binary_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_ops.binary_labels(feature_ops.model_input(clean_log(spark, data_dir)))
 
 
+def purchase_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows of the purchase model per label: purchases (1.0) and carts (0.0)."""
+    train = purchase_rows(clean_log(spark, data_dir)).filter(F.col("split") == "train")
+    return train.groupBy("label").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-frequency index of brand, category and event_type, with the unseen bucket."""
     train = feature_ops.with_split(clean_log(spark, data_dir)).filter(F.col("split") == "train")
@@ -276,6 +282,11 @@ SELECT '{c}', NULL, 0, CAST(count(DISTINCT {c}) AS INTEGER) FROM train"""
 CATEGORY_INDEXES_SQL = f"WITH train AS ({_TRAIN_ROWS_SQL})\n" + CATEGORY_INDEXES_SQL
 
 
+PURCHASE_CLASS_BALANCE_SQL = f"""
+SELECT CASE WHEN event_type = 'purchase' THEN 1.0 ELSE 0.0 END AS label, count(*) AS rows
+FROM ({_TRAIN_ROWS_SQL}) WHERE event_type IN ('purchase', 'cart') GROUP BY 1"""
+
+
 def training_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC points of the purchase model on its own training rows.
 

@@ -10,7 +10,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cartwheel.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHEMA
 
@@ -19,6 +23,13 @@ from cartwheel.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS, RAW_SCHE
 STANDARD_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+#: Stands in every row of a raw column that the row's file lacks. It sorts after all other text, so a search for it reads no data.
+ABSENT = "\U0010ffff absent column"
+
+#: The raw columns; where a Parquet file lacks one, its rows hold ABSENT there instead of null.
+RAW_SCHEMA_OR_ABSENT = T.StructType([T.StructField(c, T.StringType(), True, {"EXISTS_DEFAULT": f"'{ABSENT}'"}) for c in RAW_COLUMNS])
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of table `name` in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -35,12 +46,17 @@ def _check_columns(found: list[str], required: list[str], source: str) -> None:
         raise ValueError(f"{source} lacks raw columns {missing}; found {found}")
 
 
+def is_absent(columns: list[str]) -> Column:
+    """Whether the row's file lacks one of `columns`."""
+    return reduce(Column.__or__, [F.col(c) == F.lit(ABSENT) for c in columns])
+
+
 def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The raw event log with the declared nine-column text schema.
 
-    The file's own columns are checked first: with a declared schema Spark would
+    The columns of every file are checked first: with a declared schema Spark would
     silently fill a missing column with nulls, which cleaning would then count
-    as incomplete rows.
+    as incomplete rows. For Parquet files this takes a look at their footers.
     """
     if fmt == "csv":
         # Columns go by name; a file whose header differs from the first one's is an error.
@@ -48,8 +64,9 @@ def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
         header = files.csv(path).columns
         _check_columns(header, RAW_COLUMNS, path)
         return files.schema(", ".join(f"`{c}` string" for c in header)).csv(path).select(*RAW_COLUMNS)
-    found = spark.read.parquet(path).columns
-    _check_columns(found, RAW_COLUMNS, path)
+    lacking = spark.read.schema(RAW_SCHEMA_OR_ABSENT).parquet(path).filter(is_absent(RAW_COLUMNS)).select("_metadata.file_path", *RAW_COLUMNS).first()
+    if lacking:
+        _check_columns([c for c in RAW_COLUMNS if lacking[c] != ABSENT], RAW_COLUMNS, lacking["file_path"])
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 

@@ -27,16 +27,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators.cleaning import complete, derive_clean_columns, keep_after_thinning
-from cartwheel.schemas import RAW_COLUMNS, RAW_SCHEMA
-from cartwheel.sources.events import STANDARD_CSV, read_clean_events, table_path
+from cartwheel.schemas import RAW_COLUMNS
+from cartwheel.sources.events import read_clean_events, table_path
 from cartwheel.sources.workspace import stable_folder
-
-
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(hadoop_path).isDirectory()
+from cartwheel.streaming.raw_stream import raw_stream
 
 
 def clean_stream(
@@ -50,20 +44,9 @@ def clean_stream(
 ) -> DataFrame:
     """The streaming clean table over raw files (Parquet, or headered CSV) arriving under `source`.
 
-    `source` is a folder that receives new files; a single file is streamed as
-    the one file of its folder that matches its name.
+    `source` is read as in `raw_stream`.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA)
-    if fmt == "csv":
-        # A file whose header is not the nine columns in order stops the stream; by position, values would change columns.
-        reader = reader.options(header=True, enforceSchema=False, multiLine=True, **STANDARD_CSV)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = source.rstrip("/")
-    if not _is_directory(spark, folder):
-        folder, name = folder.rsplit("/", 1)
-        reader = reader.option("pathGlobFilter", name)
-    raw = (reader.csv(folder) if fmt == "csv" else reader.parquet(folder)).select(*RAW_COLUMNS)
+    raw = raw_stream(spark, source, max_files_per_trigger, fmt)
     kept = raw.filter(complete(RAW_COLUMNS) & keep_after_thinning(view_fraction, RAW_COLUMNS, seed=seed))
     if repeat_key == "digest":
         digest = F.unhex(F.sha2(F.to_json(F.struct(*RAW_COLUMNS)), 256))
