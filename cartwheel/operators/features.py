@@ -30,14 +30,15 @@ SPLIT_KEY = ["user_session", "product_id", "event_type"]
 
 def model_input(clean: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Rows with no null and no NaN in the seven model columns; repeats kept."""
-    cols = MODEL_COLUMNS + [c for c in (keep or []) if c not in MODEL_COLUMNS]
+    cols = list(dict.fromkeys([*MODEL_COLUMNS, *(keep or [])]))
     return clean.select(*cols).filter(complete(MODEL_COLUMNS) & ~F.isnan(F.col("price")))
 
 
-def with_split(clean: DataFrame, train_fraction: float = 0.8, seed: int = 42) -> DataFrame:
-    """Model-input rows with a repeatable 'train'/'test' split by session, product and type."""
-    rows = model_input(clean, keep=SPLIT_KEY)
-    return rows.withColumn("split", split_column(SPLIT_KEY, train_fraction, seed)).select(*MODEL_COLUMNS, "split")
+def with_split(clean: DataFrame, train_fraction: float = 0.8, seed: int = 42, keep: list[str] | None = None) -> DataFrame:
+    """Model-input rows, and the columns to `keep`, with a repeatable 'train'/'test' split by session, product and type."""
+    rows = model_input(clean, keep=[*SPLIT_KEY, *(keep or [])])
+    kept = [c for c in keep or [] if c not in MODEL_COLUMNS]
+    return rows.withColumn("split", split_column(SPLIT_KEY, train_fraction, seed)).select(*MODEL_COLUMNS, *kept, "split")
 
 
 def binary_labels(rows: DataFrame, positive: str = "purchase", negative: str = "cart") -> DataFrame:

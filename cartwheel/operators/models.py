@@ -11,17 +11,19 @@ zero deviation get coefficient 0, and intercepts are not penalized.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.operators.features import FeatureModel
 from cartwheel.operators.ridge import RidgeModel, fit_ridge
 
 
 def fit_price_model(train: DataFrame, reg_param: float = 0.1) -> RidgeModel:
     """Ridge regression of `label` on brand, category, hour, day and month, with intercept."""
-    return fit_ridge(train, "brand_idx", "category_idx", ["hour", "day", "month"], reg_param)
+    return fit_ridge(train, "brand", "category", ["hour", "day", "month"], reg_param)
 
 
 def fit_purchase_model(
@@ -31,10 +33,12 @@ def fit_purchase_model(
     max_iter: int = 20,
     tol: float = 1e-6,
     threshold: float = 0.5,
+    must_converge: bool = True,
 ) -> LogisticRegressionModel:
     """L2-penalised binary logistic regression of `label` on `features`, no class weights.
 
-    A fit that is still moving after max_iter steps is an error, not a model.
+    With must_converge, a fit that is still moving after max_iter steps is an
+    error; without it, the model as it stands then.
     """
     model = LogisticRegression(
         featuresCol="features",
@@ -46,7 +50,7 @@ def fit_purchase_model(
         tol=tol,
         threshold=threshold,
     ).fit(train)
-    if model.summary.totalIterations >= max_iter:
+    if must_converge and model.summary.totalIterations >= max_iter:
         raise RuntimeError(f"the logistic regression did not converge in {max_iter} iterations")
     return model
 
@@ -62,6 +66,20 @@ def coefficient_table(spark: SparkSession, model, slot_names: list[str]) -> Data
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
+def save_purchase_model(features: FeatureModel, model: LogisticRegressionModel, path: str) -> None:
+    """Store encodings, scales and coefficients in `path`, a folder that does not exist yet."""
+    PipelineModel([features.pipeline, model]).save(path)
+
+
+def score_purchases(path: str, rows: DataFrame) -> DataFrame:
+    """Add `purchase_probability` to rows with the model's columns, by the model stored in `path`.
+
+    A brand or category that training did not see adds nothing.
+    """
+    scored = PipelineModel.load(path).transform(rows)
+    return scored.select(*[scored[c] for c in rows.columns], vector_to_array(F.col("probability"))[1].alias("purchase_probability"))
+
+
 def predict_price(model: RidgeModel, rows: DataFrame) -> DataFrame:
     """label, prediction."""
     return model.transform(rows).select("label", "prediction")

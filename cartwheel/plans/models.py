@@ -11,14 +11,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cartwheel.functions.hashing import unit_hash
 from cartwheel.operators import evaluation as eval_ops
 from cartwheel.operators import features as feature_ops
 from cartwheel.operators import models as model_ops
+from cartwheel.operators.cleaning import clean_events, filter_events
 from cartwheel.operators.partitioning import spread_for_iteration
-from cartwheel.plans.common import clean_log
+from cartwheel.operators.ridge import cross_validate
+from cartwheel.plans.common import clean_log, raw_log
 from cartwheel.plans.sql_text import unit_hash_sql
 from cartwheel.sources.events import write_events
 from cartwheel.sources.exports import CLASSIFICATION_HEADER, REGRESSION_HEADER, export_model_metrics
@@ -34,11 +37,10 @@ CONVERGED_MAX_ITER, CONVERGED_TOL = 200, 1e-12
 
 
 @dataclass
-class Prepared:
-    """Labelled, split, featurized rows and the fitted feature pipeline."""
+class SplitRows:
+    """Labelled rows with their split."""
 
     rows: DataFrame
-    features: feature_ops.FeatureModel
 
     @property
     def train(self) -> DataFrame:
@@ -49,6 +51,13 @@ class Prepared:
         return self.rows.filter(F.col("split") == "test")
 
 
+@dataclass
+class Prepared(SplitRows):
+    """Labelled, split, featurized rows and the fitted feature pipeline."""
+
+    features: feature_ops.FeatureModel
+
+
 def _prepare(labelled: DataFrame, numeric: list[str]) -> Prepared:
     labelled = materialize(spread_for_iteration(labelled))
     features = feature_ops.fit_features(labelled.filter(F.col("split") == "train"), CATEGORICAL, numeric)
@@ -113,19 +122,19 @@ def purchase_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _price_fit(spark: SparkSession, data_dir: str):
-    prepared = prepare_price(clean_log(spark, data_dir))
+    prepared = SplitRows(price_rows(clean_log(spark, data_dir)))
     return prepared, model_ops.fit_price_model(prepared.train, REG_PARAM)
 
 
-def _purchase_fit(spark: SparkSession, data_dir: str, max_iter: int, tol: float):
+def _purchase_fit(spark: SparkSession, data_dir: str, max_iter: int, tol: float, must_converge: bool = True):
     prepared = prepare_purchase(clean_log(spark, data_dir))
-    return prepared, model_ops.fit_purchase_model(prepared.train, REG_PARAM, 0.0, max_iter, tol)
+    return prepared, model_ops.fit_purchase_model(prepared.train, REG_PARAM, 0.0, max_iter, tol, must_converge=must_converge)
 
 
 def fit_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and coefficient of every slot of the ridge price model."""
-    prepared, model = _price_fit(spark, data_dir)
-    return model_ops.coefficient_table(spark, model, prepared.features.slot_names)
+    _, model = _price_fit(spark, data_dir)
+    return model.coefficients()
 
 
 def price_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,6 +149,35 @@ def price_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def price_penalty_selection(spark: SparkSession, data_dir: str, penalties: list[float] | None = None, folds: int = 5) -> DataFrame:
+    """penalty, rmse, best: the ridge penalties compared by cross-validation on the training rows.
+
+    rmse is the mean of the folds' errors, and the lowest is best (of equal ones,
+    the smallest penalty). A row's fold depends on its session, product and event
+    type, so identical rows share a fold.
+    """
+    train = feature_ops.with_split(clean_log(spark, data_dir), keep=feature_ops.SPLIT_KEY).filter(F.col("split") == "train")
+    fold = F.floor(unit_hash(*[F.col(c) for c in feature_ops.SPLIT_KEY], purpose="fold") * folds)
+    errors = cross_validate(train, fold, folds, "brand", "category", PRICE_NUMERIC, penalties or [0.1, 1.0, 10.0, 100.0], label="price")
+    means = errors.groupBy("penalty").agg(F.avg("rmse").alias("rmse"))
+    return means.withColumn("best", F.row_number().over(Window.orderBy("rmse", "penalty")) == 1)  # one row per penalty
+
+
+def score_new_carts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The chance of purchase of every cart event in the raw log, by the purchase model of the clean table.
+
+    The fitted model is stored (in `out_dir`, which must not exist yet) and loaded
+    again for scoring. Repeated clean rows are all scored; carts without one of the
+    model's columns are not.
+    """
+    path = out_dir or run_folder(spark, "purchase_model")
+    prepared, model = _purchase_fit(spark, data_dir, CONVERGED_MAX_ITER, CONVERGED_TOL)
+    model_ops.save_purchase_model(prepared.features, model, path)
+    carts = filter_events(clean_events(raw_log(spark, data_dir)), include="cart")
+    rows = feature_ops.model_input(carts, keep=["user_id", "user_session", "product_id"])
+    return model_ops.score_purchases(path, rows).select("user_id", "user_session", "product_id", "price", "purchase_probability")
+
+
 def predict_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """label and predicted price of every test row."""
     prepared, model = _price_fit(spark, data_dir)
@@ -217,7 +255,7 @@ def purchase_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | N
     job's one-row report.
     """
     out = out_dir or run_folder(spark, "purchase_classifier")
-    prepared, model = _purchase_fit(spark, data_dir, JOB_MAX_ITER, 1e-6)
+    prepared, model = _purchase_fit(spark, data_dir, JOB_MAX_ITER, 1e-6, must_converge=False)
     write_events(model_ops.predict_purchase(model, prepared.test), f"{out}/test_predictions")
     preds = spark.read.parquet(f"{out}/test_predictions")
     auc = eval_ops.roc_auc(preds, F.col("probability")[1]).first()["auc"]

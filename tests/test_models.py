@@ -85,8 +85,9 @@ def test_ridge_matches_normal_equations(spark):
     w = np.zeros(x.shape[1])
     w[live] = w_live
     b = y.mean() - x.mean(axis=0) @ w
-    assert np.allclose(model.coefficients.toArray(), w, rtol=1e-6, atol=1e-8)
-    assert model.intercept == pytest.approx(b, rel=1e-6)
+    table = {r.feature: r.coefficient for r in model.coefficients().collect()}
+    assert np.allclose([table[name] for name in prepared.features.slot_names], w, rtol=1e-6, atol=1e-8)
+    assert table["(intercept)"] == pytest.approx(b, rel=1e-6) and len(table) == len(w) + 1
     test_metrics = evaluation.regression_metrics(model_ops.predict_price(model, prepared.test)).first()
     assert test_metrics.r2 > 0.9
 
@@ -99,13 +100,15 @@ def test_ridge_is_exact_with_thousands_of_brands(spark):
     c = np.where(rng.random(n) < 0.95, b % 6, rng.integers(0, 6, n))
     z = np.column_stack([rng.integers(0, 24, n), rng.integers(1, 8, n), rng.integers(9, 12, n)]).astype(float)
     y = 100 + 30 * rng.normal(size=brands)[b] + 20.0 * c + z[:, 0] + rng.normal(0, 5, n)
-    rows = pd.DataFrame({"brand_idx": b.astype(float), "category_idx": c.astype(float), "hour": z[:, 0], "day": z[:, 1], "month": z[:, 2], "label": y})
+    rows = pd.DataFrame({"brand": b.astype(str), "category": c.astype(str), "hour": z[:, 0], "day": z[:, 1], "month": z[:, 2], "label": y})
     model = model_ops.fit_price_model(spark.createDataFrame(rows))
     # At the minimum the gradient is zero.
     slots = [(b == v).astype(float) for v in range(0, brands, 50)] + [(c == v).astype(float) for v in range(6)] + list(z.T)
     places = [*range(0, brands, 50), *range(brands, brands + 9)]
     deviation = np.concatenate([indicator_deviation(b), indicator_deviation(c), z.std(axis=0)])
-    w = model.coefficients.toArray() / deviation * np.sqrt((n - 1) / n)
+    table = {r.feature: r.coefficient for r in model.coefficients().collect()}
+    names = [*(f"brand={v}" for v in range(brands)), *(f"category={v}" for v in range(6)), "hour", "day", "month"]
+    w = np.array([table[name] for name in names]) / deviation * np.sqrt((n - 1) / n)
     error = y - model.intercept - w[b] - w[brands + c] - z @ w[-3:]
     assert abs(error.mean()) < 1e-9
     for slot, place in zip(slots, places):
@@ -146,8 +149,8 @@ def test_logistic_matches_newton_solution(spark):
 
 
 def test_coefficient_table_names_every_slot(spark):
-    prepared = plans.prepare_price(planted_events(spark, n=600))
-    model = model_ops.fit_price_model(prepared.train)
+    prepared = plans.prepare_purchase(planted_events(spark, n=600))
+    model = model_ops.fit_purchase_model(prepared.train, max_iter=100)
     table = model_ops.coefficient_table(spark, model, prepared.features.slot_names).collect()
     names = [r.feature for r in table]
     assert names[-1] == "(intercept)" and "hour" in names and "brand=" in names
