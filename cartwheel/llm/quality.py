@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.shingles import EXACT_VALUES, LOWER_VALUES, mix, span_hashes, text_chunks, word_spans
+from cartwheel.llm.shingles import LOWER_VALUES, SpanHashes, mix, span_hashes, text_chunks, word_spans
 
 #: Insults that mark a text as probably toxic.
 INSULTS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
@@ -77,18 +77,19 @@ def _votes_and_features(column: pa.Array, bits: int) -> Iterator[tuple[int, np.n
             return np.diff(np.concatenate([[0], np.cumsum(flags)])[at])
 
         upper, lower, symbols = (per_doc(kind[data]) for kind in (_UPPER, _LOWER, _SYMBOL))
-        words = span_hashes(data, starts, ends, LOWER_VALUES)
+        hashes = SpanHashes(data, LOWER_VALUES)
+        words = hashes(starts, ends)
         again = np.zeros(len(words), bool)
         again[1:] = (words[1:] == words[:-1]) & (docs[1:] == docs[:-1])
         repeats = per_doc(again, first) / np.maximum(count, 1)
         bare = ends - (_EDGES[data[ends - 1]] & (ends - starts > 1)) if len(ends) else ends
-        plain = span_hashes(data, starts, bare, LOWER_VALUES)
+        plain = hashes(starts, bare)
         insulting = per_doc(insults[np.searchsorted(insults, plain) % len(insults)] == plain, first)
 
         features, first_feature = np.empty(0, np.int32), np.zeros(len(count) + 1, np.int64)
         if bits:
-            parts = [mix(span_hashes(data, starts, np.minimum(starts + n, bare), LOWER_VALUES) + np.uint64(n)) for n in (4, 5, 6)]
-            parts.append(mix(span_hashes(data, np.maximum(starts, ends - 2), ends, EXACT_VALUES)))
+            parts = [mix(hashes(starts, np.minimum(starts + n, bare)) + np.uint64(n)) for n in (4, 5, 6)]
+            parts.append(mix(span_hashes(data, np.maximum(starts, ends - 2), ends)))
             level = np.minimum((repeats * 10).astype(np.uint64), np.uint64(5))
             parts.append(mix(level + np.uint64(977)))
             owner = np.concatenate([*[docs] * 4, np.arange(len(count))])

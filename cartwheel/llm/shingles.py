@@ -8,13 +8,16 @@ operations and no string is built.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 
 #: Bytes of text hashed at a time; a longer document is hashed alone.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
+#: Spans of more bytes are digested one by one: the running sums cannot tell some texts of repeating patterns apart.
+LONG_SPAN = 64
 
 _rng = np.random.default_rng(20240229)
 #: Random values of the bytes; in the second table capital letters have those of the small ones.
@@ -93,12 +96,28 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
+class SpanHashes:
+    """64-bit hashes of any spans of one text, from running sums that are computed once."""
+
+    def __init__(self, data: np.ndarray, values: np.ndarray = EXACT_VALUES) -> None:
+        self.data, self.lowers = data, values is LOWER_VALUES
+        up, self.down = _POWER_TABLE.upto(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.multiply(values[data], up[: len(data)], out=self.sums[1:])
+        np.cumsum(self.sums, out=self.sums)
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """A hash of the bytes data[start:end] of every span."""
+        hashes = mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
+        for i in np.flatnonzero(ends - starts > LONG_SPAN).tolist():
+            text = self.data[starts[i] : ends[i]].tobytes()
+            hashes[i] = int.from_bytes(hashlib.blake2b(text.lower() if self.lowers else text, digest_size=8).digest(), "little")
+        return hashes
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = EXACT_VALUES) -> np.ndarray:
     """A 64-bit hash of the bytes data[start:end] of every span."""
-    up, down = _POWER_TABLE.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(values[data] * up[: len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return SpanHashes(data, values)(starts, ends)
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -35,6 +35,31 @@ def test_layout_is_no_passage(spark):
     assert [(r.doc_id, r.text) for r in got] == texts
 
 
+def test_every_removed_passage_still_stands_whole(spark):
+    """Made up: texts of few different lines, so that passages overlap in all ways; columns bear the operator's own names."""
+    rng = random.Random(8)
+    texts = ["\n".join(f"line {rng.randrange(9)} with some more words" for _ in range(rng.randint(1, 7))) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t, "clash", i) for i, t in enumerate(texts)], "id long, text string, runs string, cuts long")
+    got = {r.id: r for r in line_dedup.remove_repeated_chunks(docs, id_col="id").collect()}
+    left = [got[i].text.split("\n") for i in range(60)]
+    pairs = {tuple(x[k : k + 2]) for x in left for k in range(len(x) - 1)}
+    assert sum(r.removed_lines for r in got.values()) > 20 and all(r.runs == "clash" and r.cuts == i for i, r in got.items())
+    lines = {line for x in left for line in x}
+    assert {line for t in texts for line in t.split("\n")} <= lines
+    # What went from a text is made of passages that still stand; a whole one that went stands in one piece.
+    for text, kept in zip(texts, left):
+        own = text.split("\n")
+        if kept == [""] and len(own) == 2:
+            assert tuple(own) in pairs
+
+
+def test_overlapping_passages_lose_no_last_copy(spark):
+    x, a, y, b = (f"{c} is a line of some length" for c in "xayb")
+    texts = ["\n".join(t) for t in ([x, a, y], [x, a, b], [a, b])]
+    got = line_dedup.remove_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert any(f"{a}\n{b}" in r.text for r in got) and any(f"{x}\n{a}" in r.text for r in got)
+
+
 def test_line_dedup_keeps_rows_and_columns(odd_docs):
     got = line_dedup.remove_repeated_chunks(odd_docs)
     assert got.columns == [*odd_docs.columns, "removed_lines"]
