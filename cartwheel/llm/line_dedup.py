@@ -3,9 +3,10 @@
 Texts are cut into chunks of lines where their content says so. A rolling hash
 over the hashes of every two neighbouring lines is counted in the whole corpus.
 Lines whose pair repeats belong together; a border lies where pairs stop
-repeating, and where a pair repeats less often than the one next to it. So a
-passage is the same chunk wherever it stands, whatever surrounds it and however
-far other text has shifted it.
+repeating, and where a pair repeats less often than the one next to it. Where a
+few lines follow each other over and over, the pair of least hash among them is
+a border each time. So a passage is the same chunk wherever it stands, whatever
+surrounds it and however far other text has shifted it.
 
 Chunks do not overlap. One that occurs again, by hash and then byte by byte, is
 removed except for its first place in the corpus, where it stays whole.
@@ -17,6 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
+#: Places in which a pair must return to be part of a cycle: twice as many as lines.
+_CYCLE = 16
+
+
 def _links(texts: DataFrame, long_line: int) -> DataFrame:
     """(id, at, hash) of every two neighbouring lines and every long line.
 
@@ -41,6 +46,11 @@ def find_chunks(texts: DataFrame, long_line: int) -> DataFrame:
     is_line = F.col("at") % 2 == 0
     # Whole places away: 1 is a line of the pair, 2 the next pair.
     held = links.join(counts, "hash").withColumn("kept", is_line | (F.col("n") >= F.max("n").over(by_place.rangeBetween(-2, 2))))
+    same = Window.partitionBy("id", "hash").orderBy("at")
+    returns = F.least(F.col("at") - F.lag("at").over(same), F.lead("at").over(same) - F.col("at")) <= _CYCLE
+    held = held.withColumn("cycle", F.when(~is_line & returns, F.col("hash")))
+    turns = F.col("cycle") == F.min("cycle").over(by_place.rangeBetween(-_CYCLE, _CYCLE))
+    held = held.withColumn("kept", F.col("kept") & ~F.coalesce(turns, F.lit(False)))
     held = held.withColumn("before", F.max("kept").over(by_place.rangeBetween(-2, -1))).withColumn("after", F.max("kept").over(by_place.rangeBetween(1, 2)))
 
     kept = held.where("kept")

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from cartwheel.operators import cleaning as ops
 from cartwheel.operators.profiling import null_profile
+from cartwheel.operators.quarantine import split_by_problems
 from cartwheel.plans.common import clean_log, raw_log
 from cartwheel.plans.sql_text import (
     CLEAN_FROM_RAW_SQL,
+    EVENT_TIME_SQL,
+    PRICE_SQL,
     RAW_COLUMNS_SQL,
     RAW_COMPLETE_SQL,
     RAW_KEEP_SQL,
@@ -51,6 +54,15 @@ def clean_events_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str
     return read_clean_events(spark, target, fmt="csv")
 
 
+def raw_event_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every distinct raw event that is incomplete or unreadable, with its `problems`, so that the export can be repaired.
+
+    These events and the usable ones are written to two folders under `out_dir`,
+    which must not exist yet.
+    """
+    return split_by_problems(raw_log(spark, data_dir), out_dir or run_folder(spark, "raw_event_quarantine"))[0]
+
+
 def deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy of every raw row, comparing all nine text columns exactly."""
     return ops.deduplicate(raw_log(spark, data_dir))
@@ -92,6 +104,19 @@ COMPLETE_RAW_EVENTS_SQL = f"SELECT * FROM shop_events WHERE {RAW_COMPLETE_SQL}"
 
 THINNED_RAW_EVENTS_SQL = f"SELECT * FROM shop_events WHERE {RAW_KEEP_SQL}"
 
+_PROBLEMS_SQL = ", ".join(
+    [f"CASE WHEN {c} IS NULL THEN '{c} is null' END" for c in RAW_COLUMNS]
+    + [
+        f"CASE WHEN event_time IS NOT NULL AND ({EVENT_TIME_SQL}) IS NULL THEN 'event_time is unreadable' END",
+        f"CASE WHEN price = 'NaN' OR (price IS NOT NULL AND ({PRICE_SQL}) IS NULL) THEN 'price is unreadable' END",
+    ]
+)
+
+RAW_EVENT_QUARANTINE_SQL = f"""
+SELECT * FROM (
+    SELECT *, list_sort(list_filter([{_PROBLEMS_SQL}], lambda p: p IS NOT NULL)) AS problems FROM (SELECT DISTINCT * FROM shop_events)
+) WHERE len(problems) > 0"""
+
 RAW_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS row_count "
     f"FROM shop_events"

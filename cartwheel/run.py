@@ -25,7 +25,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from cartwheel.plans import charts, cleaning, evaluation, mining, models, profiling, reports
-from cartwheel.streaming import clean_stream
+from cartwheel.streaming import clean_stream, daily_sales
 
 JOBS = {
     fn.__name__: fn
@@ -39,7 +39,9 @@ JOBS = {
         cleaning.cleaning_audit,
         cleaning.view_downsampling_mix,
         cleaning.conversion_funnel,
+        cleaning.raw_event_quarantine,
         clean_stream.streaming_clean_events,
+        daily_sales.streaming_daily_sales,
         profiling.describe_numeric,
         profiling.event_type_mix,
         profiling.cardinalities,
@@ -69,6 +71,8 @@ JOBS = {
         mining.basket_rules,
         mining.monthly_product_rules,
         mining.rule_stability,
+        mining.closed_itemsets,
+        mining.product_recommendations,
         models.model_input_rows,
         models.binary_labels,
         models.category_indexes,
@@ -83,6 +87,9 @@ JOBS = {
         models.price_regression_job,
         models.purchase_classifier_job,
         models.training_roc_curve,
+        models.purchase_class_balance,
+        models.price_penalty_selection,
+        models.score_new_carts,
         models.price_error_by_category,
         evaluation.regression_metrics,
         evaluation.classification_metrics,

@@ -193,3 +193,13 @@ def test_monthly_baskets_keep_years_apart(spark):
     events = spark.createDataFrame(events, "event_type string, user_session string, product_name string, year int, month int")
     baskets = build_baskets(events, by=["year", "month"]).collect()
     assert sorted((r.year, r.month, r.items) for r in baskets) == [(2025, 9, ["a", "b"]), (2026, 9, ["a", "b"])]
+
+
+def test_quarantined_and_usable_events_are_all_distinct_ones(spark, scratch_dir):
+    from cartwheel.operators.quarantine import split_by_problems
+
+    raw = read_raw_events(spark, f"{data_dir('odd')}/shop_events.parquet")
+    bad, good = split_by_problems(raw, f"{scratch_dir}/events")
+    assert bad.count() > 0 and good.count() > 0
+    both = bad.drop("problems").union(good)
+    assert both.count() == raw.distinct().count() and both.exceptAll(raw.distinct()).count() == 0
