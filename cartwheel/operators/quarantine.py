@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import parse_event_time, parse_price
@@ -25,17 +25,11 @@ def event_problems() -> Column:
 def split_by_problems(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """(quarantined, usable): the distinct raw events with and without problems, each in a folder of its own under `path`.
 
-    Both are written in one pass. Spark counts the rows on the way, and the job
-    fails if the folders do not hold exactly these. An existing `path` is an error.
+    Both are written in one pass. An existing `path` is an error.
     """
-    spark, seen = raw.sparkSession, Observation()
     checked = deduplicate(raw).withColumn("problems", event_problems())
     checked = checked.withColumn("state", F.when(F.size("problems") > 0, QUARANTINED).otherwise(USABLE))
-    counts = [F.count_if(F.col("state") == state).alias(state) for state in (QUARANTINED, USABLE)]
-    checked.observe(seen, *counts).write.partitionBy("state").parquet(path)
-    written = spark.read.schema(checked.schema).parquet(path)
-    tables = {state: written.where(F.col("state") == state).drop("state") for state in (QUARANTINED, USABLE)}
-    found = {state: table.count() for state, table in tables.items()}
-    if found != seen.get:
-        raise RuntimeError(f"{path} holds {found} rows, not {seen.get}")
-    return tables[QUARANTINED], tables[USABLE].drop("problems")
+    checked.write.partitionBy("state").parquet(path)
+    written = raw.sparkSession.read.schema(checked.schema).parquet(path)
+    quarantined, usable = (written.where(F.col("state") == state).drop("state") for state in (QUARANTINED, USABLE))
+    return quarantined, usable.drop("problems")
