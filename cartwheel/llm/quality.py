@@ -147,15 +147,27 @@ def fit_scorer(features: np.ndarray, first: np.ndarray, target: np.ndarray, size
     Features seen in fewer than `least` documents keep weight 0, so chance
     does not add up over the rare words of a long text.
     """
-    frequent = np.bincount(features, minlength=size) >= least
-    names = np.cumsum(frequent) - 1
-    kept = frequent[features]
-    first = np.concatenate([[0], np.cumsum(kept)])[first]
-    features = names[features[kept]]
+    # In blocks of documents, so that the driver holds the features once and little besides.
+    blocks = [slice(k, k + 512) for k in range(0, len(target), 512)]
+    seen = np.zeros(size, np.int64)
+    for block in blocks:
+        seen += np.bincount(features[first[block.start] : first[min(block.stop, len(target))]], minlength=size)
+    frequent = seen >= least
+    names = (np.cumsum(frequent) - 1).astype(np.int32)
     count = int(frequent.sum())
+    parts, lengths, in_bad, in_good = [], [], np.ones(count), np.ones(count)
+    for block in blocks:
+        stop = min(block.stop, len(target))
+        own = features[first[block.start] : first[stop]]
+        owner = np.repeat(np.arange(stop - block.start), np.diff(first[block.start : stop + 1]))[frequent[own]]
+        own = names[own[frequent[own]]]
+        parts.append(own)
+        lengths.append(np.bincount(owner, minlength=stop - block.start))
+        in_bad += np.bincount(own, target[block][owner], count)
+        in_good += np.bincount(own, 1 - target[block][owner], count)
+    features, first = np.concatenate(parts), np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
+    del parts
     # Each feature counts by the square of its log ratio of frequencies, so those that tell the classes apart learn fast.
-    owner = np.repeat(target, np.diff(first))
-    in_bad, in_good = np.bincount(features, owner, count) + 1, np.bincount(features, 1 - owner, count) + 1
     ratio = np.log(in_bad / (target.sum() + 2) / (in_good / ((1 - target).sum() + 2)))
     scale = np.append(ratio * np.abs(ratio), 1.0)
     weights, squares = np.zeros(count + 1), np.full(count + 1, 1e-2)
@@ -238,8 +250,10 @@ def fit_scorers(docs: DataFrame, reviews: DataFrame, settings: ClassifierSetting
     own = np.concatenate([np.frombuffer(p["votes"], np.int8).reshape(-1, len(every)) for p in parts])
     features = np.concatenate([np.frombuffer(p["features"], np.int32) for p in parts])
     first = np.concatenate([[0], np.cumsum(np.concatenate([np.frombuffer(p["lengths"], np.int64) for p in parts]))])
+    del parts
     # The same order whatever the partitions were.
-    order = np.lexsort((np.add.reduceat(np.append(features, 0).astype(np.int64), first[:-1]), np.diff(first)))
+    sums = [int(features[a:b].sum(dtype=np.int64)) for a, b in zip(first, first[1:])]
+    order = np.lexsort((sums, np.diff(first)))
     features, first, own = np.concatenate([features[first[i] : first[i + 1]] for i in order]), np.concatenate([[0], np.cumsum(np.diff(first)[order])]), own[order]
     targets = [np.array([known.get(tuple(v), 0.5) for v in kind.tolist()]) for kind, known in zip(_patterns(own), posteriors, strict=True)]
     return Scorers(*(fit_scorer(features, first, t, 1 << bits) for t in targets), bits)
