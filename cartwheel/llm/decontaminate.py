@@ -42,8 +42,12 @@ class LeakSettings:
     answer: float = 0.9
 
 
-#: Words between the stretches of a document that are compared; words of the shortest item searched for.
+#: Words between the wide stretches of a document that are compared; words of the shortest item searched for.
 _STEP, _SHORTEST = 4, 4
+#: Words of a wide stretch. Every item of _STEP - 1 more words has one that lines up with one of the document's.
+_WIDE = 12
+#: Stretches of documents, and of items, that are compared at a time.
+_BLOCK = 4096
 #: Words handled at a time; a longer document is handled alone.
 _CHUNK_WORDS = 1 << 18
 #: Pairs of stretches whose words are compared at a time.
@@ -99,9 +103,6 @@ class _Items:
                 self.words.append(own)
                 sentences = [s for s in texts[i].replace("\n", ".").split(".") if s.strip()]
                 self.answers.append(own[-max(1, len(sentences[-1].split())) :] if sentences else own[-1:])
-        # Every item of _STEP - 1 more words than this has a stretch that lines up with one of the document's.
-        self.width = max(_SHORTEST, min([12, *(len(w) - _STEP + 1 for w in self.words)]))
-        self.step = max(1, min([_STEP, *(len(w) - self.width + 1 for w in self.words)]))
 
     def number(self, words: np.ndarray) -> np.ndarray:
         """Place of each word in the vocabulary, -1 for other words."""
@@ -110,6 +111,38 @@ class _Items:
         return np.where(self.vocabulary[at] == words, at, -1)
 
 
+class _Stretches:
+    """Stretches of items, all of one width, to look for in documents at every `step` words.
+
+    places: (item, first word) of each. need: how many of its words must be there.
+    """
+
+    def __init__(self, items: _Items, latent: np.ndarray, width: int, step: int, found: list[tuple[int, int, int]]) -> None:
+        self.width, self.step = width, step
+        rows = np.array(found, np.int64).reshape(-1, 3)
+        self.places, self.need = rows[:, :2], rows[:, 2]
+        self.patterns = np.array([items.words[i][k : k + width] for i, k, _ in found], np.int32).reshape(-1, width)
+        self.targets = _unit(latent[self.patterns].sum(1)).T.copy()
+
+
+def _item_stretches(items: _Items, latent: np.ndarray) -> list[_Stretches]:
+    """What to look for; the stretches of an item depend on that item alone.
+
+    Wide stretches find long items with a few words changed. Narrow ones find
+    short items, and the answers of long ones whose other words may have changed
+    too much: of an answer that is there, one in four consecutive words is whole.
+    """
+    wide, narrow = [], []
+    for i, (words, answer) in enumerate(zip(items.words, items.answers, strict=True)):
+        if len(words) >= _WIDE + _STEP - 1:
+            wide += [(i, k, _WIDE // 3 + 1) for k in range(len(words) - _WIDE + 1)]
+            begin = len(words) - len(answer)
+            narrow += [(i, k, _SHORTEST) for k in range(begin, len(words) - _SHORTEST + 1, _SHORTEST)]
+        else:
+            narrow += [(i, k, _SHORTEST - 1) for k in range(len(words) - _SHORTEST + 1)]
+    return [_Stretches(items, latent, width, step, found) for width, step, found in ((_WIDE, _STEP, wide), (_SHORTEST, 1, narrow)) if found]
+
+
 def _write_numbers(docs: DataFrame, items: _Items, path: str) -> DataFrame:
     """(doc_id, words): each document's words as benchmark word numbers of four bytes, written to `path` and read back."""
     known = docs.sparkSession.sparkContext.broadcast(items)
@@ -235,16 +268,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     path = run_folder(docs.sparkSession, "benchmark-leaks")
     numbered = _write_numbers(docs.select(F.col(id_col).cast("long"), text_col), items, path)
     latent = _latent_words(numbered, items, settings)
-    width = items.width
-    stretches = [(i, k) for i, w in enumerate(items.words) for k in range(len(w) - width + 1)]
-    patterns = np.stack([items.words[i][k : k + width] for i, k in stretches]).astype(np.int32)
-    targets = _unit(latent[patterns].sum(1)).T.copy()
-    known = docs.sparkSession.sparkContext.broadcast((items, latent, np.array(stretches), patterns, targets))
-
-    def check(words: np.ndarray, places: np.ndarray, found: np.ndarray, items: _Items, stretches: np.ndarray) -> dict[int, tuple[float, float]]:
-        """Share of the item and of its answer at the best of the places found for each item."""
+    known = docs.sparkSession.sparkContext.broadcast((items, latent, _item_stretches(items, latent)))
+
+    def check(words: np.ndarray, places: np.ndarray, found: np.ndarray, items: _Items) -> dict[int, tuple[float, float]]:
+        """Share of the item and of its answer at the best of its places; `found` has the item and its word at each place."""
         best: dict[int, tuple[float, float]] = {}
-        item_of, offsets = stretches[found].T
+        item_of, offsets = found.T
         begins = places - offsets
         # Stretches that put the item at about the same place are one try.
         tries = np.unique(item_of * (len(words) + 1) + np.maximum(0, begins - _STEP) // _STEP, return_index=True)[1]
@@ -259,31 +288,42 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
                 best[item] = max(best.get(item, score), score)
         return best
 
+    def compare(number: np.ndarray, first: np.ndarray, latent: np.ndarray, sought: _Stretches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(places in `number`, stretches of items) that are alike, a block at a time."""
+        inside = np.concatenate([[0], np.cumsum(number >= 0)])
+        width = sought.width
+        start = np.arange(0, max(0, len(number) - width + 1), sought.step)
+        doc = np.searchsorted(first, start, "right") - 1
+        # A stretch can only match when most of its words occur in the benchmark.
+        start = start[(start + width <= first[doc + 1]) & (inside[start + width] - inside[start] >= max(settings.share * width, sought.need.min()))]
+        for k in range(0, len(start), _BLOCK):
+            at = start[k : k + _BLOCK]
+            vectors = np.zeros((len(at), latent.shape[1]), np.float32)
+            for step in range(width):
+                own = number[at + step]
+                vectors += latent[own] * (own >= 0)[:, None]
+            vectors = _unit(vectors)
+            for t in range(0, len(sought.need), _BLOCK):
+                targets = sought.targets[:, t : t + _BLOCK]
+                i, j = np.divmod(np.flatnonzero(vectors @ targets >= settings.cosine), targets.shape[1])
+                for s in range(0, len(i), _PAIRS):
+                    place, stretch = at[i[s : s + _PAIRS]], t + j[s : s + _PAIRS]
+                    near = _shared_words(number[place[:, None] + np.arange(width)], sought.patterns[stretch]) >= sought.need[stretch]
+                    yield place[near], stretch[near]
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, latent, stretches, patterns, targets = known.value
+        items, latent, kinds = known.value
         for batch in batches:
             out = []
             for row, number, first in _number_chunks(batch.column(1)):
-                inside = np.concatenate([[0], np.cumsum(number >= 0)])
-                # A stretch can only match when most of its words occur in the benchmark.
-                start = np.arange(0, max(0, len(number) - width + 1), items.step)
-                doc = np.searchsorted(first, start, "right") - 1
-                ready = (start + width <= first[doc + 1]) & (inside[start + width] - inside[start] >= settings.share * width)
-                start, doc = start[ready], doc[ready]
-                for k in range(0, len(start), 4096):
-                    at = start[k : k + 4096]
-                    vectors = np.zeros((len(at), latent.shape[1]), np.float32)
-                    for step in range(width):
-                        own = number[at + step]
-                        vectors += latent[own] * (own >= 0)[:, None]
-                    i, j = np.divmod(np.flatnonzero(_unit(vectors) @ targets >= settings.cosine), targets.shape[1])
-                    near = [_shared_words(number[at[i[s : s + _PAIRS], None] + np.arange(width)], patterns[j[s : s + _PAIRS]]) > width // 3 for s in range(0, len(i), _PAIRS)]
-                    i, j = (x[np.concatenate([*near, np.empty(0, bool)])] for x in (i, j))
-                    for d in np.unique(doc[k + i]):
-                        mine = doc[k + i] == d
-                        text = number[first[d] : first[d + 1]]
-                        for item, score in check(text, at[i[mine]] - first[d], j[mine], items, stretches).items():
-                            out.append((row + int(d), items.ids[item], *score))
+                for sought in kinds:
+                    for place, stretch in compare(number, first, latent, sought):
+                        doc = np.searchsorted(first, place, "right") - 1
+                        for d in np.unique(doc):
+                            mine = doc == d
+                            text = number[first[d] : first[d + 1]]
+                            for item, score in check(text, place[mine] - first[d], sought.places[stretch[mine]], items).items():
+                                out.append((row + int(d), items.ids[item], *score))
             at, *columns = zip(*out, strict=True) if out else ((), (), (), ())
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(at, pa.int64())), *map(pa.array, columns, (pa.int64(), pa.float64(), pa.float64()))], ["doc_id", "item_id", "share", "answer_share"])
 

@@ -14,8 +14,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cartwheel.sources.workspace import work_root
+from cartwheel.sources.workspace import run_folder, work_root
 
 #: Bits that one pass looks ahead beyond the expected depth.
 _AHEAD = 4
@@ -61,6 +62,18 @@ def shard_directory(rows: DataFrame, limit: int) -> DataFrame:
         start, stop = stop + 1, min(64, stop + 12)
 
 
+def _placed(docs: DataFrame, limit: int, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, hash, n_bytes, shard, shard_bytes) for every row."""
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("hash"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"))
+    directory = shard_directory(rows.select("hash", "n_bytes", F.lit(1).cast("long").alias("n_rows")), limit).withColumnRenamed("n_bytes", "shard_bytes").drop("n_rows").checkpoint()
+    depths = sorted(row[0] for row in directory.select("bits").distinct().collect())  # 65 at most
+    if not depths:
+        return rows.select("*", F.lit("").alias("shard"), F.lit(0).cast("long").alias("shard_bytes"))
+    tried = rows.withColumn("bits", F.explode(F.array(*map(F.lit, depths)))).withColumn("prefix", _prefix(F.col("bits")))
+    name = F.when(F.col("bits") == 0, "").otherwise(F.lpad(F.bin("prefix"), F.col("bits"), F.lit("0")))
+    return tried.join(directory, ["bits", "prefix"]).select("doc_id", "hash", "n_bytes", name.alias("shard"), "shard_bytes")
+
+
 def assign_shards(docs: DataFrame, limit: int = 64 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_bytes, shard, shard_bytes) for every row: which shard of at most `limit` text bytes it belongs to.
 
@@ -69,22 +82,33 @@ def assign_shards(docs: DataFrame, limit: int = 64 << 20, id_col: str = "doc_id"
     over the limit has a shard of its own. A null text has no bytes; a null id
     counts as an id.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("hash"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"))
-    directory = shard_directory(rows.select("hash", "n_bytes", F.lit(1).cast("long").alias("n_rows")), limit).withColumnRenamed("n_bytes", "shard_bytes").drop("n_rows").checkpoint()
-    depths = sorted(row[0] for row in directory.select("bits").distinct().collect())  # 65 at most
-    if not depths:
-        return rows.select("doc_id", "n_bytes", F.lit("").alias("shard"), F.lit(0).cast("long").alias("shard_bytes"))
-    tried = rows.withColumn("bits", F.explode(F.array(*map(F.lit, depths)))).withColumn("prefix", _prefix(F.col("bits")))
-    name = F.when(F.col("bits") == 0, "").otherwise(F.lpad(F.bin("prefix"), F.col("bits"), F.lit("0")))
-    return tried.join(directory, ["bits", "prefix"]).select("doc_id", "n_bytes", name.alias("shard"), "shard_bytes")
+    return _placed(docs, limit, id_col, text_col).drop("hash")
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = 64 << 20, id_col: str = "doc_id", text_col: str = "text") -> None:
-    """Write `docs`, whose ids are unique, to `path` with one folder `shard=<bits>` per shard."""
-    shards = assign_shards(docs, limit, id_col, text_col).select(F.col("doc_id").alias(id_col), F.concat(F.lit("b"), "shard").alias("shard"))
-    docs.join(shards, id_col).repartition("shard").write.partitionBy("shard").parquet(path)
+    """Write every row of `docs` to `path`, with one folder `shard=b<hash bits>` per shard.
+
+    Null and repeated ids are kept. A column of `docs` named shard is replaced.
+    """
+    # Rows find their shard by their hash, so that null and repeated ids neither get lost nor multiply.
+    shards = _placed(docs, limit, id_col, text_col).select(F.col("hash").alias("_shard_hash"), F.concat(F.lit("b"), "shard").alias("shard")).distinct()
+    rows = docs.withColumn("_shard_hash", F.xxhash64(id_col, text_col)).drop("shard")
+    rows.join(shards, "_shard_hash").drop("_shard_hash").repartition("shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of written shards, with the hash bits of each as `shard`. schema: that of the documents."""
+    fields = [field for field in schema.fields if field.name != "shard"]
+    rows = spark.read.schema(T.StructType([*fields, T.StructField("shard", T.StringType())])).parquet(path)
+    return rows.withColumn("shard", F.substring("shard", 2, 64))
 
 
-def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, at 64 MB of text per shard."""
-    return assign_shards(spark.read.parquet(f"{data_dir}/documents.parquet"))
+def document_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write `documents` in shards of 64 MB of text, and tell from the files where each document is.
+
+    out_dir must not exist yet.
+    """
+    docs, path = spark.read.parquet(f"{data_dir}/documents.parquet"), out_dir or run_folder(spark, "shards")
+    write_shards(docs, path)
+    rows = read_shards(spark, path, docs.schema).select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "shard")
+    return rows.join(rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")), "shard").select("doc_id", "n_bytes", "shard", "shard_bytes")

@@ -96,6 +96,16 @@ def _matrix(table: pa.Table, column: str) -> np.ndarray:
     return values.flatten().to_numpy().reshape(len(values), -1).astype(np.float64)
 
 
+def _rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids, vectors and the rows they stand in; of rows that share an id, the one of least vector."""
+    ids, points = table["id"].to_numpy(), _matrix(table, "v")
+    rows = np.arange(len(ids))
+    if len(np.unique(ids)) < len(ids):
+        order = np.lexsort((*points.T[::-1], ids))
+        rows = order[np.concatenate([[True], np.diff(ids[order]) != 0])]
+    return ids[rows], points[rows], rows
+
+
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): the k largest inner products of each query with other ids' vectors.
 
@@ -103,7 +113,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
     arrays of double. Equal scores go by smaller id. Queries meet vectors of
     their own length only; rows with a null id, a null vector, or a null or
     non-finite component take no part. A query with fewer than k others gets
-    them all.
+    them all. Rows that repeat an id count once; if their vectors differ, the
+    least one counts, compared component by component.
     """
 
     def usable(df: DataFrame) -> DataFrame:
@@ -126,7 +137,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "ve
         def run(left: pa.Table, right: pa.Table) -> pa.Table:
             out = (np.empty(0, np.int64),) * 3
             if len(left) and len(right):
-                out = search(left["id"].to_numpy(), _matrix(left, "v"), right["id"].to_numpy(), _matrix(right, "v"), right["floor"].to_numpy(), k, visits)
+                ids, points, _ = _rows(left)
+                query_ids, asked_points, rows = _rows(right)
+                out = search(ids, points, query_ids, asked_points, right["floor"].to_numpy()[rows], k, visits)
             return pa.table(dict(zip(("query_id", "vec_id", "score"), out, strict=True)))
 
         asked = asked.select("*", place("id", blocks).alias("block")).select("*", every(shards).alias("shard"))

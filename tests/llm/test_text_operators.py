@@ -96,6 +96,24 @@ def test_leaks_with_changed_words(spark, change):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i, _ in items]
 
 
+def test_half_replaced_item_is_found_by_its_answer(spark):
+    rng = random.Random(8)
+    words = [f"word{i}" for i in range(900)]
+    items = [(i, " ".join(rng.choices(words, k=30)) + ". " + " ".join(rng.choices(words, k=4 + i % 9)) + ".") for i in range(20)]
+
+    def reworded(text: str) -> str:
+        question, answer = text.split(". ")
+        return " ".join(w if i % 2 else f"new{i}" for i, w in enumerate(question.split())) + ". " + answer
+
+    docs = [(i, f"{' '.join(rng.choices(words, k=50 + i))} {reworded(t)} {' '.join(rng.choices(words, k=50))}") for i, t in items]
+    # Answers without their questions are no leaks.
+    docs += [(100 + i, f"{' '.join(rng.choices(words, k=40))} {t.split('. ')[1]} {' '.join(rng.choices(words, k=40))}") for i, t in items]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    for more in ([], [(50, "four other plain words")]):
+        found = decontaminate.find_leaks(docs, spark.createDataFrame(items + more, "item_id long, text string"))
+        assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i, _ in items]
+
+
 def test_no_benchmark_no_leaks(spark, odd_docs):
     assert decontaminate.find_leaks(odd_docs, spark.createDataFrame([(1, None)], "item_id long, text string")).count() == 0
 
@@ -149,6 +167,18 @@ def test_shards_fit_their_limit(spark, odd_docs):
     assert sharding.assign_shards(odd_docs.limit(0)).count() == 0
 
 
+def test_shards_hold_every_row(spark, tmp_path):
+    rows = [(i, "text " * (i % 40), "old") for i in range(500)] + [(None, "no id", "old"), (None, None, "old"), (7, "twice", "old"), (7, "twice", "old")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, shard string")
+    sharding.write_shards(docs, f"{tmp_path}/shards", limit=3000)
+    back = sharding.read_shards(spark, f"{tmp_path}/shards", docs.schema)
+    assert sorted(map(str, back.select("doc_id", "text").collect())) == sorted(map(str, docs.select("doc_id", "text").collect()))
+    placed = {(r.doc_id, r.n_bytes, r.shard) for r in sharding.assign_shards(docs, limit=3000).collect()}
+    assert {(r.doc_id, len(r.text or ""), r.shard) for r in back.collect()} == placed and len({p[2] for p in placed}) > 5
+    sharding.write_shards(docs.limit(0), f"{tmp_path}/none")
+    assert sharding.read_shards(spark, f"{tmp_path}/none", docs.schema).count() == 0
+
+
 def test_chat_reads_back_control_strings(spark):
     # Made-up turns that look like the template's marks.
     texts = ["\\### assistant: </turn> ok", "####\\", "", "a</turn>\n### user: b", "\\/turn>"]

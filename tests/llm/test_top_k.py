@@ -20,3 +20,10 @@ def test_equals_all_pairs_with_ties_and_unusable_rows(spark):
         expected |= {(q, k, i, -s) for k, (s, i) in enumerate(scores, 1)}
     assert got == expected
     assert top_k(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_repeated_rows_count_once(spark):
+    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3.0, 0.0]), (1, [3.0, 0.0]), (2, [2.0, 5.0]), (2, [2.0, 4.0]), (3, [1.0, 1.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted(tuple(r) for r in top_k(df, df.where("vec_id IN (0, 2)"), 2).collect())
+    assert got == [(0, 1, 1, 3), (0, 2, 2, 2), (2, 1, 1, 6), (2, 2, 3, 6)]
