@@ -14,10 +14,12 @@ lift = confidence / (freq(b)/N).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,9 +85,10 @@ def frequent_itemsets(
     return n, itemsets.checkpoint(eager=True)
 
 
-def rules_from_itemsets(itemsets: DataFrame, n: int, min_confidence: float = 0.3) -> DataFrame:
+def rules_from_itemsets(itemsets: DataFrame, n: int | str, min_confidence: float = 0.3) -> DataFrame:
     """Rules (S - b) -> [b] for every frequent S of two or more items and b in S.
 
+    n: the number of baskets, or the column of `itemsets` that holds it.
     Each candidate looks up freq(S - b) and freq(b) by an equi-join on the item
     list; every subset of a frequent set is frequent, so both lookups match.
     """
@@ -95,12 +98,14 @@ def rules_from_itemsets(itemsets: DataFrame, n: int, min_confidence: float = 0.3
     candidates = itemsets.filter(F.col("itemset_size") >= 2).select(
         F.col("items").alias("whole"),
         F.col("freq").alias("freq_union"),
+        (F.col(n) if isinstance(n, str) else F.lit(n)).alias("n"),
         F.explode("items").alias("item"),
     )
     candidates = candidates.select(
         F.array_except("whole", F.array("item")).alias("antecedent"),
         F.array("item").alias("consequent"),
         "freq_union",
+        "n",
     )
     lookup = itemsets.select(F.col("items").alias("key"), F.col("freq").alias("key_freq"))
     with_antecedent = candidates.join(
@@ -113,14 +118,15 @@ def rules_from_itemsets(itemsets: DataFrame, n: int, min_confidence: float = 0.3
     scored = with_antecedent.join(singles, "consequent").select(
         "antecedent",
         "consequent",
-        (F.col("freq_union") / F.lit(n)).alias("support"),
+        (F.col("freq_union") / F.col("n")).alias("support"),
         (F.col("freq_union") / F.col("freq_antecedent")).alias("confidence"),
         "freq_union",
         "freq_antecedent",
         "freq_consequent",
+        "n",
     )
     # Written so that a -> b and b -> a have the same lift to the last digit.
-    together = F.col("freq_union").cast("double") * F.lit(n)
+    together = F.col("freq_union").cast("double") * F.col("n")
     apart = F.col("freq_antecedent").cast("double") * F.col("freq_consequent")
     return scored.filter(F.col("confidence") >= F.lit(min_confidence)).select(
         "antecedent",
@@ -142,6 +148,52 @@ def mine(
     return Mined(n, itemsets, rules_from_itemsets(itemsets, n, min_confidence))
 
 
+@dataclass
+class GroupedMined:
+    """Result of mining many basket tables together; every table has the group columns."""
+
+    baskets: DataFrame
+    itemsets: DataFrame
+    rules: DataFrame
+
+
+def mine_groups(baskets: DataFrame, by: list[str], min_support: float = 0.01, min_confidence: float = 0.3) -> GroupedMined:
+    """Itemsets and rules of each group of baskets on its own, as `mine` finds them, in a few runs for all groups.
+
+    Items carry the number of their group, so no set spans two groups. Groups
+    share a run of FP-Growth when their least frequencies are within a factor of
+    two: a large group mined at a small one's threshold would yield far too many
+    sets. There may be thousands of groups, but not one per user. Group columns
+    must not be null.
+    """
+    spark = baskets.sparkSession
+    baskets = materialize(baskets.select(*by, "items"))
+    sizes = baskets.groupBy(*by).agg(F.count(F.lit(1)).alias("baskets"))
+    found = [(*row, group, math.ceil(min_support * row["baskets"])) for group, row in enumerate(sizes.orderBy(*by).collect())]
+    schema = T.StructType([*sizes.schema.fields, T.StructField("group", T.IntegerType()), T.StructField("least", T.LongType())])
+    groups = F.broadcast(spark.createDataFrame(found, schema))
+    band = F.floor(F.log2(F.greatest("least", F.lit(1))))
+    tagged = baskets.join(groups, by).select(band.alias("band"), F.transform("items", lambda x: F.concat(F.col("group").cast("string"), F.lit(":"), x)).alias("items"))
+    tagged = materialize(tagged)
+    runs = [spark.createDataFrame([], "items array<string>, freq long")]
+    for row in tagged.groupBy("band").count().collect():
+        least = min(max(1, f[-1]) for f in found if math.floor(math.log2(max(1, f[-1]))) == row["band"])
+        # Half a basket less, so that rounding cannot raise the threshold.
+        fp = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / row["count"], minConfidence=0.0)
+        runs.append(fp.fit(tagged.where(F.col("band") == row["band"]).select("items")).freqItemsets)
+    sets = reduce(DataFrame.unionByName, runs).withColumn("group", F.substring_index(F.col("items")[0], ":", 1).cast("int"))
+    sets = sets.join(groups, "group").where("freq >= least").select(*by, "group", "baskets", F.sort_array("items").alias("items"), "freq", F.size("items").alias("itemset_size"))
+    sets = materialize(sets)
+
+    def plain(column: str) -> Column:
+        return F.transform(column, lambda x: F.substr(x, F.locate(":", x) + 1)).alias(column)
+
+    itemsets = sets.select(*by, plain("items"), "freq", "itemset_size", (F.col("freq") / F.col("baskets")).alias("support"))
+    rules = rules_from_itemsets(sets, "baskets", min_confidence).withColumn("group", F.substring_index(F.col("consequent")[0], ":", 1).cast("int"))
+    rules = rules.join(groups, "group").select(*by, plain("antecedent"), plain("consequent"), "support", "confidence", "lift")
+    return GroupedMined(sizes, itemsets, rules)
+
+
 def itemset_size_distribution(itemsets: DataFrame) -> DataFrame:
     """itemset_size, itemsets: how many frequent sets have each size."""
     return itemsets.groupBy("itemset_size").agg(F.count(F.lit(1)).cast("bigint").alias("itemsets"))

@@ -11,7 +11,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cartwheel.operators import baskets as basket_ops
 from cartwheel.operators import mining as mining_ops
@@ -21,7 +20,7 @@ from cartwheel.plans.cleaning import clean_raw_events
 from cartwheel.plans.common import clean_log
 from cartwheel.plans.sql_text import CLEAN_FROM_RAW_SQL, baskets_sql, itemsets_sql, mining_ctes_sql, rules_sql, top_rules_sql
 from cartwheel.sources.exports import export_itemsets, export_rules
-from cartwheel.sources.workspace import materialize, run_folder
+from cartwheel.sources.workspace import run_folder
 
 PRODUCT_SUPPORT, PRODUCT_CONFIDENCE = 0.01, 0.3
 CATEGORY_SUPPORT, CATEGORY_CONFIDENCE = 0.005, 0.2
@@ -348,27 +347,66 @@ best AS (
 SELECT *, CAST(row_number() OVER (PARTITION BY user_session ORDER BY confidence DESC, product_name) AS INTEGER) AS rank FROM best"""
 
 
+def basket_options_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    items: tuple[str, ...] = ("product_name", "brand", "category"),
+    events: tuple[str, ...] = ("purchase", "cart", "all"),
+    min_size: int = 2,
+    min_support: float = PRODUCT_SUPPORT,
+    min_confidence: float = PRODUCT_CONFIDENCE,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Baskets, itemsets, rules and highest lift for each choice of item column and event type ('all': every event).
+
+    Shows which baskets give useful rules. One scan builds the baskets of all
+    choices, which are then mined together. Their itemsets and rules are written
+    under `out_dir`, which must not exist yet, in a folder per choice.
+    """
+    out = out_dir or run_folder(spark, "basket_options")
+    item = F.explode(F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).alias("value")) for c in items]))
+    event = F.explode(F.array(*[F.lit(e) if e == "all" else F.when(F.col("event_type") == e, e) for e in events])).alias("event")
+    rows = clean_log(spark, data_dir).select("user_session", "event_type", item.alias("choice")).select("user_session", "choice.*", event)
+    by = ["item", "event"]
+    mined = mining_ops.mine_groups(basket_ops.build_baskets(rows, item="value", event=None, min_size=min_size, by=by), by, min_support, min_confidence)
+    mined.itemsets.write.partitionBy(*by).parquet(f"{out}/itemsets")
+    mined.rules.write.partitionBy(*by).parquet(f"{out}/rules")
+    choices = spark.createDataFrame([(i, e) for i in items for e in events], "item string, event string")
+    counts = [
+        mined.baskets,
+        mined.itemsets.groupBy(*by).agg(F.count(F.lit(1)).alias("itemsets")),
+        mined.rules.groupBy(*by).agg(F.count(F.lit(1)).alias("rules"), F.max("lift").alias("max_lift")),
+    ]
+    table = reduce(lambda left, right: left.join(right, by, "left"), counts, choices)
+    return table.fillna(0, ["baskets", "itemsets", "rules"]).select(*by, "baskets", "itemsets", "rules", "max_lift")
+
+
+def _basket_option_sql(item: str, event: str) -> str:
+    baskets = baskets_sql("clean_event_log", item, None if event == "all" else event)
+    return f"""
+SELECT '{item}' AS item, '{event}' AS event, * FROM (
+    WITH {mining_ctes_sql(baskets, PRODUCT_SUPPORT, PRODUCT_CONFIDENCE)}
+    SELECT (SELECT n FROM n) AS baskets, (SELECT count(*) FROM itemsets) AS itemsets,
+           (SELECT count(*) FROM rules) AS rules, (SELECT max(lift) FROM rules) AS max_lift
+)"""
+
+
+BASKET_OPTIONS_SQL = "\nUNION ALL\n".join(
+    _basket_option_sql(item, event) for item in ("product_name", "brand", "category") for event in ("purchase", "cart", "all")
+)
+
+
 def monthly_product_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product association rules mined separately for each month of each year.
 
     Each month's purchase baskets are mined on their own (support 0.01,
     confidence 0.3, N = that month's baskets), so a rule that holds in every
     month can be told from one carried by a single month. Rows with an unknown
-    year or month are left out. Baskets are built once; each month is then one
-    distributed mining run.
+    year or month are left out. All months are mined together.
     """
-    baskets = materialize(
-        basket_ops.build_baskets(clean_log(spark, data_dir), item="product_name", event="purchase", by=["year", "month"])
-    )
-    parts = []
-    for year, month in sorted(tuple(r) for r in baskets.select("year", "month").distinct().collect()):
-        monthly = baskets.filter((F.col("year") == year) & (F.col("month") == month))
-        rules = mining_ops.mine(monthly, PRODUCT_SUPPORT, PRODUCT_CONFIDENCE).rules
-        parts.append(rules.select(F.lit(year).cast("int").alias("year"), F.lit(month).cast("int").alias("month"), *rules.columns))
-    if not parts:
-        months = [T.StructField("year", T.IntegerType(), True), T.StructField("month", T.IntegerType(), True)]
-        return spark.createDataFrame([], T.StructType([*months, *mining_ops.RULE_SCHEMA.fields]))
-    return reduce(DataFrame.unionByName, parts)
+    months = ["year", "month"]
+    baskets = basket_ops.build_baskets(clean_log(spark, data_dir), item="product_name", event="purchase", by=months)
+    return mining_ops.mine_groups(baskets, months, PRODUCT_SUPPORT, PRODUCT_CONFIDENCE).rules
 
 
 def monthly_product_rules_sql(year: int) -> str:

@@ -68,6 +68,7 @@ CASES = {
     "monthly_product_rules": (mining.monthly_product_rules, mining.MONTHLY_PRODUCT_RULES_SQL),
     "rule_stability": (mining.rule_stability, mining.RULE_STABILITY_SQL),
     "raw_event_quarantine": (cleaning.raw_event_quarantine, cleaning.RAW_EVENT_QUARANTINE_SQL),
+    "basket_options_comparison": (mining.basket_options_comparison, mining.BASKET_OPTIONS_SQL),
     "closed_itemsets": (mining.closed_itemsets, mining.CLOSED_ITEMSETS_SQL),
     "product_recommendations": (mining.product_recommendations, mining.PRODUCT_RECOMMENDATIONS_SQL),
     "purchase_class_balance": (models.purchase_class_balance, models.PURCHASE_CLASS_BALANCE_SQL),

@@ -95,3 +95,18 @@ def test_rule_labels(spark):
     assert mining.with_rule_label(rules).first().rule_label == "a + b  →  c"
     assert mining.top_rules(rules, "lift", 5).select("rank").first()[0] == 1
     assert rules.select(F.size("antecedent")).first()[0] == 2
+
+
+def test_groups_of_very_different_size_equal_runs_of_their_own(spark):
+    rng = random.Random(4)
+    sizes = {"large": 900, "small": 12, "one:two": 60}
+    baskets = [(g, sorted(rng.sample("abcdefgh:", rng.randint(2, 4)))) for g, n in sizes.items() for _ in range(n)]
+    df = spark.createDataFrame(baskets, "kind string, items array<string>")
+    together = mining.mine_groups(df, ["kind"], 0.1, 0.3)
+    assert {r.kind: r.baskets for r in together.baskets.collect()} == sizes
+    for kind in sizes:
+        alone = mining.mine(df.where(F.col("kind") == kind), 0.1, 0.3)
+        for got, want in ((together.itemsets, alone.itemsets), (together.rules, alone.rules)):
+            got = got.where(F.col("kind") == kind).select(want.columns)
+            assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert mining.mine_groups(df.limit(0), ["kind"]).rules.count() == 0
