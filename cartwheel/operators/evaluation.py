@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwheel.operators.bootstrap import intervals, resampled_sums
 from cartwheel.operators.running import running_totals
 from cartwheel.sources.workspace import materialize
 
@@ -46,15 +47,22 @@ def classification_metrics(preds: DataFrame, label: str = "label", prediction: s
     TP/(actual c); F1 = 2PR/(P+R), 0 when P+R = 0; each class weighs its share
     of rows. Weighted recall therefore equals accuracy.
     """
+    flags = class_flags(label, prediction)
+    return class_scores(preds.agg(F.count(F.lit(1)).alias("n"), *[F.count_if(flag).alias(name) for name, flag in flags.items()]))
+
+
+def class_flags(label: str = "label", prediction: str = "prediction") -> dict[str, Column]:
+    """For classes 0 and 1: is a row of that class, predicted to be, and both."""
     y, p = F.col(label), F.col(prediction)
-    aggs = [F.count(F.lit(1)).alias("n")]
+    flags = {}
     for c in (0, 1):
-        aggs += [
-            F.count_if(y == F.lit(float(c))).alias(f"actual{c}"),
-            F.count_if(p == F.lit(float(c))).alias(f"pred{c}"),
-            F.count_if((y == F.lit(float(c))) & (p == F.lit(float(c)))).alias(f"tp{c}"),
-        ]
-    one = preds.agg(*aggs)
+        actual, predicted = y == F.lit(float(c)), p == F.lit(float(c))
+        flags |= {f"actual{c}": actual, f"pred{c}": predicted, f"tp{c}": actual & predicted}
+    return flags
+
+
+def class_scores(one: DataFrame) -> DataFrame:
+    """accuracy, precision, recall and f1 from `n` rows and how many of them have each class flag."""
     n = F.col("n")
     prec = {c: _ratio(F.col(f"tp{c}"), F.col(f"pred{c}")) for c in (0, 1)}
     rec = {c: _ratio(F.col(f"tp{c}"), F.col(f"actual{c}")) for c in (0, 1)}
@@ -115,7 +123,7 @@ def score_counts(preds: DataFrame, score: Column, label: str = "label", positive
     )
 
 
-def _ranked_scores(preds: DataFrame, score: Column, label: str) -> DataFrame:
+def ranked_scores(preds: DataFrame, score: Column, label: str) -> DataFrame:
     """Per distinct score: counts and running totals in ascending score order."""
     counts = score_counts(preds, score, label)
     return running_totals(counts, "score", ["pos", "neg", "one"])
@@ -127,7 +135,7 @@ def roc_auc(preds: DataFrame, score: Column, label: str = "label") -> DataFrame:
     Equals the trapezoid area under the exact ROC curve. Pair counts are summed
     as 38-digit decimals, so they stay exact far beyond 64-bit row counts.
     """
-    ranked = _ranked_scores(preds, score, label)
+    ranked = ranked_scores(preds, score, label)
     big = T.DecimalType(38, 0)
     below = (F.col("cum_neg") - F.col("neg")).cast(big)
     one = ranked.agg(
@@ -149,7 +157,7 @@ def roc_curve(preds: DataFrame, score: Column, label: str = "label") -> DataFram
     Point 0 has a null threshold; point i is the i-th largest distinct score t,
     with rates of rows scored >= t. Rates are null when a class is absent.
     """
-    ranked = materialize(_ranked_scores(preds, score, label))
+    ranked = materialize(ranked_scores(preds, score, label))
     totals = ranked.agg(
         F.coalesce(F.sum("pos"), F.lit(0)).alias("P"),
         F.coalesce(F.sum("neg"), F.lit(0)).alias("N"),
@@ -176,3 +184,50 @@ def roc_curve(preds: DataFrame, score: Column, label: str = "label") -> DataFram
         (F.lit(0.0) if p > 0 else F.lit(None).cast("double")).alias("tpr"),
     )
     return origin.unionByName(points)
+
+
+def regression_error_bars(preds: DataFrame, label: str = "label", prediction: str = "prediction") -> dict[str, tuple[float | None, float | None]]:
+    """95% bootstrap intervals of rmse, mae and r2."""
+    centre = preds.agg(F.avg(label)).first()[0] or 0.0
+    cells = preds.groupBy(F.col(label).alias("y"), F.col(prediction).alias("p")).agg(F.count(F.lit(1)).alias("copies"))
+    err, y = F.col("y") - F.col("p"), F.col("y") - F.lit(centre)
+    terms = {"scored": F.lit(1.0) + err * 0, "sse": err * err, "sae": F.abs(err), "labelled": F.lit(1.0) + y * 0, "sum": y, "squares": y * y}
+    sums = resampled_sums(cells.select("copies", "y", "p", *[F.coalesce(x, F.lit(0.0)).alias(name) for name, x in terms.items()]), list(terms))
+    spread = F.col("squares") - F.try_divide(F.col("sum") * F.col("sum"), F.col("labelled"))
+    return intervals(
+        sums.select(
+            F.sqrt(F.try_divide("sse", "scored")).alias("rmse"),
+            F.try_divide("sae", "scored").alias("mae"),
+            # Equal labels leave a spread of rounding errors only.
+            F.when(spread > F.col("squares") * 1e-9, 1 - F.try_divide(F.col("sse"), spread)).alias("r2"),
+        ),
+        ["rmse", "mae", "r2"],
+    )
+
+
+def classification_error_bars(preds: DataFrame, score: Column, label: str = "label", prediction: str = "prediction") -> dict[str, tuple[float | None, float | None]]:
+    """95% bootstrap intervals of accuracy, precision, recall, f1 and auc.
+
+    The area of a resample comes from how often each row wins against the other
+    class in the whole table (its first-order expansion), so scores are ranked
+    once and not for every resample.
+    """
+    flags = class_flags(label, prediction)
+    cells = preds.groupBy(label, prediction).agg(F.count(F.lit(1)).alias("copies"))
+    cells = cells.select("*", F.lit(1.0).alias("n"), *[F.coalesce(flag.cast("double"), F.lit(0.0)).alias(name) for name, flag in flags.items()])
+    found = intervals(class_scores(resampled_sums(cells, ["n", *flags])), ["accuracy", "precision", "recall", "f1"])
+    ranked = materialize(ranked_scores(preds, score, label))
+    p, n = ranked.agg(F.sum("pos"), F.sum("neg")).first()
+    if not p or not n:
+        return found | {"auc": (None, None)}
+    # Share of the other class that a row of each class wins against.
+    wins_pos = (F.col("cum_neg") - F.col("neg") / 2) / n
+    wins_neg = 1 - (F.col("cum_pos") - F.col("pos") / 2) / p
+    auc = ranked.agg(F.sum(F.col("pos") * wins_pos) / p).first()[0]
+    rows = ranked.select("score", F.inline(F.array(*[
+        F.struct(F.col(kind).alias("copies"), F.lit(float(kind == "pos")).alias("pos"), F.lit(float(kind == "neg")).alias("neg"), *[(wins - auc if own == kind else F.lit(0.0)).alias(f"{own}_wins") for own in ("pos", "neg")])
+        for kind, wins in (("pos", wins_pos), ("neg", wins_neg))
+    ]))).where("copies > 0")
+    sums = resampled_sums(rows, ["pos", "neg", "pos_wins", "neg_wins"])
+    area = F.lit(auc) + F.try_divide("pos_wins", "pos") + F.try_divide("neg_wins", "neg")
+    return found | intervals(sums.select(F.when(area.isNotNull(), F.greatest(F.lit(0.0), F.least(F.lit(1.0), area))).alias("auc")), ["auc"])

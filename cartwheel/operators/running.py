@@ -39,7 +39,7 @@ def running_totals(
     bounds = sorted(
         {b for b in (bounds_row["b"] or []) if b is not None and not math.isnan(b) and not math.isinf(b)}
     )
-    splits = [-math.inf, *bounds, math.inf]
+    splits = [-math.inf, *(bounds or [0.0]), math.inf]  # two ranges at least, also for no rows
     keyed = df.withColumn("_key_double", F.col(key).cast("double"))
     bucketed = (
         Bucketizer(splits=splits, inputCol="_key_double", outputCol=_RANGE, handleInvalid="keep")

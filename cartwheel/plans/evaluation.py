@@ -64,6 +64,18 @@ def metric_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metric_error_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """metric, value, low, high: every model score with its 95% bootstrap interval.
+
+    Scores whose intervals overlap widely may differ by chance alone.
+    """
+    prices, scores = price_predictions(spark, data_dir), purchase_scores(spark, data_dir)
+    values = ops.regression_metrics(prices).first().asDict() | classifier_scores(scores, purchase_probability()).first().asDict()
+    bars = ops.regression_error_bars(prices) | ops.classification_error_bars(scores, purchase_probability())
+    rows = [(name, values[name], *(ends if values[name] is not None else (None, None))) for name, ends in bars.items()]
+    return spark.createDataFrame(rows, "metric string, value double, low double, high double")
+
+
 def _long_metrics(model: str, one: DataFrame, names: list[tuple[str, str]]) -> DataFrame:
     return one.select(
         F.inline(

@@ -95,10 +95,11 @@ def model_report_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     end), rules_scatter, top_rules_by_lift and top_rules_by_confidence (15
     each, labelled), itemset_sizes.
     """
-    prices = price_predictions(spark, data_dir)
-    scores = purchase_scores(spark, data_dir)
-    mined = mine_products(clean_log(spark, data_dir))
+    return model_report(price_predictions(spark, data_dir), purchase_scores(spark, data_dir), mine_products(clean_log(spark, data_dir)), out_dir)
 
+
+def model_report(prices: DataFrame, scores: DataFrame, mined: mining_ops.Mined, out_dir: str | None = None) -> DataFrame:
+    """The model and mining report charts of the given predictions and rules."""
     confusion = eval_ops.confusion_matrix(scores)
     roc = eval_ops.roc_curve(scores, purchase_probability())
     bars = classifier_scores(scores, purchase_probability())

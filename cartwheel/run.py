@@ -24,12 +24,15 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cartwheel.plans import charts, cleaning, evaluation, mining, models, profiling, reports
+from cartwheel.plans import charts, cleaning, evaluation, mining, models, profiling, reports, whole_run
 from cartwheel.streaming import clean_stream, daily_sales
 
 JOBS = {
     fn.__name__: fn
     for fn in [
+        whole_run.raw_log_to_results_job,
+        mining.basket_options_comparison,
+        evaluation.metric_error_bars,
         cleaning.clean_raw_events,
         cleaning.clean_events_csv_round_trip,
         cleaning.deduplicate_events,
