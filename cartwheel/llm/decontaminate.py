@@ -115,6 +115,7 @@ class _Stretches:
     """Stretches of items, all of one width, to look for in documents at every `step` words.
 
     places: (item, first word) of each. need: how many of its words must be there.
+    known: for each word number whether any stretch has it; the last place is for -1, other words.
     """
 
     def __init__(self, items: _Items, latent: np.ndarray, width: int, step: int, found: list[tuple[int, int, int]]) -> None:
@@ -123,6 +124,8 @@ class _Stretches:
         self.places, self.need = rows[:, :2], rows[:, 2]
         self.patterns = np.array([items.words[i][k : k + width] for i, k, _ in found], np.int32).reshape(-1, width)
         self.targets = _unit(latent[self.patterns].sum(1)).T.copy()
+        self.known = np.zeros(len(latent), bool)
+        self.known[self.patterns] = True
 
 
 def _item_stretches(items: _Items, latent: np.ndarray) -> list[_Stretches]:
@@ -268,6 +271,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     path = run_folder(docs.sparkSession, "benchmark-leaks")
     numbered = _write_numbers(docs.select(F.col(id_col).cast("long"), text_col), items, path)
     latent = _latent_words(numbered, items, settings)
+    latent = np.concatenate([latent, np.zeros_like(latent[:1])])  # for -1, other words
     known = docs.sparkSession.sparkContext.broadcast((items, latent, _item_stretches(items, latent)))
 
     def check(words: np.ndarray, places: np.ndarray, found: np.ndarray, items: _Items) -> dict[int, tuple[float, float]]:
@@ -290,18 +294,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     def compare(number: np.ndarray, first: np.ndarray, latent: np.ndarray, sought: _Stretches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(places in `number`, stretches of items) that are alike, a block at a time."""
-        inside = np.concatenate([[0], np.cumsum(number >= 0)])
+        inside = np.concatenate([[0], np.cumsum(sought.known[number])])
         width = sought.width
         start = np.arange(0, max(0, len(number) - width + 1), sought.step)
         doc = np.searchsorted(first, start, "right") - 1
-        # A stretch can only match when most of its words occur in the benchmark.
+        # A stretch can only match when most of its words occur in what is sought.
         start = start[(start + width <= first[doc + 1]) & (inside[start + width] - inside[start] >= max(settings.share * width, sought.need.min()))]
         for k in range(0, len(start), _BLOCK):
             at = start[k : k + _BLOCK]
             vectors = np.zeros((len(at), latent.shape[1]), np.float32)
             for step in range(width):
-                own = number[at + step]
-                vectors += latent[own] * (own >= 0)[:, None]
+                vectors += latent[number[at + step]]
             vectors = _unit(vectors)
             for t in range(0, len(sought.need), _BLOCK):
                 targets = sought.targets[:, t : t + _BLOCK]
