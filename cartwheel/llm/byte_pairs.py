@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -121,7 +121,16 @@ class BytePairs:
         single = {t[0]: i for t, i in zip(tokens, ids, strict=True) if len(t) == 1}
         self.byte_ids = np.array([single[b] for b in range(256)], np.int32)
         self.pieces = SpanMemory(self.merge, (np.int32,))
-        self.stretches = SegmentEncoder(self._encode_stretches, (np.int32, np.uint8, np.uint8))
+
+    @cached_property
+    def stretches(self) -> SegmentEncoder:
+        """Remembers the ids of every stretch."""
+        return SegmentEncoder(lambda stretches: [self._encode_stretches(stretches)], (np.int32,))
+
+    @cached_property
+    def round_trips(self) -> SegmentEncoder:
+        """Remembers the ids of every stretch, these in decimal and the bytes that they decode to."""
+        return SegmentEncoder(self._encode_and_decode, (np.int32, np.uint8, np.uint8))
 
     def _ask(self, sql: str, name: str, table: pa.Table) -> dict[str, np.ndarray]:
         self.db.register(name, table)
@@ -153,15 +162,19 @@ class BytePairs:
         self.db.unregister("codes")
         return out
 
-    def _encode_stretches(self, stretches: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each stretch: its ids, these in decimal with a comma after each, and the bytes they decode to."""
+    def _encode_stretches(self, stretches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids per stretch, all ids)."""
         split = [self.find(s.decode()) for s in stretches]
         words = [w.encode() for s in split for w in s]
         data = np.frombuffer(b"".join(words), np.uint8)
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
         rows = self.pieces.rows(data, np.concatenate([[0], ends[:-1]]), ends)
         ids, starts = self.pieces.columns[0].take(rows)
-        lengths = np.diff(starts[np.concatenate([[0], np.cumsum(list(map(len, split)))])])
+        return np.diff(starts[np.concatenate([[0], np.cumsum(list(map(len, split)))])]), ids
+
+    def _encode_and_decode(self, stretches: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each stretch: its ids, these in decimal with a comma after each, and the bytes they decode to."""
+        lengths, ids = self._encode_stretches(stretches)
         decoded = self.decode(lengths, ids)
         cuts = np.cumsum(lengths)
         texts = list(map(str, ids.tolist()))
@@ -222,8 +235,8 @@ def digest_round_trip(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", tex
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = byte_pairs(ranks)
         for batch in batches:
-            for row, stretches, first in coder.stretches.documents(batch.column(1)):
-                tokens, decimal, decoded = coder.stretches.columns
+            for row, stretches, first in coder.round_trips.documents(batch.column(1)):
+                tokens, decimal, decoded = coder.round_trips.columns
                 counts = np.concatenate([[0], np.cumsum(tokens.lengths.room[stretches])])[first]
                 text, text_ends = decimal.take(stretches)
                 back, back_ends = decoded.take(stretches)
