@@ -8,6 +8,8 @@ running     running totals over an ordered key without a single-partition window
 joins       size-checked broadcast of small aggregate tables
 partitioning  spreading small inputs of iterative fits over the cluster's cores
 baskets     per-session item sets
+carts       what became of carted products
+category_codes  missing category codes from other events
 mining      frequent itemsets and association rules (FP-Growth)
 features    index, one-hot, assemble and scale model features
 models      ridge and logistic regression fits and predictions

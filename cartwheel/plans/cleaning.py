@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.operators import carts, category_codes
 from cartwheel.operators import cleaning as ops
 from cartwheel.operators.profiling import null_profile
 from cartwheel.operators.quarantine import split_by_problems
@@ -180,3 +181,52 @@ f AS (
 SELECT *, CASE WHEN views > 0 THEN CAST(carts AS DOUBLE) / views END AS cart_rate,
        CASE WHEN carts > 0 THEN CAST(purchases AS DOUBLE) / carts END AS purchase_rate
 FROM f"""
+
+
+def cart_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every product put into a cart: purchased, removed or abandoned, and how long buying took."""
+    return carts.cart_outcomes(raw_log(spark, data_dir))
+
+
+CART_OUTCOMES_SQL = f"""
+WITH e AS (
+    SELECT user_session, product_id, event_type, {EVENT_TIME_SQL} AS ts FROM shop_events
+    WHERE user_session IS NOT NULL AND product_id IS NOT NULL
+),
+c AS (
+    SELECT user_session, product_id, min(ts) AS carted_at, max(ts) AS last_carted_at
+    FROM e WHERE event_type = 'cart' AND ts IS NOT NULL GROUP BY ALL
+)
+SELECT c.user_session, c.product_id, carted_at,
+       CASE WHEN count(*) FILTER (WHERE event_type = 'purchase' AND ts >= carted_at) > 0 THEN 'purchased'
+            WHEN count(*) FILTER (WHERE event_type = 'remove_from_cart' AND ts >= last_carted_at) > 0 THEN 'removed'
+            ELSE 'abandoned' END AS outcome,
+       date_diff('second', carted_at, min(ts) FILTER (WHERE event_type = 'purchase' AND ts >= carted_at)) AS seconds_to_purchase
+FROM c JOIN e ON e.user_session = c.user_session AND e.product_id = c.product_id
+GROUP BY c.user_session, c.product_id, carted_at, last_carted_at"""
+
+
+def fill_category_codes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every raw event, with missing category codes taken from other events of the same category number.
+
+    Cleaning drops events without a code, about a quarter of the log. The
+    repaired log is written to `out_dir`, which must not exist yet, with the
+    nine raw columns, so that the cleaning job can read it in place of the raw
+    one. The returned rows also tell which codes were `filled`.
+    """
+    repaired = category_codes.fill_category_codes(raw_log(spark, data_dir))
+    repaired.select(*RAW_COLUMNS).write.parquet(out_dir or run_folder(spark, "category_codes"))
+    return repaired
+
+
+FILLED_CATEGORY_CODES_SQL = """
+WITH coded AS (SELECT *, trim(lower(category_code), ' ') AS code FROM shop_events),
+counts AS (SELECT category_id, code, count(*) AS n FROM coded WHERE code <> '' GROUP BY ALL),
+usual AS (
+    SELECT category_id, code AS usual_code FROM counts
+    QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY n DESC, code) = 1
+)
+SELECT event_time, event_type, product_id, coded.category_id,
+       CASE WHEN coalesce(code, '') = '' AND usual_code IS NOT NULL THEN usual_code ELSE category_code END AS category_code,
+       brand, price, user_id, user_session, coalesce(code, '') = '' AND usual_code IS NOT NULL AS filled
+FROM coded LEFT JOIN usual ON coded.category_id = usual.category_id"""

@@ -43,6 +43,8 @@ JOBS = {
         cleaning.view_downsampling_mix,
         cleaning.conversion_funnel,
         cleaning.raw_event_quarantine,
+        cleaning.cart_outcomes,
+        cleaning.fill_category_codes,
         clean_stream.streaming_clean_events,
         daily_sales.streaming_daily_sales,
         profiling.describe_numeric,

@@ -72,6 +72,8 @@ CASES = {
     "closed_itemsets": (mining.closed_itemsets, mining.CLOSED_ITEMSETS_SQL),
     "product_recommendations": (mining.product_recommendations, mining.PRODUCT_RECOMMENDATIONS_SQL),
     "purchase_class_balance": (models.purchase_class_balance, models.PURCHASE_CLASS_BALANCE_SQL),
+    "cart_outcomes": (cleaning.cart_outcomes, cleaning.CART_OUTCOMES_SQL),
+    "fill_category_codes": (cleaning.fill_category_codes, cleaning.FILLED_CATEGORY_CODES_SQL),
     "conversion_funnel": (cleaning.conversion_funnel, cleaning.CONVERSION_FUNNEL_SQL),
 }
 

@@ -35,4 +35,4 @@ def test_runner_passes_job_options(spark, scratch_dir):
 
 def test_runner_knows_every_plan():
     assert {"raw_events_top_rules", "streaming_clean_events", "export_model_metrics", "rule_points"} <= set(run.JOBS)
-    assert len(run.JOBS) == 84
+    assert len(run.JOBS) == 86
