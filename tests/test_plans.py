@@ -40,6 +40,6 @@ def test_roc_windows_run_per_score_range(spark):
     from cartwheel.plans.common import purchase_scores
 
     # The area and the curve both read these ranked scores, after they are written once.
-    ranked = evaluation._ranked_scores(purchase_scores(spark, data_dir("sf0.001")), F.col("probability")[1], "label")
+    ranked = evaluation.ranked_scores(purchase_scores(spark, data_dir("sf0.001")), F.col("probability")[1], "label")
     windows = [line for line in plan_text(ranked).splitlines() if "Window [" in line]
     assert windows and all("_range" in line for line in windows)
