@@ -4,7 +4,8 @@ Order of the steps, as the cleaning job defines it: drop repeated rows, drop
 rows with any null, thin views to a fraction, then parse price, category path
 and calendar parts and drop the raw-only columns.
 
-At scale the only shuffle is repeat removal. Both filters are deterministic
+At scale the only shuffle is repeat removal: a hash of every row, and the whole
+text of only those whose hash occurs again. Both filters are deterministic
 functions of the row's text, so they give the same result before or after
 repeat removal; `clean_events` applies them first, which keeps most views
 (the bulk of a tracker's rows) out of the shuffle.
@@ -43,12 +44,37 @@ def filter_events(
     return out
 
 
+#: A table of 64 bits each tells which row hashes repeat: 67 million bits, whatever the size of the log.
+_REPEAT_WORDS = 1 << 20
+
+
+def mark_repeats(df: DataFrame) -> DataFrame:
+    """`df` with `_may_repeat`: false only where no other row is equal to this one.
+
+    Only a hash of each row is shuffled. Hashes that occur again set a bit in a
+    table of fixed size, which every task gets. A fuller table marks more rows
+    and never fewer. `df` is read again for it, so it has to give the same rows
+    each time, as files do.
+    """
+    hashed = df.withColumn("_repeat_hash", F.xxhash64(*df.columns))
+    word, bit = F.pmod("_repeat_hash", F.lit(_REPEAT_WORDS)), F.shiftrightunsigned("_repeat_hash", 58).cast("int")
+    repeated = hashed.groupBy("_repeat_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    table = repeated.groupBy(word.alias("_repeat_word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(_repeat_hash, 58) AS int))")).alias("_repeat_bits"))
+    found = hashed.withColumn("_repeat_word", word).join(F.broadcast(table), "_repeat_word", "left")
+    return found.select(*df.columns, F.coalesce(F.getbit("_repeat_bits", bit) == 1, F.lit(False)).alias("_may_repeat"))
+
+
 def deduplicate(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One copy of each row that is identical in every column (or in `columns`).
 
-    Compares exact text: nulls equal nulls, case and white space matter.
+    Compares exact text: nulls equal nulls, case and white space matter. Without
+    `columns`, only rows that may have an equal are shuffled (`mark_repeats`).
     """
-    return df.dropDuplicates(columns) if columns else df.dropDuplicates()
+    if columns:
+        return df.dropDuplicates(columns)
+    marked = mark_repeats(df)
+    alone, others = (marked.where(F.col("_may_repeat") == repeats).drop("_may_repeat") for repeats in (False, True))
+    return alone.union(others.dropDuplicates())
 
 
 def complete(columns: list[str]) -> Column:

@@ -146,8 +146,7 @@ def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     Counted on the raw log after repeat removal and the null drop but without
     view thinning: the clean table keeps only a fifth of views, so rates read
     from it would overstate conversion. cart_rate = carts / views and
-    purchase_rate = purchases / carts (null when the denominator is 0). One
-    repeat-removal shuffle and one small group-by.
+    purchase_rate = purchases / carts (null when the denominator is 0).
     """
     clean = ops.clean_events(raw_log(spark, data_dir), view_fraction=1.0)
     kind = F.lower(F.trim("event_type"))

@@ -52,6 +52,16 @@ def test_counts_through_cleaning(spark, scratch_dir):
     }
 
 
+def test_only_rows_that_may_repeat_are_shuffled_whole(spark):
+    # Made-up rows: many single ones, some with a copy, and nulls in different places.
+    rows = [(str(i), f"text {i}") for i in range(20_000)] + [(str(i), f"text {i}") for i in range(50)] + [(None, "a"), ("a", None), (None, "a")]
+    log = spark.createDataFrame(rows, "a string, b string").repartition(5)
+    marked = cleaning.mark_repeats(log).where("_may_repeat")
+    assert {(r.a, r.b) for r in marked.collect()} >= set(rows[:50]) | {(None, "a")}
+    assert marked.count() < 200
+    assert sorted(cleaning.deduplicate(log).collect(), key=repr) == sorted(log.distinct().collect(), key=repr)
+
+
 def test_clean_values(spark, scratch_dir):
     clean = cleaning.clean_events(dirty_log(spark, scratch_dir), view_fraction=1.0)
     assert clean.columns == CLEAN_COLUMNS
