@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import calendar_parts, parse_event_time, parse_price, split_category
 from cartwheel.functions.hashing import unit_hash
+from cartwheel.operators.joins import mark_known
 from cartwheel.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 
 
@@ -44,24 +45,15 @@ def filter_events(
     return out
 
 
-#: A table of 64 bits each tells which row hashes repeat: 67 million bits, whatever the size of the log.
-_REPEAT_WORDS = 1 << 20
-
-
 def mark_repeats(df: DataFrame) -> DataFrame:
     """`df` with `_may_repeat`: false only where no other row is equal to this one.
 
-    Only a hash of each row is shuffled. Hashes that occur again set a bit in a
-    table of fixed size, which every task gets. A fuller table marks more rows
-    and never fewer. `df` is read again for it, so it has to give the same rows
-    each time, as files do.
+    Only a hash of each row is shuffled. `df` is read again for it, so it has to
+    give the same rows each time, as files do.
     """
     hashed = df.withColumn("_repeat_hash", F.xxhash64(*df.columns))
-    word, bit = F.pmod("_repeat_hash", F.lit(_REPEAT_WORDS)), F.shiftrightunsigned("_repeat_hash", 58).cast("int")
     repeated = hashed.groupBy("_repeat_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    table = repeated.groupBy(word.alias("_repeat_word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(_repeat_hash, 58) AS int))")).alias("_repeat_bits"))
-    found = hashed.withColumn("_repeat_word", word).join(F.broadcast(table), "_repeat_word", "left")
-    return found.select(*df.columns, F.coalesce(F.getbit("_repeat_bits", bit) == 1, F.lit(False)).alias("_may_repeat"))
+    return mark_known(hashed, repeated, "_repeat_hash", "_may_repeat").drop("_repeat_hash")
 
 
 def deduplicate(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
