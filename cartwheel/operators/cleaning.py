@@ -142,20 +142,16 @@ def clean_events(raw: DataFrame, view_fraction: float = 0.2, seed: int = 42) ->
 
 
 def cleaning_audit(raw: DataFrame, view_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Row counts through the cleaning steps, from one shuffle of the raw log.
-
-    Rows are grouped by all raw columns with their multiplicity (the repeat
-    removal), and every later count is a conditional sum over those groups.
-    """
-    groups = raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    """Row counts through the cleaning steps: of all rows, and of those that repeat removal leaves."""
+    rows = raw.select(*RAW_COLUMNS)
     is_complete = complete(RAW_COLUMNS)
     kept = is_complete & keep_after_thinning(view_fraction, RAW_COLUMNS, seed=seed)
-    totals = groups.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("raw_rows"),
+    left = deduplicate(rows).agg(
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
         F.count_if(is_complete).cast("bigint").alias("complete_rows"),
         F.count_if(kept).cast("bigint").alias("clean_rows"),
     )
+    totals = rows.agg(F.count(F.lit(1)).cast("bigint").alias("raw_rows")).crossJoin(left)
     return totals.select(
         "raw_rows",
         "distinct_rows",
