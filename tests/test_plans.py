@@ -10,6 +10,11 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeats_are_found_by_hashes_before_whole_rows_are_shuffled(spark):
+    for query in (cleaning.deduplicate_events, cleaning.cleaning_audit, cleaning.conversion_funnel, cleaning.view_downsampling_mix):
+        assert "getbit" in plan_text(query(spark, data_dir("sf0.001"))), query.__name__
+
+
 def test_cleaning_runs_without_python_udfs(spark):
     plan = plan_text(cleaning.deduplicate_events(spark, data_dir("sf0.001")))
     plan += plan_text(cleaning.cleaning_audit(spark, data_dir("sf0.001")))
