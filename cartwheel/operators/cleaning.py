@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.columns import calendar_parts, parse_event_time, parse_price, split_category
 from cartwheel.functions.hashing import unit_hash
 from cartwheel.operators.joins import mark_known
+from cartwheel.operators.partitioning import spread_for_grouping
 from cartwheel.schemas import CLEAN_COLUMNS, RAW_COLUMNS
 
 
@@ -52,7 +53,7 @@ def mark_repeats(df: DataFrame) -> DataFrame:
     give the same rows each time, as files do.
     """
     hashed = df.withColumn("_repeat_hash", F.xxhash64(*df.columns))
-    repeated = hashed.groupBy("_repeat_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = spread_for_grouping(hashed.select("_repeat_hash")).groupBy("_repeat_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     return mark_known(hashed, repeated, "_repeat_hash", "_may_repeat").drop("_repeat_hash")
 
 

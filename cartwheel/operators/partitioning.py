@@ -1,4 +1,4 @@
-"""Partition counts for iterative work.
+"""Partition counts for iterative work and for large groupings.
 
 Model fitting reads its training rows once per pass (value counts, variances,
 every optimizer iteration). When the input arrives in fewer partitions than
@@ -12,6 +12,7 @@ shuffle is added at scale.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spread_for_iteration(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
@@ -27,3 +28,15 @@ def spread_for_iteration(df: DataFrame, min_partitions: int | None = None) -> Da
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def spread_for_grouping(df: DataFrame) -> DataFrame:
+    """`df` dealt evenly over the tasks of a shuffle, equal rows apart.
+
+    Before a shuffle, Spark groups what each task has read. With nearly as many
+    groups as rows that takes memory in proportion to the task's input, and one
+    row group of a Parquet file, however large, is one task's. Dealt first, a
+    task groups no more than a shuffle partition, and copies of one row are
+    still counted in many tasks.
+    """
+    return df.repartition(F.monotonically_increasing_id())

@@ -15,6 +15,14 @@ def test_repeats_are_found_by_hashes_before_whole_rows_are_shuffled(spark):
         assert "getbit" in plan_text(query(spark, data_dir("sf0.001"))), query.__name__
 
 
+def test_hashes_are_spread_before_they_are_counted(spark):
+    # Grouped where they are read, all rows of a large row group would be held by one task.
+    for query in (cleaning.conversion_funnel, cleaning.view_downsampling_mix):
+        plan = plan_text(query(spark, data_dir("sf0.001"))).splitlines()
+        groupings = [i for i, line in enumerate(plan) if "HashAggregate(keys=[_repeat_hash" in line]
+        assert groupings and "REPARTITION_BY_COL" in "".join(plan[groupings[-1] + 1 : groupings[-1] + 4]), query.__name__
+
+
 def test_cleaning_runs_without_python_udfs(spark):
     plan = plan_text(cleaning.deduplicate_events(spark, data_dir("sf0.001")))
     plan += plan_text(cleaning.cleaning_audit(spark, data_dir("sf0.001")))
