@@ -67,7 +67,7 @@ def deduplicate(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         return df.dropDuplicates(columns)
     marked = mark_repeats(df)
     alone, others = (marked.where(F.col("_may_repeat") == repeats).drop("_may_repeat") for repeats in (False, True))
-    return alone.union(others.dropDuplicates())
+    return alone.union(spread_for_grouping(others).dropDuplicates())
 
 
 def complete(columns: list[str]) -> Column:

@@ -23,6 +23,12 @@ def test_hashes_are_spread_before_they_are_counted(spark):
         assert groupings and "REPARTITION_BY_COL" in "".join(plan[groupings[-1] + 1 : groupings[-1] + 4]), query.__name__
 
 
+def test_repeated_rows_are_spread_before_they_are_grouped(spark):
+    plan = plan_text(cleaning.view_downsampling_mix(spark, data_dir("sf0.001"))).splitlines()
+    groupings = [i for i, line in enumerate(plan) if "HashAggregate(keys=[" in line and "event_time" in line]
+    assert groupings and "REPARTITION_BY_COL" in "".join(plan[groupings[-1] + 1 : groupings[-1] + 4])
+
+
 def test_cleaning_runs_without_python_udfs(spark):
     plan = plan_text(cleaning.deduplicate_events(spark, data_dir("sf0.001")))
     plan += plan_text(cleaning.cleaning_audit(spark, data_dir("sf0.001")))
