@@ -47,11 +47,13 @@ def clean_raw_events(
 def clean_events_csv_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shop and seller events written as one headered CSV file, and the rows read back from it.
 
-    For exchange with tools that read no Parquet; one file means one writing task.
+    For exchange with tools that read no Parquet. One file means one writing
+    task; it reads the tables themselves, which are a fraction of the same rows
+    in a shuffle. The file is read back in many tasks.
     """
     target = out_dir or run_folder(spark, "clean_events_csv")
     events = clean_log(spark, data_dir).unionByName(read_clean_events(spark, table_path(data_dir, "seller_events")))
-    write_events(events, target, fmt="csv", single_file=True)
+    write_events(events.coalesce(1), target, fmt="csv")
     return read_clean_events(spark, target, fmt="csv")
 
 

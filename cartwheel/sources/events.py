@@ -12,7 +12,7 @@ import uuid
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,6 +70,34 @@ def read_raw_events(spark: SparkSession, path: str, fmt: str = "parquet") -> Dat
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
+def _csv_records(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """(record): the text of every CSV record under `path`, headers left out; a file with other columns is an error.
+
+    Spark reads a CSV file in one task when texts in it may hold line breaks.
+    Lines are read in many. A line with an odd number of quotes begins or ends
+    a record of several lines, so the number of such lines before it tells
+    which record a line belongs to.
+    """
+    value = F.col("value")
+    quotes = F.char_length(value) - F.char_length(F.replace(value, F.lit('"'), F.lit("")))
+    lines = spark.read.text(path, lineSep="\n").select(
+        value, F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"), (quotes % 2).alias("odd")
+    )
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("file", "block").agg(F.sum("odd").alias("n")).select("file", "block", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("odd_before"))
+    in_block = Window.partitionBy("file", "block").orderBy("at")
+    placed = lines.withColumn("line", F.row_number().over(in_block)).withColumn("n", F.sum("odd").over(in_block) - F.col("odd"))
+    placed = placed.join(F.broadcast(blocks), ["file", "block"]).withColumn("n", F.col("n") + F.col("odd_before"))
+
+    is_header = F.lower(value) == ",".join(columns).lower()
+    other = F.raise_error(F.concat(F.lit(f"expected the columns {', '.join(columns)} in "), "file")).cast("boolean")
+    placed = placed.where(F.when((F.col("block") > 0) | (F.col("line") > 1), True).when(is_header, False).otherwise(other))
+    is_whole = (F.col("n") % 2 == 0) & (F.col("odd") == 0)
+    parts = F.array_sort(F.collect_list(F.struct("block", "at", "value")))
+    joined = placed.where(~is_whole).groupBy("file", F.floor(F.col("n") / 2)).agg(F.array_join(parts["value"], "\n").alias("record"))
+    return placed.where(is_whole).select(value.alias("record")).union(joined.select("record"))
+
+
 def read_clean_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The clean 12-column event table with its declared types, in declared column order.
 
@@ -79,12 +107,9 @@ def read_clean_events(spark: SparkSession, path: str, fmt: str = "parquet") -> D
     if fmt == "csv":
         # An absent value reads as this marker, which no text equals, and so stays apart from empty text.
         absent = uuid.uuid4().hex
-        return (
-            spark.read.schema(CLEAN_SCHEMA)
-            .option("nullValue", absent)
-            .options(header=True, enforceSchema=False, multiLine=True, lineSep="\n", **STANDARD_CSV)
-            .csv(path)
-        )
+        options = {"nullValue": absent, "multiLine": "true", "lineSep": "\n", **{k: str(v).lower() for k, v in STANDARD_CSV.items()}}
+        row = F.from_csv("record", CLEAN_SCHEMA.toDDL(), options)
+        return _csv_records(spark, path, CLEAN_COLUMNS).select(row.alias("row")).select("row.*")
     return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 
 

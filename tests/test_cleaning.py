@@ -199,6 +199,23 @@ def test_clean_csv_round_trip_keeps_every_value(spark, scratch_dir):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, (spark.createDataFrame(rows + rows, CLEAN_SCHEMA).collect())))
 
 
+def test_one_csv_file_is_read_in_many_tasks(spark, scratch_dir):
+    """Made-up texts with line breaks and quotes, some longer than a task's share of the file."""
+    texts = ['a\n"b"\n\n,c', "plain", 'say "', "\n", "long\n" * 2000, None, ""]
+    rows = [(t, str(i), t, 1.5, "u", "s", t, "c", i, None, 3, 2025) for i in range(60) for t in texts]
+    events = spark.createDataFrame(rows, CLEAN_SCHEMA)
+    write_events(events.coalesce(1), f"{scratch_dir}/csv", fmt="csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        back = read_clean_events(spark, f"{scratch_dir}/csv", fmt="csv")
+        scanned = spark.read.text(f"{scratch_dir}/csv").rdd.getNumPartitions()
+        assert scanned > 3 and "Scan text" in back._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, events.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_monthly_baskets_keep_years_apart(spark):
     events = [("purchase", "s", item, year, 9) for item in "ab" for year in (2025, 2026)] + [("purchase", "s", "c", None, 9)]
     events = spark.createDataFrame(events, "event_type string, user_session string, product_name string, year int, month int")
