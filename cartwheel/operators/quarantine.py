@@ -25,11 +25,17 @@ def event_problems() -> Column:
 def split_by_problems(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """(quarantined, usable): the distinct raw events with and without problems, each in a folder of its own under `path`.
 
-    Both are written in one pass. An existing `path` is an error.
+    An existing `path` is an error. Equal events have equal problems, so each
+    kind is freed of repeats and written by itself. Written together, all events
+    would have to be sorted by kind first.
     """
-    checked = deduplicate(raw).withColumn("problems", event_problems())
-    checked = checked.withColumn("state", F.when(F.size("problems") > 0, QUARANTINED).otherwise(USABLE))
-    checked.write.partitionBy("state").parquet(path)
-    written = raw.sparkSession.read.schema(checked.schema).parquet(path)
+    bad = F.size(event_problems()) > 0
+    kinds = {QUARANTINED: deduplicate(raw.where(bad)), USABLE: deduplicate(raw.where(~bad))}
+    kinds = {state: rows.withColumn("problems", event_problems()) for state, rows in kinds.items()}
+    schema = kinds[USABLE].withColumn("state", F.lit(USABLE)).schema
+    raw.sparkSession.createDataFrame([], schema).write.partitionBy("state").parquet(path)  # takes the folder
+    for state, rows in kinds.items():
+        rows.write.parquet(f"{path}/state={state}")
+    written = raw.sparkSession.read.schema(schema).parquet(path)
     quarantined, usable = (written.where(F.col("state") == state).drop("state") for state in (QUARANTINED, USABLE))
     return quarantined, usable.drop("problems")

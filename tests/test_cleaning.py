@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cartwheel.operators import cleaning
@@ -231,3 +234,21 @@ def test_quarantined_and_usable_events_are_all_distinct_ones(spark, scratch_dir)
     assert bad.count() > 0 and good.count() > 0
     both = bad.drop("problems").union(good)
     assert both.count() == raw.distinct().count() and both.exceptAll(raw.distinct()).count() == 0
+
+
+def test_quarantine_writes_no_events_by_partition(spark, scratch_dir, monkeypatch):
+    """A write by partition sorts all it writes, only to tell two kinds apart."""
+    from cartwheel.operators.quarantine import split_by_problems
+
+    by_partition = DataFrameWriter.partitionBy
+
+    def of_nothing(writer, *columns):
+        assert writer._df.isEmpty()
+        return by_partition(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", of_nothing)
+    raw = spark.createDataFrame([(str(i % 5), "view", *["x"] * 7) for i in range(10)], RAW_SCHEMA)
+    bad, good = split_by_problems(raw, f"{scratch_dir}/events")
+    assert (bad.count(), good.count()) == (5, 0)
+    with pytest.raises(AnalysisException):
+        split_by_problems(raw, f"{scratch_dir}/events")
