@@ -62,16 +62,20 @@ def shard_directory(rows: DataFrame, limit: int) -> DataFrame:
         start, stop = stop + 1, min(64, stop + 12)
 
 
-def _placed(docs: DataFrame, limit: int, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, hash, n_bytes, shard, shard_bytes) for every row."""
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("hash"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"))
+def place_rows(docs: DataFrame, limit: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(row, doc_id, n_bytes, shard, shard_bytes) for every row of `docs`, which is whole in `row`.
+
+    The directory has a row per shard and goes to every task, so that no text is
+    shuffled to find its shard.
+    """
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("hash"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("n_bytes"))
     directory = shard_directory(rows.select("hash", "n_bytes", F.lit(1).cast("long").alias("n_rows")), limit).withColumnRenamed("n_bytes", "shard_bytes").drop("n_rows").checkpoint()
     depths = sorted(row[0] for row in directory.select("bits").distinct().collect())  # 65 at most
     if not depths:
-        return rows.select("*", F.lit("").alias("shard"), F.lit(0).cast("long").alias("shard_bytes"))
+        return rows.drop("hash").select("*", F.lit("").alias("shard"), F.lit(0).cast("long").alias("shard_bytes"))
     tried = rows.withColumn("bits", F.explode(F.array(*map(F.lit, depths)))).withColumn("prefix", _prefix(F.col("bits")))
     name = F.when(F.col("bits") == 0, "").otherwise(F.lpad(F.bin("prefix"), F.col("bits"), F.lit("0")))
-    return tried.join(directory, ["bits", "prefix"]).select("doc_id", "hash", "n_bytes", name.alias("shard"), "shard_bytes")
+    return tried.join(F.broadcast(directory), ["bits", "prefix"]).select("row", "doc_id", "n_bytes", name.alias("shard"), "shard_bytes")
 
 
 def assign_shards(docs: DataFrame, limit: int = 64 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -82,7 +86,7 @@ def assign_shards(docs: DataFrame, limit: int = 64 << 20, id_col: str = "doc_id"
     over the limit has a shard of its own. A null text has no bytes; a null id
     counts as an id.
     """
-    return _placed(docs, limit, id_col, text_col).drop("hash")
+    return place_rows(docs, limit, id_col, text_col).drop("row")
 
 
 def write_shards(docs: DataFrame, path: str, limit: int = 64 << 20, id_col: str = "doc_id", text_col: str = "text") -> None:
@@ -90,10 +94,9 @@ def write_shards(docs: DataFrame, path: str, limit: int = 64 << 20, id_col: str
 
     Null and repeated ids are kept. A column of `docs` named shard is replaced.
     """
-    # Rows find their shard by their hash, so that null and repeated ids neither get lost nor multiply.
-    shards = _placed(docs, limit, id_col, text_col).select(F.col("hash").alias("_shard_hash"), F.concat(F.lit("b"), "shard").alias("shard")).distinct()
-    rows = docs.withColumn("_shard_hash", F.xxhash64(id_col, text_col)).drop("shard")
-    rows.join(shards, "_shard_hash").drop("_shard_hash").repartition("shard").write.partitionBy("shard").parquet(path)
+    columns = [F.col("row")[c].alias(c) for c in docs.drop("shard").columns]
+    rows = place_rows(docs, limit, id_col, text_col).select(*columns, F.concat(F.lit("b"), "shard").alias("shard"))
+    rows.repartition("shard").write.partitionBy("shard").parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -167,6 +167,18 @@ def test_shards_fit_their_limit(spark, odd_docs):
     assert sharding.assign_shards(odd_docs.limit(0)).count() == 0
 
 
+def test_texts_find_their_shard_without_a_shuffle(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "repeat('x', 100) AS text")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed = sharding.place_rows(docs, limit=3000)
+        assert "hashpartitioning" not in placed._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.row.doc_id for r in placed.collect()) == list(range(300))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_shards_hold_every_row(spark, tmp_path):
     rows = [(i, "text " * (i % 40), "old") for i in range(500)] + [(None, "no id", "old"), (None, None, "old"), (7, "twice", "old"), (7, "twice", "old")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard string")
