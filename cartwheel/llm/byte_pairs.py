@@ -13,7 +13,9 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property, lru_cache
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ from pyspark.sql import functions as F
 from cartwheel.llm.segments import Ragged, SegmentEncoder, SpanMemory
 from cartwheel.llm.token_files import tokenizer_file
 
+if TYPE_CHECKING:
+    import duckdb
+
 #: How the rank files' texts are split before pairs are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -94,7 +99,7 @@ FROM codes JOIN vocabulary ON id = token GROUP BY word ORDER BY word
 """
 
 #: Bytes from which a word counts as long, and words encoded by one query.
-_LONG, _AT_ONCE = 64, 100_000
+_LONG, _AT_ONCE = 64, 20_000
 
 
 def _letters(lengths: np.ndarray, tokens: np.ndarray) -> pa.Table:
@@ -107,21 +112,39 @@ class BytePairs:
     """Encoder and decoder of one rank file: a base64 token and its rank on each line."""
 
     def __init__(self, ranks: bytes) -> None:
-        import duckdb
         import regex
 
         pairs = [line.split() for line in ranks.splitlines() if line.strip()]
         tokens, ids = [base64.b64decode(a) for a, _ in pairs], [int(b) for _, b in pairs]
         self.find = regex.compile(SPLIT_PATTERN).findall
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
-        self.db.register("given", pa.table({"bytes": pa.array(tokens, pa.binary()), "id": pa.array(ids, pa.int32())}))
+        self.tables = {"given": pa.table({"bytes": pa.array(tokens, pa.binary()), "id": pa.array(ids, pa.int32())})}
         self.db.execute("CREATE TABLE vocabulary AS SELECT id, bytes, hex(bytes) AS hex FROM given")
         self.db.execute(_MERGES_SQL)
-        self.db.unregister("given")
+        self.tables = {name: self.db.sql(f"FROM {name}").to_arrow_table() for name in ("vocabulary", "merges")}
+        self.release()
         single = {t[0]: i for t, i in zip(tokens, ids, strict=True) if len(t) == 1}
         self.byte_ids = np.array([single[b] for b in range(256)], np.int32)
         self.pieces = SpanMemory(self.merge, (np.int32,))
 
+    @cached_property
+    def db(self) -> duckdb.DuckDBPyConnection:
+        """A database with a copy of `tables`, open until the next `release`."""
+        import duckdb
+
+        db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+        for name, table in self.tables.items():
+            db.register("source", table)
+            db.execute(f"CREATE TABLE {name} AS FROM source")
+            db.unregister("source")
+        return db
+
+    def release(self) -> None:
+        """Give back the memory that the database and Arrow keep for later queries; what is remembered stays."""
+        if "db" in vars(self):
+            self.db.close()
+            del self.db
+        pa.default_memory_pool().release_unused()
+
     @cached_property
     def stretches(self) -> SegmentEncoder:
         """Remembers the ids of every stretch."""
@@ -192,17 +215,27 @@ def byte_pairs(ranks: bytes) -> BytePairs:
     return BytePairs(ranks)
 
 
+@contextmanager
+def _coder(ranks: bytes) -> Iterator[BytePairs]:
+    """The worker's encoder for one task. The process outlives it and goes on to other work, which needs the memory."""
+    coder = byte_pairs(ranks)
+    try:
+        yield coder
+    finally:
+        coder.release()
+
+
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_tokens, tokens): ids of every whole text; none for a null or empty one."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = byte_pairs(ranks)
-        for batch in batches:
-            for row, stretches, first in coder.stretches.documents(batch.column(1)):
-                ids, ends = coder.stretches.columns[0].take(stretches)
-                starts = ends[first]
-                tokens = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(tokens)), pa.array(np.diff(starts)), tokens], ["doc_id", "n_tokens", "tokens"])
+        with _coder(ranks) as coder:
+            for batch in batches:
+                for row, stretches, first in coder.stretches.documents(batch.column(1)):
+                    ids, ends = coder.stretches.columns[0].take(stretches)
+                    starts = ends[first]
+                    tokens = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(ids))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(tokens)), pa.array(np.diff(starts)), tokens], ["doc_id", "n_tokens", "tokens"])
 
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(encode, "doc_id long, n_tokens long, tokens array<int>")
 
@@ -214,13 +247,13 @@ def decode_documents(encoded: DataFrame, ranks: bytes) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = byte_pairs(ranks)
-        for batch in batches:
-            for k in range(0, batch.num_rows, 200):
-                part = batch.slice(k, 200)
-                lengths = part.column(1).value_lengths().fill_null(0).to_numpy().astype(np.int64)
-                texts = [x.decode(errors="replace") for x in coder.decode(lengths, part.column(1).flatten().to_numpy())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts)], ["doc_id", "text"])
+        with _coder(ranks) as coder:
+            for batch in batches:
+                for k in range(0, batch.num_rows, 200):
+                    part = batch.slice(k, 200)
+                    lengths = part.column(1).value_lengths().fill_null(0).to_numpy().astype(np.int64)
+                    texts = [x.decode(errors="replace") for x in coder.decode(lengths, part.column(1).flatten().to_numpy())]
+                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts)], ["doc_id", "text"])
 
     return encoded.select("doc_id", "tokens").mapInArrow(decode, "doc_id long, text string")
 
@@ -233,17 +266,17 @@ def digest_round_trip(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", tex
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = byte_pairs(ranks)
-        for batch in batches:
-            for row, stretches, first in coder.round_trips.documents(batch.column(1)):
-                tokens, decimal, decoded = coder.round_trips.columns
-                counts = np.concatenate([[0], np.cumsum(tokens.lengths.room[stretches])])[first]
-                text, text_ends = decimal.take(stretches)
-                back, back_ends = decoded.take(stretches)
-                text_at, back_at = text_ends[first].tolist(), back_ends[first].tolist()
-                ids = [hashlib.sha256(text[a : max(a, b - 1)]).hexdigest() for a, b in zip(text_at, text_at[1:])]
-                bytes_ = [hashlib.sha256(back[a:b]).hexdigest() for a, b in zip(back_at, back_at[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(ids)), pa.array(np.diff(counts)), pa.array(ids), pa.array(bytes_)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        with _coder(ranks) as coder:
+            for batch in batches:
+                for row, stretches, first in coder.round_trips.documents(batch.column(1)):
+                    tokens, decimal, decoded = coder.round_trips.columns
+                    counts = np.concatenate([[0], np.cumsum(tokens.lengths.room[stretches])])[first]
+                    text, text_ends = decimal.take(stretches)
+                    back, back_ends = decoded.take(stretches)
+                    text_at, back_at = text_ends[first].tolist(), back_ends[first].tolist()
+                    ids = [hashlib.sha256(text[a : max(a, b - 1)]).hexdigest() for a, b in zip(text_at, text_at[1:])]
+                    bytes_ = [hashlib.sha256(back[a:b]).hexdigest() for a, b in zip(back_at, back_at[1:])]
+                    yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(ids)), pa.array(np.diff(counts)), pa.array(ids), pa.array(bytes_)], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return docs.select(F.col(id_col).cast("long"), text_col).mapInArrow(digest, schema)

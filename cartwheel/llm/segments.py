@@ -16,8 +16,8 @@ import pyarrow as pa
 
 from cartwheel.llm.shingles import span_hashes, text_chunks
 
-#: Distinct stretches a task remembers before it starts anew.
-REMEMBERED = 1 << 20
+#: Distinct stretches a worker remembers before it starts anew.
+REMEMBERED = 1 << 19
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -79,12 +79,15 @@ class Ragged:
 
 
 class _HashIndex:
-    """Row numbers by 64-bit hash, looked up and added many at a time."""
+    """Row numbers by 64-bit hash, looked up and added many at a time. At most half of its slots are taken."""
 
-    def __init__(self, most: int) -> None:
-        self.mask = np.uint64((1 << (2 * most).bit_length()) - 1)
-        self.keys = np.zeros(int(self.mask) + 1, np.uint64)
-        self.rows = np.full(int(self.mask) + 1, -1, np.int32)
+    def __init__(self) -> None:
+        self.size = 0
+        self._clear(1 << 12)
+
+    def _clear(self, slots: int) -> None:
+        self.mask = np.uint64(slots - 1)
+        self.keys, self.rows = np.zeros(slots, np.uint64), np.full(slots, -1, np.int32)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Row of every hash, -1 where there is none."""
@@ -102,6 +105,15 @@ class _HashIndex:
 
     def add(self, hashes: np.ndarray, rows: np.ndarray) -> None:
         """Distinct hashes that are not there yet."""
+        self.size += len(hashes)
+        if 2 * self.size > len(self.rows):
+            taken = self.rows >= 0
+            old = self.keys[taken], self.rows[taken]
+            self._clear(1 << (2 * self.size - 1).bit_length())
+            self._place(*old)
+        self._place(hashes, rows)
+
+    def _place(self, hashes: np.ndarray, rows: np.ndarray) -> None:
         slot = hashes & self.mask
         while len(hashes):
             free = self.rows[slot] < 0
@@ -123,7 +135,7 @@ class SpanMemory:
         self._forget(REMEMBERED)
 
     def _forget(self, room: int) -> None:
-        self.index, self.known, self.room = _HashIndex(room), 0, room
+        self.index, self.known, self.room = _HashIndex(), 0, room
         self.columns = [Ragged(kind) for kind in self.kinds]
 
     def rows(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -7,11 +7,13 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import tiktoken
 from tokenizers import Tokenizer
 
 from cartwheel.llm import byte_pairs, token_files
+from cartwheel.llm.segments import SpanMemory
 
 
 def test_token_files(spark, odd_docs, scratch_dir):
@@ -47,3 +49,26 @@ def test_byte_pairs_equal_the_library_and_come_back(odd_docs):
     assert {r.doc_id: r.tokens for r in encoded.collect()} == {i: library.encode_ordinary(t) for i, t in texts.items()}
     assert dict(byte_pairs.decode_documents(encoded, ranks).collect()) == texts
     assert byte_pairs.digest_round_trip(odd_docs.limit(0), ranks).count() == 0
+
+
+def test_workers_keep_no_database_between_tasks(odd_docs):
+    ranks = byte_pairs.read_ranks()
+
+    def still_open(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array(["db" in vars(byte_pairs.byte_pairs(ranks))] * len(batch))], ["open"])
+
+    encoded = byte_pairs.encode_documents(odd_docs, ranks)
+    for job in (encoded, byte_pairs.decode_documents(encoded, ranks), byte_pairs.digest_round_trip(odd_docs, ranks)):
+        assert job.count() == odd_docs.count()
+        assert not any(r.open for r in odd_docs.select("doc_id").mapInArrow(still_open, "open boolean").collect())
+
+
+def test_remembered_spans_take_room_as_they_come():
+    memory = SpanMemory(lambda spans: [(np.ones(len(spans), np.int64), np.array([int(s) for s in spans], np.int32))], (np.int32,))
+    for count in (10, 50_000, 70_000):
+        data = np.frombuffer(b"".join(b"%06d" % i for i in range(count)), np.uint8)
+        starts = np.arange(count) * 6
+        rows = memory.rows(data, starts, starts + 6)
+        assert memory.columns[0].take(rows)[0].tolist() == list(range(count))
+        assert memory.index.keys.nbytes + memory.index.rows.nbytes <= max(1 << 16, 50 * count)
